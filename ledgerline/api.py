@@ -8,11 +8,14 @@ by ``spark.checkpoint.dir`` (see :mod:`ledgerline.sources.storage`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import cleaning, metrics, model
+from ledgerline.plans import analytics, cleaning, hierarchy, incremental, jobs, metrics, model, reports
+from ledgerline.plans import history as history_plans
 from ledgerline.sources.raw import RawInputs
-from ledgerline.sources.storage import workspace
+from ledgerline.sources.storage import replace_table, workspace
 
 
 def _layer(spark: SparkSession, data_dir: str) -> cleaning.CleanLayer:
@@ -122,3 +125,225 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.faulty_transactions(fact_order_line(spark, data_dir))
+
+
+# Analytics ------------------------------------------------------------------
+
+def _dates(lines: DataFrame) -> DataFrame:
+    return model.dim_date(lines)
+
+
+def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, _ = _star(spark, data_dir)
+    return analytics.revenue_by_currency(fact)
+
+
+def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, lines, fact, _, _ = _star(spark, data_dir)
+    return analytics.revenue_by_weekday(fact, _dates(lines))
+
+
+def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.monthly_revenue_by_region(fact, customers)
+
+
+def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.segment_revenue(customer_lifetime_value(spark, data_dir))
+
+
+def top_customers_by_region(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_customers_by_region(customer_lifetime_value(spark, data_dir), k)
+
+
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.order_status_daily(_layer(spark, data_dir).validated())
+
+
+def cancellation_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.cancellation_rate_by_region(fact, customers)
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, lines, fact, _, _ = _star(spark, data_dir)
+    return analytics.daily_revenue_running_total(fact, _dates(lines))
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, _ = _star(spark, data_dir)
+    return analytics.order_totals(fact)
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.customer_order_summary(fact, customers)
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.monthly_cohort_retention(fact, analytics.customer_order_summary(fact, customers))
+
+
+def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, _ = _star(spark, data_dir)
+    return analytics.product_daily_sales(fact)
+
+
+def revenue_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, products, _ = _star(spark, data_dir)
+    return analytics.revenue_share_by_group(fact, products)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.approx_daily_active_users(fact, customers)
+
+
+def approx_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, products, _ = _star(spark, data_dir)
+    return analytics.approx_category_order_count(fact, products)
+
+
+# Reports --------------------------------------------------------------------
+
+def dq_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    return reports.dq_findings(raw.customer_snapshots, raw.order_feed, layer, layer.order_lines())
+
+
+def rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rate_conflicts(RawInputs.load(spark, data_dir).currency_quotes)
+
+
+def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orphan_order_lines(_layer(spark, data_dir))
+
+
+def orders_before_customer_created(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orders_before_customer_created(_layer(spark, data_dir))
+
+
+def products_without_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.products_without_category(clean_products(spark, data_dir))
+
+
+def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawInputs.load(spark, data_dir)
+    return reports.repeated_keys(raw.customer_snapshots, raw.product_catalog, raw.category_tree)
+
+
+def asof_rate_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = _layer(spark, data_dir)
+    return reports.asof_rate_match(layer.order_lines(), layer.rate_book)
+
+
+def rate_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rate_coverage_report(_layer(spark, data_dir).order_lines(keep_rate_date=True))
+
+
+def gap_filled_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    rates = cleaning.clean_rates(RawInputs.load(spark, data_dir).currency_quotes)
+    return reports.gap_filled_rate_calendar(cleaning.RateBook.from_rates(rates))
+
+
+def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, products, customers = _star(spark, data_dir)
+    return reports.dq_expectations(customers, products, fact)
+
+
+def reject_rate_by_day(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    report = reports.reject_rate_by_day(_layer(spark, data_dir).validated(), threshold)
+    reports.alert_on_reject_rate(report, threshold)
+    return report
+
+
+# History and the category tree ---------------------------------------------
+
+def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history and store it as a table; return the stored table."""
+    history = history_plans.scd2_customer_history(RawInputs.load(spark, data_dir).customer_snapshots)
+    return replace_table(history, workspace(spark, "scd2_customer_history", data_dir) + "/customer_history")
+
+
+def active_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = history_plans.scd2_customer_history(RawInputs.load(spark, data_dir).customer_snapshots)
+    return history_plans.active_status_changes(history)
+
+
+def lifetime_value_by_status_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    fact = model.fact_columns(layer.order_lines())
+    history = history_plans.scd2_customer_history(raw.customer_snapshots)
+    return history_plans.lifetime_value_by_status_at_order(fact, history)
+
+
+def category_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.category_root_resolution(spark, clean_categories(spark, data_dir))
+
+
+def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer, _, fact, products, _ = _star(spark, data_dir)
+    return hierarchy.category_rollup_revenue(spark, fact, products, layer.categories)
+
+
+# Loads and stages -----------------------------------------------------------
+
+def quarantine_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, "quarantine_faulty_lines", data_dir)
+    lines = _layer(spark, data_dir).order_lines()
+    return incremental.split_quarantine(lines, f"{ws}/quarantine", f"{ws}/sound_lines")
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean lines of the feed, then upsert the deliveries into them."""
+    ws = workspace(spark, "incremental_fact_merge", data_dir)
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    incremental.store_lines(layer.order_lines(), f"{ws}/order_lines")
+    return incremental.apply_deliveries(
+        spark, layer, raw.deliveries(spark), f"{ws}/order_lines", f"{ws}/staging"
+    )
+
+
+def redelivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed's normalised lines, then append the deliveries' new lines."""
+    ws = workspace(spark, "redelivery_append", data_dir)
+    raw = RawInputs.load(spark, data_dir)
+    incremental.store_lines(cleaning.normalize_orders(raw.order_feed), f"{ws}/order_lines")
+    return incremental.append_deliveries(spark, raw.deliveries(spark), f"{ws}/order_lines")
+
+
+def order_day_backfill(spark: SparkSession, data_dir: str, start: str = "2024-06-01", end: str = "2024-06-30") -> DataFrame:
+    ws = workspace(spark, "order_day_backfill", data_dir)
+    lines = _layer(spark, data_dir).order_lines()
+    return incremental.backfill_days(
+        spark, lines, f"{ws}/order_lines", dt.date.fromisoformat(start), dt.date.fromisoformat(end), f"{ws}/staging"
+    )
+
+
+def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.raw_ingest(spark, data_dir, workspace(spark, "raw_ingest", data_dir) + "/landing")
+
+
+def clean_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.clean_layer_build(spark, data_dir, workspace(spark, "clean_layer_build", data_dir) + "/clean")
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, "star_schema_load", data_dir)
+    jobs.clean_layer_build(spark, data_dir, f"{ws}/clean")
+    return jobs.star_schema_load(spark, f"{ws}/clean", f"{ws}/warehouse")
+
+
+def metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = workspace(spark, "metrics_run", data_dir)
+    jobs.clean_layer_build(spark, data_dir, f"{ws}/clean")
+    jobs.star_schema_load(spark, f"{ws}/clean", f"{ws}/warehouse")
+    return jobs.metrics_run(spark, f"{ws}/warehouse", data_dir, f"{ws}/metrics")
+
+
+def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.daily_full_refresh(spark, data_dir, workspace(spark, "daily_full_refresh", data_dir))

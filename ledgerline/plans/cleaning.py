@@ -6,7 +6,7 @@ before order validation; de-duplication before flags and counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,8 +115,11 @@ def clean_rates(quotes: DataFrame) -> DataFrame:
     return keep_first(parsed, ["rate_date", "currency"], "pos", ["rate_to_usd"])
 
 
-def standardize_orders(feed: DataFrame) -> DataFrame:
-    """Per-row standardisation of raw order lines, without de-duplication."""
+def standardize_orders(feed: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Per-row standardisation of raw order lines, without de-duplication.
+
+    Columns named in ``keep`` are passed through unchanged after the seven.
+    """
     ts = parse_us_timestamp("order_time")
     return feed.select(
         normalize_order_id("order_id").alias("order_id"),
@@ -126,6 +129,7 @@ def standardize_orders(feed: DataFrame) -> DataFrame:
         "prod_id",
         "quantity",
         lower_strip("status").alias("status"),
+        *keep,
     )
 
 
@@ -268,5 +272,9 @@ class CleanLayer:
     def order_lines(self, keep_rate_date: bool = False) -> DataFrame:
         return clean_order_lines(self.orders, self.customers, self.products, self.rate_book, keep_rate_date)
 
+    def with_orders(self, orders: DataFrame) -> "CleanLayer":
+        """The same reference data with other normalised lines (e.g. deliveries)."""
+        return replace(self, orders=orders)
+
     def validated(self) -> DataFrame:
         return validate_orders(self.orders, self.customers, self.catalog)
