@@ -41,6 +41,8 @@ def reference_sql(name: str) -> str:
     ctes = ",\n".join(f"{d} AS (\n{_text(d).strip()}\n)" for d in deps)
     lines = [ln for ln in body.strip().splitlines() if not ln.startswith("--")]
     query = "\n".join(lines)
+    if query[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {ctes},\n{query[15:]}"
     if query[:5].upper() == "WITH ":
         # The body's own common table expressions follow the shared ones.
         return f"WITH {ctes},\n{query[5:]}"

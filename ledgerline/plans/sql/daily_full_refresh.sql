@@ -1,0 +1,18 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, fact_order_line, daily_active_users, category_revenue, top_products, top_products_by_region, customer_lifetime_value, duplicate_orders, faulty_transactions, dim_currency_rate, dim_date
+SELECT 'input' AS stage, 'customer_snapshots' AS name, (SELECT count(*) FROM customer_snapshots) AS rows
+UNION ALL SELECT 'input', 'order_feed', (SELECT count(*) FROM order_feed)
+UNION ALL SELECT 'input', 'product_catalog', (SELECT count(*) FROM product_catalog)
+UNION ALL SELECT 'input', 'category_tree', (SELECT count(*) FROM category_tree)
+UNION ALL SELECT 'input', 'currency_quotes', (SELECT count(*) FROM currency_quotes)
+UNION ALL SELECT 'warehouse', 'dim_customer', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'warehouse', 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'warehouse', 'dim_currency_rate', (SELECT count(*) FROM dim_currency_rate)
+UNION ALL SELECT 'warehouse', 'dim_date', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'warehouse', 'fact_order_line', (SELECT count(*) FROM fact_order_line)
+UNION ALL SELECT 'metric', 'daily_active_users', (SELECT count(*) FROM daily_active_users)
+UNION ALL SELECT 'metric', 'category_revenue', (SELECT count(*) FROM category_revenue)
+UNION ALL SELECT 'metric', 'top_products', (SELECT count(*) FROM top_products)
+UNION ALL SELECT 'metric', 'top_products_by_region', (SELECT count(*) FROM top_products_by_region)
+UNION ALL SELECT 'metric', 'customer_lifetime_value', (SELECT count(*) FROM customer_lifetime_value)
+UNION ALL SELECT 'metric', 'duplicate_orders', (SELECT count(*) FROM duplicate_orders)
+UNION ALL SELECT 'metric', 'faulty_transactions', (SELECT count(*) FROM faulty_transactions)

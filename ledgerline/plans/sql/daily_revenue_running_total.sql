@@ -1,0 +1,10 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, dim_date
+WITH daily AS (
+    SELECT d.date_key, coalesce(sum(CAST(f.revenue_usd AS DECIMAL(18,4))), 0) AS rev
+    FROM dim_date d LEFT JOIN fact_lines f ON f.date_key = d.date_key AND f.is_valid_sale
+    GROUP BY d.date_key
+)
+SELECT date_key, CAST(round(rev, 2) AS DOUBLE) AS revenue_usd,
+       CAST(round(sum(rev) OVER (ORDER BY date_key ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS running_revenue_usd
+FROM daily
+ORDER BY date_key

@@ -1,0 +1,8 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, fact_order_line, daily_active_users, category_revenue, top_products, top_products_by_region, customer_lifetime_value, duplicate_orders, faulty_transactions
+SELECT 'daily_active_users' AS metric, (SELECT count(*) FROM daily_active_users) AS rows
+UNION ALL SELECT 'category_revenue', (SELECT count(*) FROM category_revenue)
+UNION ALL SELECT 'top_products', (SELECT count(*) FROM top_products)
+UNION ALL SELECT 'top_products_by_region', (SELECT count(*) FROM top_products_by_region)
+UNION ALL SELECT 'customer_lifetime_value', (SELECT count(*) FROM customer_lifetime_value)
+UNION ALL SELECT 'duplicate_orders', (SELECT count(*) FROM duplicate_orders)
+UNION ALL SELECT 'faulty_transactions', (SELECT count(*) FROM faulty_transactions)

@@ -1,0 +1,6 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, dim_date
+SELECT d.day_name, count(DISTINCT f.order_id) AS order_count, CAST(round(sum(CAST(f.revenue_usd AS DECIMAL(18,4))), 2) AS DOUBLE) AS revenue_usd,
+       count(DISTINCT f.date_key) AS active_days
+FROM fact_lines f JOIN dim_date d ON d.date_key = f.date_key
+WHERE f.is_valid_sale
+GROUP BY d.day_name

@@ -1,0 +1,8 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, customer_lifetime_value
+SELECT customer_type, customer_status, count(*) AS customers,
+       count(*) FILTER (WHERE order_count > 0) AS buyers,
+       CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(round(sum(CAST(lifetime_revenue_usd AS DECIMAL(18,4))), 2) AS DOUBLE) AS revenue_usd,
+       CAST(round(sum(CAST(lifetime_revenue_usd AS DECIMAL(18,4))) / CAST(count(*) AS DECIMAL(18,0)), 2) AS DOUBLE) AS avg_revenue_usd
+FROM customer_lifetime_value
+GROUP BY customer_type, customer_status

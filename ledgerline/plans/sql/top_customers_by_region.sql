@@ -1,0 +1,8 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, customer_lifetime_value
+SELECT region, customer_id, order_count, lifetime_revenue_usd, rank_in_region
+FROM (
+    SELECT *, rank() OVER (PARTITION BY region ORDER BY lifetime_revenue_usd DESC) AS rank_in_region
+    FROM customer_lifetime_value WHERE order_count > 0
+)
+WHERE rank_in_region <= 10
+ORDER BY region NULLS LAST, rank_in_region, customer_id
