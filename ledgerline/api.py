@@ -9,6 +9,7 @@ by ``spark.checkpoint.dir`` (see :mod:`ledgerline.sources.storage`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from ledgerline.plans import analytics, cleaning, hierarchy, incremental, jobs,
 from ledgerline.plans import history as history_plans
 from ledgerline.sources.raw import RawInputs
 from ledgerline.sources.storage import replace_table, workspace
+from ledgerline.streaming import jobs as stream_jobs
 
 
 def _layer(spark: SparkSession, data_dir: str) -> cleaning.CleanLayer:
@@ -302,7 +304,7 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "incremental_fact_merge", data_dir)
     raw = RawInputs.load(spark, data_dir)
     layer = cleaning.CleanLayer.build(raw)
-    incremental.store_lines(layer.order_lines(), f"{ws}/order_lines")
+    incremental.store_versioned_lines(layer.order_lines(), f"{ws}/order_lines")
     return incremental.apply_deliveries(
         spark, layer, raw.deliveries(spark), f"{ws}/order_lines", f"{ws}/staging"
     )
@@ -347,3 +349,39 @@ def metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_full_refresh(spark, data_dir, workspace(spark, "daily_full_refresh", data_dir))
+
+
+# Streaming ------------------------------------------------------------------
+# Each call streams the whole input into a new run folder, so the result is
+# the final state after the stream; the jobs in ledgerline.streaming.jobs
+# take explicit folders and resume from their checkpoints.
+
+def _stream_run(spark: SparkSession, job: str, data_dir: str) -> str:
+    return f"{workspace(spark, job, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "streaming_order_ingest", data_dir)
+    return stream_jobs.order_ingest(spark, data_dir, f"{run}/order_lines", f"{run}/checkpoint")
+
+
+def streaming_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "streaming_fault_alerts", data_dir)
+    return stream_jobs.fault_alerts(spark, _layer(spark, data_dir), data_dir, f"{run}/alerts", f"{run}/checkpoint")
+
+
+def streaming_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "streaming_daily_active_users", data_dir)
+    return stream_jobs.daily_active_users(spark, _layer(spark, data_dir), data_dir, run, f"{run}/checkpoint")
+
+
+def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "streaming_hourly_revenue", data_dir)
+    return stream_jobs.hourly_revenue(spark, _layer(spark, data_dir), data_dir, run, f"{run}/checkpoint")
+
+
+def streaming_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _stream_run(spark, "streaming_delivery_upsert", data_dir)
+    layer = _layer(spark, data_dir)
+    incremental.store_versioned_lines(layer.order_lines(), f"{run}/order_lines")
+    return stream_jobs.delivery_upsert(spark, layer, data_dir, f"{run}/order_lines", f"{run}/checkpoint")

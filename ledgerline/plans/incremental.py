@@ -63,38 +63,71 @@ def standardize_deliveries(deliveries: DataFrame) -> DataFrame:
     return standardize_orders(deliveries, keep=("delivery_id", "delivered_at"))
 
 
+VERSION = ["delivered_at", "delivery_id"]
+
+
 def latest_delivered(deliveries: DataFrame) -> DataFrame:
-    """For each (order_id, prod_id) key, the line of its latest delivery.
+    """For each (order_id, prod_id) key, the line of its latest delivery, with
+    that delivery's time and id.
 
     A key held twice by that delivery keeps the row with the largest values,
     so the choice does not depend on delivery or row order.
     """
     std = standardize_deliveries(deliveries).where(F.col("order_id").isNotNull() & F.col("prod_id").isNotNull())
     others = [c for c in ORDER_COLUMNS if c not in KEY]
-    best = F.max(F.struct("delivered_at", "delivery_id", *others))
+    best = F.max(F.struct(*VERSION, *others))
     return std.groupBy(*KEY).agg(best.alias("_w")).select(
-        *KEY, *[F.col("_w")[c].alias(c) for c in others]
-    ).select(*ORDER_COLUMNS)
+        *KEY, *[F.col("_w")[c].alias(c) for c in others + VERSION]
+    ).select(*ORDER_COLUMNS, *VERSION)
 
 
 def merged_lines(stored: DataFrame, layer: CleanLayer, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The upsert as two frames: (rows of the touched days after the merge, touched days)."""
-    winners = latest_delivered(deliveries)
-    cleaned = layer.with_orders(winners).order_lines()
-    keys = winners.select(*KEY).distinct()
+    """The upsert as two frames: (rows of the touched days after the merge, touched days).
+
+    ``stored`` carries the version (delivery time and id) that last wrote each
+    key, null for lines of the original feed. A delivered key replaces the
+    stored lines only when its version is not older, so replaying an old
+    delivery after a newer one changes nothing.
+    """
+    candidates = latest_delivered(deliveries)
+    seen = (
+        stored.join(candidates.select(*KEY), KEY, "left_semi")
+        .groupBy(*KEY)
+        .agg(F.max(F.struct(*VERSION)).alias("_stored"))
+    )
+    fresh = candidates.join(seen, KEY, "left").where(
+        F.col("_stored").isNull()
+        | (F.struct(*[F.col(c) for c in VERSION]) >= F.col("_stored"))
+    ).drop("_stored")
+    cleaned = layer.with_orders(fresh.select(*ORDER_COLUMNS)).order_lines()
+    versions = fresh.select(*KEY, *VERSION)
+    cleaned = cleaned.join(versions, KEY, "left")
+    keys = fresh.select(*KEY)
     hit = stored.join(keys, KEY, "left_semi")
     days = hit.select(DAY).unionByName(cleaned.select(DAY)).distinct()
     kept = stored.join(days, stored[DAY].eqNullSafe(days[DAY]), "left_semi").join(keys, KEY, "left_anti")
-    return kept.unionByName(cleaned.select(*LINE_COLUMNS)), days
+    columns = LINE_COLUMNS + VERSION
+    return kept.select(*columns).unionByName(cleaned.select(*columns)), days
+
+
+def store_versioned_lines(lines: DataFrame, path: str) -> None:
+    """Store clean lines of the original feed, with empty delivery versions."""
+    base = lines.select(
+        *LINE_COLUMNS,
+        F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.lit(None).cast("long").alias("delivery_id"),
+    )
+    store_lines(base, path)
 
 
 def apply_deliveries(spark: SparkSession, layer: CleanLayer, deliveries: DataFrame, path: str, staging: str) -> DataFrame:
     """Upsert delivered lines into the stored clean order lines by (order_id, prod_id).
 
     The latest delivery of a key replaces every stored line with that key;
-    new keys are inserted; untouched days are not rewritten.
+    new keys are inserted; untouched days are not rewritten. Applying the
+    same deliveries again, or an older one later, changes nothing.
     """
-    stored = read_lines(spark, path, LINE_COLUMNS)
+    stored = read_lines(spark, path, LINE_COLUMNS + VERSION)
     content, days = merged_lines(stored, layer, deliveries)
     write_days(spark, content, path, days, staging)
     return read_lines(spark, path, LINE_COLUMNS)

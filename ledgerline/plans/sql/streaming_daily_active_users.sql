@@ -1,0 +1,2 @@
+-- uses: clean_customers, normalize_orders, clean_categories, clean_products, clean_rates, validate_orders, clean_order_lines, fact_lines, dim_product, dim_customer, daily_active_users
+SELECT * FROM daily_active_users
