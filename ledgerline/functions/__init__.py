@@ -11,13 +11,14 @@ from ledgerline.functions.dates import (
     to_day,
 )
 from ledgerline.functions.money import exact_total, round_line, to_cents
-from ledgerline.functions.text import lower_strip, normalize_order_id, strip, upper_strip, yes_no
+from ledgerline.functions.text import lower_strip, normalize_order_id, pad_shop_order_id, strip, upper_strip, yes_no
 
 __all__ = [
     "day_name",
     "exact_total",
     "lower_strip",
     "normalize_order_id",
+    "pad_shop_order_id",
     "parse_iso_date",
     "parse_us_date",
     "parse_us_timestamp",

@@ -39,15 +39,19 @@ def yes_no(c) -> Column:
     return lower_strip(c).eqNullSafe(F.lit("y"))
 
 
-def normalize_order_id(c) -> Column:
-    """Strip an order id and re-pad shop ids ``A-<digits>`` to at least three digits.
+def pad_shop_order_id(stripped) -> Column:
+    """Re-pad shop ids ``A-<digits>`` of an already stripped id to at least three digits.
 
     The number is read as an integer, so extra zeros go (``A-0021`` gives
     ``A-021``) and long numbers stay whole (``A-1234``). Working on the digit
     string avoids integer overflow on very long ids. Other ids keep their case.
     """
-    s = strip(c)
-    digits = F.regexp_replace(F.substring(s, 3, 1 << 30), "^0+", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
+    s = _col(stripped)
+    number = F.ltrim(F.substring(s, 3, 1 << 30), F.lit("0"))
+    padded = F.when(F.length(number) < 3, F.lpad(number, 3, "0")).otherwise(number)
     return F.when(s.rlike("^A-[0-9]+$"), F.concat(F.lit("A-"), padded)).otherwise(s)
+
+
+def normalize_order_id(c) -> Column:
+    """Strip an order id, then re-pad shop ids (see :func:`pad_shop_order_id`)."""
+    return pad_shop_order_id(strip(c))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import (
     lower_strip,
-    normalize_order_id,
+    pad_shop_order_id,
     parse_iso_date,
     parse_us_date,
     parse_us_timestamp,
@@ -120,17 +120,27 @@ def standardize_orders(feed: DataFrame, keep: tuple = ()) -> DataFrame:
 
     Columns named in ``keep`` are passed through unchanged after the seven.
     """
-    ts = parse_us_timestamp("order_time")
-    return feed.select(
-        normalize_order_id("order_id").alias("order_id"),
+    # Two projections: the stripped id is computed once and then re-padded;
+    # Catalyst keeps them apart rather than repeat the strip in each branch.
+    stripped = feed.select(
+        strip("order_id").alias("_order_id"),
         "cust_id",
-        ts.alias("order_ts"),
-        to_day(ts).alias("order_date"),
+        parse_us_timestamp("order_time").alias("order_ts"),
         "prod_id",
         "quantity",
         lower_strip("status").alias("status"),
         *keep,
     )
+    return stripped.select(
+        pad_shop_order_id("_order_id").alias("order_id"),
+        "cust_id",
+        "order_ts",
+        to_day("order_ts").alias("order_date"),
+        "prod_id",
+        "quantity",
+        "status",
+        *keep,
+    )
 
 
 def normalize_orders(feed: DataFrame) -> DataFrame:

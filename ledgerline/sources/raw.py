@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from ledgerline import schemas
 
 
+# Inputs that grow with the business; the category tree and quote feed are
+# small reference tables.
+GROWING_INPUTS = ("customer_snapshots", "order_feed", "product_catalog")
+
+
 class SchemaMismatch(ValueError):
     """An input's columns or types differ from its declared schema."""
 
@@ -38,6 +43,22 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in far fewer splits than the cluster has cores.
+
+    A file written as one row group is read by one task, and then all
+    per-row parsing before the first shuffle runs in that task. In that case
+    the rows are hashed on all their columns over the default parallelism
+    first (a hash needs no sort, unlike round-robin, and only identical rows
+    share a task). Large inputs have many splits and pass through untouched,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, *df.columns)
+    return df
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw input with its declared schema, failing on any mismatch.
 
@@ -64,7 +85,10 @@ class RawInputs:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
-        return cls(*(read_input(spark, data_dir, n) for n in schemas.DAILY_INPUTS), data_dir=data_dir)
+        frames = {n: read_input(spark, data_dir, n) for n in schemas.DAILY_INPUTS}
+        for n in GROWING_INPUTS:
+            frames[n] = spread_if_narrow(frames[n])
+        return cls(**frames, data_dir=data_dir)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
-        return read_input(spark, self.data_dir, "order_deliveries")
+        return spread_if_narrow(read_input(spark, self.data_dir, "order_deliveries"))
