@@ -13,12 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+from ledgerline import schemas
 
 from ledgerline.plans.cleaning import LINE_COLUMNS, ORDER_COLUMNS, CleanLayer, standardize_orders
 from ledgerline.sources.storage import replace_days, table_exists
 
 DAY = "order_date"
 KEY = ["order_id", "prod_id"]
+# Stored upserted lines remember the delivery that last wrote their key.
+VERSION = ["delivered_at", "delivery_id"]
+VERSION_FIELDS = [StructField("delivered_at", TimestampType()), StructField("delivery_id", LongType())]
 
 
 def _day_folder(path: str, day) -> str:
@@ -38,7 +44,8 @@ def write_days(spark: SparkSession, content: DataFrame, path: str, days: DataFra
     # may themselves read the stored table.
     touched = [r[0] for r in days.select(DAY).distinct().collect()]
     content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
-    staged = spark.read.parquet(staging)
+    # The schema is given because an empty result writes no files.
+    staged = spark.read.schema(content.schema).parquet(staging)
     filled = {r[0] for r in staged.select(DAY).distinct().collect()}
     replace_days(staged.select(*content.columns), path, DAY)
     empty = spark.createDataFrame([], staged.drop(DAY).schema)
@@ -53,7 +60,10 @@ def store_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    """Read stored lines with their declared types (also when no day holds a line)."""
+    known = {f.name: f for f in schemas.CLEAN_ORDER_LINES.fields + VERSION_FIELDS}
+    schema = StructType([known[c] for c in columns])
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # Deliveries -----------------------------------------------------------------
@@ -63,7 +73,6 @@ def standardize_deliveries(deliveries: DataFrame) -> DataFrame:
     return standardize_orders(deliveries, keep=("delivery_id", "delivered_at"))
 
 
-VERSION = ["delivered_at", "delivery_id"]
 
 
 def latest_delivered(deliveries: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def top_products_by_region(fact: DataFrame, products: DataFrame, customers: Data
     return (
         ranked.where(F.col("rank_in_region") <= k)
         .select("region", "product_id", "product_name", to_cents("_exact").alias("revenue_usd"), "rank_in_region")
-        .orderBy(F.col("region").asc_nulls_last(), "rank_in_region")
+        .orderBy(F.col("region").asc_nulls_last(), "rank_in_region", F.col("product_id").asc_nulls_last())
     )
 
 

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from ledgerline import schemas
 
 
-# Inputs that grow with the business; the category tree and quote feed are
-# small reference tables.
-GROWING_INPUTS = ("customer_snapshots", "order_feed", "product_catalog")
+# The input that dominates the run's row count; the others are an order of
+# magnitude smaller or are fixed reference tables.
+GROWING_INPUTS = ("order_feed",)
 
 
 class SchemaMismatch(ValueError):
@@ -48,14 +48,14 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
 
     A file written as one row group is read by one task, and then all
     per-row parsing before the first shuffle runs in that task. In that case
-    the rows are hashed on all their columns over the default parallelism
-    first (a hash needs no sort, unlike round-robin, and only identical rows
-    share a task). Large inputs have many splits and pass through untouched,
-    so this never adds a shuffle at scale.
+    the rows are dealt round-robin over the default parallelism first; a
+    round-robin exchange depends on no column, so column pruning and filters
+    still reach the scan below it. Large inputs have many splits and pass
+    through untouched, so this never adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores)
     return df
 
 
