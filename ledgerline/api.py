@@ -334,6 +334,10 @@ def clean_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_layer_build(spark, data_dir, workspace(spark, "clean_layer_build", data_dir) + "/clean")
 
 
+def clean_layer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.clean_layer_csv_export(spark, data_dir, workspace(spark, "clean_layer_csv_export", data_dir) + "/csv")
+
+
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "star_schema_load", data_dir)
     jobs.clean_layer_build(spark, data_dir, f"{ws}/clean")

@@ -48,18 +48,25 @@ def revenue_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    sales = valid_sales(fact).join(customers.select("customer_id", "region"), "customer_id")
+    """Valid orders, customers, units and revenue per month and region.
+
+    Lines are first reduced to one row per (customer, month, order), so a
+    customer holding many lines meets the customer table as few rows.
+    """
+    per_order = valid_sales(fact).groupBy(
+        "customer_id",
+        F.year("date_key").cast("long").alias("year"),
+        F.month("date_key").cast("long").alias("month"),
+        "order_id",
+    ).agg(F.sum("quantity").alias("_units"), exact_total("revenue_usd").alias("_rev"))
+    sales = per_order.join(customers.select("customer_id", "region"), "customer_id")
     return (
-        sales.groupBy(
-            F.year("date_key").cast("long").alias("year"),
-            F.month("date_key").cast("long").alias("month"),
-            "region",
-        )
+        sales.groupBy("year", "month", "region")
         .agg(
             order_count(),
             F.count_distinct("customer_id").cast("long").alias("customers"),
-            F.sum("quantity").alias("total_quantity"),
-            to_cents(exact_total("revenue_usd")).alias("revenue_usd"),
+            F.sum("_units").alias("total_quantity"),
+            to_cents(F.sum("_rev")).alias("revenue_usd"),
         )
         .orderBy(
             F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), F.col("region").asc_nulls_last()

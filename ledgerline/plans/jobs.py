@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.plans import metrics, model, reports
 from ledgerline.plans.cleaning import CleanLayer
+from ledgerline.sources.files import read_csv_table, write_csv_table
 from ledgerline.sources.raw import RawInputs, read_input
 from ledgerline.sources.storage import replace_table, table_exists
 
@@ -73,6 +74,22 @@ def clean_layer_build(spark: SparkSession, raw_dir: str, clean_dir: str) -> Data
     return lines
 
 
+def clean_layer_csv_export(spark: SparkSession, raw_dir: str, csv_dir: str) -> DataFrame:
+    """Write the five clean tables as headered CSV files and return the clean
+    order lines read back from them with their declared types."""
+    layer = CleanLayer.build(RawInputs.load(spark, raw_dir))
+    tables = {
+        "customers": layer.customers,
+        "categories": layer.categories,
+        "products": layer.products,
+        "currency_rates": layer.rates,
+        "order_lines": layer.order_lines(),
+    }
+    for name, df in tables.items():
+        write_csv_table(df, f"{csv_dir}/{name}")
+    return read_csv_table(spark, f"{csv_dir}/order_lines", schemas.CLEAN_ORDER_LINES)
+
+
 @dataclass(frozen=True)
 class StoredClean:
     customers: DataFrame

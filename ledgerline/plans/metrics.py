@@ -92,12 +92,17 @@ def top_products(fact: DataFrame, products: DataFrame, k: int = DEFAULT_K) -> Da
 
 
 def top_products_by_region(fact: DataFrame, products: DataFrame, customers: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Products ranked k or better per region by exact revenue, ties sharing a rank."""
-    sales = valid_sales(fact).join(products.select("product_id", "product_name"), "product_id")
-    sales = sales.join(customers.select("customer_id", "region"), "customer_id")
-    totals = sales.groupBy("region", "product_id", "product_name").agg(
-        exact_total("revenue_usd").alias("_exact")
-    )
+    """Products ranked k or better per region by exact revenue, ties sharing a rank.
+
+    Valid lines are first summed per (customer, product), so a customer or
+    product holding many lines is one row per pair before the two joins; a
+    sum distributes over the rows a repeated product id joins to, so the
+    totals equal summing the joined lines.
+    """
+    pairs = valid_sales(fact).groupBy("customer_id", "product_id").agg(exact_total("revenue_usd").alias("_pair"))
+    joined = pairs.join(products.select("product_id", "product_name"), "product_id")
+    joined = joined.join(customers.select("customer_id", "region"), "customer_id")
+    totals = joined.groupBy("region", "product_id", "product_name").agg(F.sum("_pair").alias("_exact"))
     ranked = rank_within(totals, ["region"], "_exact", "rank_in_region")
     return (
         ranked.where(F.col("rank_in_region") <= k)
