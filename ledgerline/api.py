@@ -59,7 +59,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = _layer(spark, data_dir)
-    return cleaning.convert_currency(layer.orders, layer.products, layer.rate_book)
+    return cleaning.convert_currency(layer.orders, layer.products, layer.rate_book, layer.sizes.products)
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

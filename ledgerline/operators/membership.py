@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.sizing import broadcast_if_small
 
-def flag_membership(df: DataFrame, col: str, keys: DataFrame, key_col: str, flag: str) -> DataFrame:
+
+def flag_membership(
+    df: DataFrame, col: str, keys: DataFrame, key_col: str, flag: str, key_rows: int | None = None
+) -> DataFrame:
     """Add boolean ``flag``: true when ``df[col]`` equals some non-null ``keys[key_col]``.
 
     A left join to the distinct keys with a marker column, never ``NOT IN``:
     a null in the key set must not make every row unknown, and a known key
-    with null attributes is still known. A null ``col`` gives false.
+    with null attributes is still known. A null ``col`` gives false. When
+    ``key_rows`` (an upper bound on the key rows) is given and small, the keys
+    are broadcast and ``df`` is not shuffled.
     """
     marker = f"_{flag}_hit"
     distinct = (
@@ -20,5 +26,7 @@ def flag_membership(df: DataFrame, col: str, keys: DataFrame, key_col: str, flag
         .distinct()
         .withColumn(marker, F.lit(True))
     )
+    if key_rows is not None:
+        distinct = broadcast_if_small(distinct, key_rows)
     joined = df.join(distinct, df[col] == distinct[f"_{flag}_key"], "left")
     return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(f"_{flag}_key", marker)

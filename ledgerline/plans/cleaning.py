@@ -25,6 +25,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators import (
     asof_lookup,
+    broadcast_if_small,
     carry_forward_calendar,
     flag_membership,
     keep_first,
@@ -180,10 +181,13 @@ def with_fault_flags(lines: DataFrame, known_customer: str, known_product: str)
     return flagged.withColumns({"is_faulty": is_faulty, "is_valid_sale": ~is_faulty & is_sale})
 
 
-def validate_orders(orders: DataFrame, customers: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_orders(
+    orders: DataFrame, customers: DataFrame, catalog: DataFrame, sizes: "DimensionSizes | None" = None
+) -> DataFrame:
     """Every normalised line with is_faulty, fault_reason and is_valid_sale."""
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer")
-    flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product")
+    sizes = sizes or DimensionSizes()
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers)
+    flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product", sizes.catalog)
     out = with_fault_flags(flagged, "_known_customer", "_known_product")
     return out.select(*ORDER_COLUMNS, "is_faulty", "fault_reason", "is_valid_sale")
 
@@ -215,7 +219,26 @@ class RateBook:
         )
 
 
-def price_lines(lines: DataFrame, products: DataFrame, rates: RateBook, known_product: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class DimensionSizes:
+    """Upper bounds on the rows of the customer and product sides of the line
+    joins; None means unknown (the join is left to Spark)."""
+
+    customers: int | None = None
+    catalog: int | None = None
+    products: int | None = None
+
+    @classmethod
+    def measure(cls, snapshots: DataFrame, catalog: DataFrame, products: DataFrame) -> "DimensionSizes":
+        """Row counts: snapshots and catalog from file metadata, clean products
+        (catalog rows times their category matches) by one count."""
+        catalog_rows = catalog.count()
+        return cls(snapshots.count(), catalog_rows, products.count())
+
+
+def price_lines(
+    lines: DataFrame, products: DataFrame, rates: RateBook, known_product: str | None = None, product_rows: int | None = None
+) -> DataFrame:
     """Attach price and currency from every matching product row, then the as-of
     rate, then round. With ``known_product`` set, a marker column says whether
     any product row matched, so the same join also answers membership."""
@@ -224,6 +247,8 @@ def price_lines(lines: DataFrame, products: DataFrame, rates: RateBook, known_pr
     )
     if known_product:
         prods = prods.withColumn(known_product, F.lit(True))
+    if product_rows is not None:
+        prods = broadcast_if_small(prods, product_rows)
     joined = lines.join(prods, lines["prod_id"] == prods["_prod_id"], "left").drop("_prod_id")
     if known_product:
         joined = joined.withColumn(known_product, F.coalesce(F.col(known_product), F.lit(False)))
@@ -234,8 +259,8 @@ def price_lines(lines: DataFrame, products: DataFrame, rates: RateBook, known_pr
     )
 
 
-def convert_currency(orders: DataFrame, products: DataFrame, rates: RateBook) -> DataFrame:
-    priced = price_lines(orders, products, rates)
+def convert_currency(orders: DataFrame, products: DataFrame, rates: RateBook, product_rows: int | None = None) -> DataFrame:
+    priced = price_lines(orders, products, rates, product_rows=product_rows)
     return priced.select(
         "order_id", "prod_id", "order_date", "quantity", "currency", "price",
         "rate_to_usd", "unit_price_usd", "revenue_usd",
@@ -243,16 +268,23 @@ def convert_currency(orders: DataFrame, products: DataFrame, rates: RateBook) ->
 
 
 def clean_order_lines(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, rates: RateBook, keep_rate_date: bool = False
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    rates: RateBook,
+    keep_rate_date: bool = False,
+    sizes: DimensionSizes | None = None,
 ) -> DataFrame:
     """The fifteen-column clean order lines.
 
     One join to the product rows both prices each line and tells whether its
     product is known (every product row carries a marker), so the catalog is
-    joined once instead of twice.
+    joined once instead of twice. With known ``sizes``, small customer and
+    product sides are broadcast and the lines are not shuffled for them.
     """
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer")
-    priced = price_lines(flagged, products, rates, known_product="_known_product")
+    sizes = sizes or DimensionSizes()
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers)
+    priced = price_lines(flagged, products, rates, known_product="_known_product", product_rows=sizes.products)
     out = with_fault_flags(priced, "_known_customer", "_known_product")
     extra = ["rate_date"] if keep_rate_date else []
     return out.select(*LINE_COLUMNS, *extra)
@@ -269,6 +301,7 @@ class CleanLayer:
     orders: DataFrame  # normalised, de-duplicated lines (before flags)
     rate_book: RateBook
     catalog: DataFrame
+    sizes: DimensionSizes = DimensionSizes()
 
     @classmethod
     def build(cls, raw: RawInputs) -> "CleanLayer":
@@ -277,14 +310,19 @@ class CleanLayer:
         products = clean_products(raw.product_catalog, categories)
         rates = clean_rates(raw.currency_quotes)
         orders = normalize_orders(raw.order_feed)
-        return cls(customers, categories, products, rates, orders, RateBook.from_rates(rates), raw.product_catalog)
+        sizes = DimensionSizes.measure(raw.customer_snapshots, raw.product_catalog, products)
+        return cls(
+            customers, categories, products, rates, orders, RateBook.from_rates(rates), raw.product_catalog, sizes
+        )
 
     def order_lines(self, keep_rate_date: bool = False) -> DataFrame:
-        return clean_order_lines(self.orders, self.customers, self.products, self.rate_book, keep_rate_date)
+        return clean_order_lines(
+            self.orders, self.customers, self.products, self.rate_book, keep_rate_date, self.sizes
+        )
 
     def with_orders(self, orders: DataFrame) -> "CleanLayer":
         """The same reference data with other normalised lines (e.g. deliveries)."""
         return replace(self, orders=orders)
 
     def validated(self) -> DataFrame:
-        return validate_orders(self.orders, self.customers, self.catalog)
+        return validate_orders(self.orders, self.customers, self.catalog, self.sizes)
