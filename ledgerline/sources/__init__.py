@@ -1,6 +1,6 @@
 """Reading raw inputs and storing tables."""
 
 from ledgerline.sources.raw import RawInputs, SchemaMismatch, read_input
-from ledgerline.sources.storage import replace_days, replace_table, workspace
+from ledgerline.sources.storage import register_views, replace_days, replace_table, workspace
 
-__all__ = ["RawInputs", "SchemaMismatch", "read_input", "replace_days", "replace_table", "workspace"]
+__all__ = ["RawInputs", "SchemaMismatch", "read_input", "register_views", "replace_days", "replace_table", "workspace"]

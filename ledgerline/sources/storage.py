@@ -68,3 +68,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
         fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
     )
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Make each table queryable by its name from Spark SQL in this session."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
