@@ -97,13 +97,13 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, data_dir: str, group: str = metrics.DEFAULT_GROUP) -> DataFrame:
-    _, _, fact, products, _ = _star(spark, data_dir)
-    return metrics.category_revenue(fact, products, group)
+    layer, _, fact, products, _ = _star(spark, data_dir)
+    return metrics.category_revenue(fact, products, group, layer.sizes.products)
 
 
 def category_revenue_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fact, products, _ = _star(spark, data_dir)
-    return metrics.category_revenue_all_groups(fact, products)
+    layer, _, fact, products, _ = _star(spark, data_dir)
+    return metrics.category_revenue_all_groups(fact, products, product_rows=layer.sizes.products)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = metrics.DEFAULT_K) -> DataFrame:
@@ -198,13 +198,13 @@ def revenue_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fact, _, customers = _star(spark, data_dir)
-    return analytics.approx_daily_active_users(fact, customers)
+    layer, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.approx_daily_active_users(fact, customers, layer.sizes.customers)
 
 
 def approx_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fact, products, _ = _star(spark, data_dir)
-    return analytics.approx_category_order_count(fact, products)
+    layer, _, fact, products, _ = _star(spark, data_dir)
+    return analytics.approx_category_order_count(fact, products, layer.sizes.products)
 
 
 # Reports --------------------------------------------------------------------
@@ -279,7 +279,7 @@ def lifetime_value_by_status_at_order(spark: SparkSession, data_dir: str) -> Dat
     layer = cleaning.CleanLayer.build(raw)
     fact = model.fact_columns(layer.order_lines())
     history = history_plans.scd2_customer_history(raw.customer_snapshots)
-    return history_plans.lifetime_value_by_status_at_order(fact, history)
+    return history_plans.lifetime_value_by_status_at_order(fact, history, layer.sizes.customers)
 
 
 def category_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def category_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     layer, _, fact, products, _ = _star(spark, data_dir)
-    return hierarchy.category_rollup_revenue(spark, fact, products, layer.categories)
+    return hierarchy.category_rollup_revenue(spark, fact, products, layer.categories, layer.sizes.products)
 
 
 # Loads and stages -----------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from ledgerline.operators.asof import asof_lookup, carry_forward_calendar
 from ledgerline.operators.dedup import duplicate_groups, keep_first
+from ledgerline.operators.joins import dimension_join
 from ledgerline.operators.keys import sequential_id
 from ledgerline.operators.latest import latest_non_null
 from ledgerline.operators.membership import flag_membership
@@ -12,6 +13,7 @@ __all__ = [
     "asof_lookup",
     "broadcast_if_small",
     "carry_forward_calendar",
+    "dimension_join",
     "duplicate_groups",
     "flag_membership",
     "keep_first",

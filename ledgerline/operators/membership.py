@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sizing import broadcast_if_small
+from ledgerline.operators.joins import dimension_join
 
 
 def flag_membership(
@@ -15,9 +15,9 @@ def flag_membership(
 
     A left join to the distinct keys with a marker column, never ``NOT IN``:
     a null in the key set must not make every row unknown, and a known key
-    with null attributes is still known. A null ``col`` gives false. When
-    ``key_rows`` (an upper bound on the key rows) is given and small, the keys
-    are broadcast and ``df`` is not shuffled.
+    with null attributes is still known. A null ``col`` gives false. With
+    ``key_rows`` (an upper bound on the key rows) the join is a
+    :func:`dimension_join`: broadcast when small, salted when large.
     """
     marker = f"_{flag}_hit"
     distinct = (
@@ -26,7 +26,7 @@ def flag_membership(
         .distinct()
         .withColumn(marker, F.lit(True))
     )
-    if key_rows is not None:
-        distinct = broadcast_if_small(distinct, key_rows)
-    joined = df.join(distinct, df[col] == distinct[f"_{flag}_key"], "left")
-    return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(f"_{flag}_key", marker)
+    key = f"_{flag}_key"
+    probe = df.withColumn(key, F.col(col))
+    joined = dimension_join(probe, distinct, [key], "left", key_rows)
+    return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(key, marker)

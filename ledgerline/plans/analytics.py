@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, to_cents
+from ledgerline.operators import dimension_join
 from ledgerline.plans.metrics import order_count, sales_by_product, valid_sales
 
 # Relative standard deviation asked of the distinct-count sketches. It keeps
@@ -191,8 +192,11 @@ def product_daily_sales(fact: DataFrame) -> DataFrame:
 
 
 def revenue_share_by_group(fact: DataFrame, products: DataFrame) -> DataFrame:
-    groups = sales_by_product(fact, products).groupBy("category_group").agg(
-        F.coalesce(exact_total("revenue_usd"), F.lit(0).cast("decimal(28,4)")).alias("_sum")
+    # Summed per product id first: one row per product meets the product table.
+    per_product = valid_sales(fact).groupBy("product_id").agg(exact_total("revenue_usd").alias("_id_total"))
+    joined = per_product.join(products.select("product_id", "category_group"), "product_id")
+    groups = joined.groupBy("category_group").agg(
+        F.coalesce(F.sum("_id_total"), F.lit(0).cast("decimal(28,4)")).alias("_sum")
     )
     # The grand total is a window over the grouped rows (one per group).
     total = F.sum("_sum").over(Window.partitionBy())
@@ -203,7 +207,7 @@ def revenue_share_by_group(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def approx_daily_active_users(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """Daily active users per region from HyperLogLog++ sketches.
 
     Sketches merge by register maximum, so the estimate does not depend on
@@ -211,7 +215,10 @@ def approx_daily_active_users(fact: DataFrame, customers: DataFrame) -> DataFram
     many lines a day holds.
     """
     active = fact.where(~F.col("is_faulty") & (F.col("status") != "cancelled"))
-    joined = active.select("date_key", "customer_id").join(customers.select("customer_id", "region"), "customer_id")
+    joined = dimension_join(
+        active.select("date_key", "customer_id"), customers.select("customer_id", "region"),
+        ["customer_id"], "inner", customer_rows,
+    )
     return (
         joined.groupBy(F.col("date_key").alias("order_date"), "region")
         .agg(F.approx_count_distinct("customer_id", SKETCH_RSD).cast("long").alias("daily_active_users"))
@@ -219,8 +226,8 @@ def approx_daily_active_users(fact: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def approx_category_order_count(fact: DataFrame, products: DataFrame) -> DataFrame:
-    sales = sales_by_product(fact, products)
+def approx_category_order_count(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
+    sales = sales_by_product(fact, products, product_rows)
     return (
         sales.groupBy("category_group", "category_name")
         .agg(

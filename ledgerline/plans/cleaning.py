@@ -25,7 +25,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators import (
     asof_lookup,
-    broadcast_if_small,
+    dimension_join,
     carry_forward_calendar,
     flag_membership,
     keep_first,
@@ -242,14 +242,11 @@ def price_lines(
     """Attach price and currency from every matching product row, then the as-of
     rate, then round. With ``known_product`` set, a marker column says whether
     any product row matched, so the same join also answers membership."""
-    prods = products.select(
-        F.col("prod_id").alias("_prod_id"), "price", "currency"
-    )
+    prods = products.select(F.col("prod_id").alias("_prod_id"), "price", "currency")
     if known_product:
         prods = prods.withColumn(known_product, F.lit(True))
-    if product_rows is not None:
-        prods = broadcast_if_small(prods, product_rows)
-    joined = lines.join(prods, lines["prod_id"] == prods["_prod_id"], "left").drop("_prod_id")
+    probe = lines.withColumn("_prod_id", F.col("prod_id"))
+    joined = dimension_join(probe, prods, ["_prod_id"], "left", product_rows).drop("_prod_id")
     if known_product:
         joined = joined.withColumn(known_product, F.coalesce(F.col(known_product), F.lit(False)))
     priced = rates.attach(joined)

@@ -108,13 +108,16 @@ def category_ancestors(spark: SparkSession, categories: DataFrame) -> DataFrame:
     return spark.sql(_ANCESTOR_WALK, parents=parent_map(categories))
 
 
-def category_rollup_revenue(spark: SparkSession, fact: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def category_rollup_revenue(
+    spark: SparkSession, fact: DataFrame, products: DataFrame, categories: DataFrame, product_rows: int | None = None
+) -> DataFrame:
     """Valid revenue per category including all its descendants.
 
     Lines are reduced to one row per (category, order) before fanning out
     over the ancestor bridge, which is as small as the tree times its depth.
     """
-    sales = sales_by_product(fact, products).where(F.col("category_name").isNotNull())
+    named = products.where(F.col("category_name").isNotNull())
+    sales = sales_by_product(fact, named, product_rows)
     per_order = sales.groupBy("category_name", "order_id").agg(exact_total("revenue_usd").alias("_rev"))
     bridge = category_ancestors(spark, categories)
     # The bridge is tiny; adaptive execution broadcasts it once its size is known.

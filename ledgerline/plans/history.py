@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, lower_strip, parse_us_date, to_cents, upper_strip, yes_no
+from ledgerline.operators import broadcast_if_small
 from ledgerline.plans.metrics import valid_sales
 
 VERSION_FIELDS = ["country", "region", "customer_type", "zip", "is_active"]
@@ -53,12 +54,14 @@ def active_status_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_value_by_status_at_order(fact: DataFrame, history: DataFrame) -> DataFrame:
+def lifetime_value_by_status_at_order(fact: DataFrame, history: DataFrame, history_rows: int | None = None) -> DataFrame:
     """Valid orders and revenue per customer and active status at order time.
 
     Lines are first reduced to one row per (customer, day, order) with an
     exact revenue sum, so the dated join to the (few) versions of each
-    customer sees far fewer rows than the fact.
+    customer sees far fewer rows than the fact. ``history_rows``, an upper
+    bound on the versions (the snapshot count), lets a small history be
+    broadcast.
     """
     per_order_day = valid_sales(fact).groupBy("customer_id", "date_key", "order_id").agg(
         exact_total("revenue_usd").alias("_rev")
@@ -71,6 +74,8 @@ def lifetime_value_by_status_at_order(fact: DataFrame, history: DataFrame) -> Da
         & (F.col("date_key") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("date_key") < F.col("valid_to")))
     )
+    if history_rows is not None:
+        versions = broadcast_if_small(versions, history_rows)
     dated = per_order_day.join(versions, in_version, "left")
     status = (
         F.when(F.col("is_active").isNull(), F.lit("unknown"))

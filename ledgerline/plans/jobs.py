@@ -145,9 +145,11 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
 
 def metric_frames(wh: dict[str, DataFrame], raw_feed: DataFrame, group: str, k: int) -> dict[str, DataFrame]:
     fact, products, customers = wh["fact_order_line"], wh["dim_product"], wh["dim_customer"]
+    # Stored tables count from file metadata; the count sizes the product join.
+    product_rows = products.count()
     return {
         "daily_active_users": metrics.daily_active_users(fact, customers),
-        "category_revenue": metrics.category_revenue(fact, products, group),
+        "category_revenue": metrics.category_revenue(fact, products, group, product_rows),
         "top_products": metrics.top_products(fact, products, k),
         "top_products_by_region": metrics.top_products_by_region(fact, products, customers, k),
         "customer_lifetime_value": metrics.customer_lifetime_value(customers, fact),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, to_cents
-from ledgerline.operators import duplicate_groups, rank_within, top_k
+from ledgerline.operators import dimension_join, duplicate_groups, rank_within, top_k
 
 DEFAULT_GROUP = "Confectionery"
 DEFAULT_K = 3
@@ -44,16 +44,24 @@ def daily_active_users(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Valid-sale lines joined to every product row with the same id."""
-    return valid_sales(fact).join(products, "product_id")
+def sales_by_product(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
+    """Valid-sale lines joined to every product row with the same id.
+
+    With the product row count known, the join is broadcast or salted (see
+    :func:`dimension_join`), so a product holding a large share of the lines
+    is not one task.
+    """
+    return dimension_join(valid_sales(fact), products, ["product_id"], "inner", product_rows)
 
 
-def category_revenue_all_groups(fact: DataFrame, products: DataFrame, group: str | None = None) -> DataFrame:
+def category_revenue_all_groups(
+    fact: DataFrame, products: DataFrame, group: str | None = None, product_rows: int | None = None
+) -> DataFrame:
     """Orders, units and revenue per (category_group, category_name)."""
-    sales = sales_by_product(fact, products)
     if group is not None:
-        sales = sales.where(F.col("category_group") == F.lit(group))
+        # Filter the product side first: only that group's products meet the lines.
+        products = products.where(F.col("category_group") == F.lit(group))
+    sales = sales_by_product(fact, products, product_rows)
     return (
         sales.groupBy("category_group", "category_name")
         .agg(
@@ -65,16 +73,23 @@ def category_revenue_all_groups(fact: DataFrame, products: DataFrame, group: str
     )
 
 
-def category_revenue(fact: DataFrame, products: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+def category_revenue(
+    fact: DataFrame, products: DataFrame, group: str = DEFAULT_GROUP, product_rows: int | None = None
+) -> DataFrame:
     """Valid sales per category inside one group (exact, case-sensitive match)."""
-    return category_revenue_all_groups(fact, products, group)
+    return category_revenue_all_groups(fact, products, group, product_rows)
 
 
 def product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
-    sales = sales_by_product(fact, products)
-    return sales.groupBy("product_id", "product_name", "category_name").agg(
-        exact_total("revenue_usd").alias("_exact")
-    )
+    """Exact valid revenue per (product_id, product_name, category_name).
+
+    Lines are summed per product id before the join: one row per product
+    meets the product table, however many lines a product holds. A sum
+    distributes over the repeated product rows an id joins to.
+    """
+    per_product = valid_sales(fact).groupBy("product_id").agg(exact_total("revenue_usd").alias("_id_total"))
+    joined = per_product.join(products.select("product_id", "product_name", "category_name"), "product_id")
+    return joined.groupBy("product_id", "product_name", "category_name").agg(F.sum("_id_total").alias("_exact"))
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -18,16 +18,21 @@ WORK_FOLDER = "ledgerline"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session sets none (a local test session), the warehouse folder
-    is used and registered as the checkpoint folder too.
+    When the session names none, the folder already given to
+    ``SparkContext.setCheckpointDir`` is used; failing that (a local session),
+    a folder under the warehouse directory is registered as the checkpoint
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # setCheckpointDir adds one folder level of its own below the given one.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def workspace(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -36,8 +36,8 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     # A test session names its own shared folder only when none is set.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 

@@ -1,4 +1,7 @@
-"""Cleaning rules on small hand-built inputs, including odd rows."""
+"""Cleaning rules on small hand-built inputs, including odd rows.
+
+Every row below is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,8 @@
 """Metric edge cases: ties, customers without sales, exception lists, calendars,
-and the gap-free surrogate key."""
+and the gap-free surrogate key.
+
+Every row below is made up for the tests.
+"""
 
 from __future__ import annotations
 
