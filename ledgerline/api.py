@@ -251,8 +251,8 @@ def gap_filled_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fact, products, customers = _star(spark, data_dir)
-    return reports.dq_expectations(customers, products, fact)
+    layer, _, fact, products, customers = _star(spark, data_dir)
+    return reports.dq_expectations(customers, products, fact, layer.sizes)
 
 
 def reject_rate_by_day(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:

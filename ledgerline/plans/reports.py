@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_iso_date, upper_strip
-from ledgerline.operators import duplicate_groups, flag_membership
-from ledgerline.plans.cleaning import CleanLayer, RateBook, bad_quantity
+from ledgerline.operators import dimension_join, duplicate_groups, flag_membership
+from ledgerline.plans.cleaning import CleanLayer, DimensionSizes, RateBook, bad_quantity
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,9 @@ def order_rule_flags(layer: CleanLayer) -> DataFrame:
     cust = layer.customers.select(
         F.col("cust_id").alias("_cust_id"), F.col("created_at").alias("_created_at"), F.lit(True).alias("_known_c")
     )
-    lines = layer.orders.join(cust, layer.orders["cust_id"] == cust["_cust_id"], "left").drop("_cust_id")
-    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p")
+    probe = layer.orders.withColumn("_cust_id", F.col("cust_id"))
+    lines = dimension_join(probe, cust, ["_cust_id"], "left", layer.sizes.customers).drop("_cust_id")
+    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p", layer.sizes.catalog)
     return lines.select(
         *layer.orders.columns,
         F.col("_created_at").alias("created_at"),
@@ -115,7 +116,7 @@ def orphan_order_lines(layer: CleanLayer) -> DataFrame:
 
 def orders_before_customer_created(layer: CleanLayer) -> DataFrame:
     cust = layer.customers.select("cust_id", "created_at")
-    lines = layer.orders.join(cust, "cust_id")
+    lines = dimension_join(layer.orders, cust, ["cust_id"], "inner", layer.sizes.customers)
     early = lines.where(F.col("order_ts") < F.col("created_at").cast("timestamp_ntz"))
     return early.select(
         "order_id", "cust_id", "order_ts", "created_at",
@@ -177,16 +178,19 @@ def gap_filled_rate_calendar(rates: RateBook) -> DataFrame:
     )
 
 
-def dq_expectations(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
+def dq_expectations(
+    customers: DataFrame, products: DataFrame, fact: DataFrame, sizes: DimensionSizes | None = None
+) -> DataFrame:
     """Six warehouse tests with their failing-row counts."""
+    sizes = sizes or DimensionSizes()
 
     def not_unique(dim: DataFrame, key: str, test: str) -> DataFrame:
         counts = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         bad = F.col(key).isNull() | (F.col("_n") > 1)
         return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias(test))
 
-    checked = flag_membership(fact, "customer_id", customers, "customer_id", "_known_c")
-    checked = flag_membership(checked, "product_id", products, "product_id", "_known_p")
+    checked = flag_membership(fact, "customer_id", customers, "customer_id", "_known_c", sizes.customers)
+    checked = flag_membership(checked, "product_id", products, "product_id", "_known_p", sizes.products)
     fact_tests = checked.agg(
         F.count_if(~F.col("_known_c")).alias("fact_customer_known"),
         F.count_if(~F.col("_known_p")).alias("fact_product_known"),
