@@ -389,3 +389,8 @@ def streaming_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = _layer(spark, data_dir)
     incremental.store_versioned_lines(layer.order_lines(), f"{run}/order_lines")
     return stream_jobs.delivery_upsert(spark, layer, data_dir, f"{run}/order_lines", f"{run}/checkpoint")
+
+
+def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.customer_purchase_gaps(fact, customers)

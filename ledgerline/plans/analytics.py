@@ -237,3 +237,33 @@ def approx_category_order_count(fact: DataFrame, products: DataFrame, product_ro
         )
         .orderBy(F.col("revenue_usd").desc_nulls_last())
     )
+
+
+def customer_purchase_gaps(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days between a known customer's consecutive valid purchase days.
+
+    One row per customer with valid sales on at least two distinct days:
+    the number of purchase days, the first and last, the mean gap (the span
+    divided by the number of gaps) and the longest gap. Lines are reduced to
+    distinct (customer, day) first, so the per-customer window holds at most
+    one row per calendar day, however many lines a customer has.
+    """
+    days = valid_sales(fact).select("customer_id", "date_key").where(F.col("date_key").isNotNull()).distinct()
+    days = days.join(customers.select("customer_id").distinct(), "customer_id")
+    w = Window.partitionBy("customer_id").orderBy("date_key")
+    gaps = days.withColumn("_gap", F.datediff("date_key", F.lag("date_key").over(w)))
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.min("date_key").alias("first_purchase"),
+        F.max("date_key").alias("last_purchase"),
+        F.max("_gap").cast("long").alias("max_gap_days"),
+    )
+    span = F.datediff("last_purchase", "first_purchase").cast("double")
+    return per_customer.where(F.col("purchase_days") >= 2).select(
+        "customer_id",
+        "purchase_days",
+        "first_purchase",
+        "last_purchase",
+        (span / (F.col("purchase_days") - 1).cast("double")).alias("mean_gap_days"),
+        "max_gap_days",
+    )
