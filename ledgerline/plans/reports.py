@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_iso_date, upper_strip
-from ledgerline.operators import dimension_join, duplicate_groups, flag_membership
+from ledgerline.operators import dimension_join, flag_membership
 from ledgerline.plans.cleaning import CleanLayer, DimensionSizes, RateBook, bad_quantity
 
 log = logging.getLogger(__name__)
