@@ -199,15 +199,23 @@ class RateBook:
     calendar: DataFrame
     rows: int
 
-    @classmethod
-    def from_rates(cls, rates: DataFrame) -> "RateBook":
-        calendar = carry_forward_calendar(rates, "currency", "rate_date", ["rate_to_usd"])
-        # One small action on the quote feed, never on the order lines.
+    @staticmethod
+    def calendar_rows(rates: DataFrame) -> DataFrame:
+        """One-row frame: the calendar's row count (each currency's quoted span in days)."""
         spans = rates.where(F.col("currency").isNotNull() & F.col("rate_date").isNotNull())
-        rows = spans.groupBy("currency").agg(
+        per_currency = spans.groupBy("currency").agg(
             (F.datediff(F.max("rate_date"), F.min("rate_date")) + 1).alias("days")
-        ).agg(F.sum("days")).first()[0]
-        return cls(calendar, int(rows or 0))
+        )
+        return per_currency.agg(F.coalesce(F.sum("days"), F.lit(0)).cast("long").alias("n"))
+
+    @classmethod
+    def from_rates(cls, rates: DataFrame, rows: int | None = None) -> "RateBook":
+        """The calendar of ``rates``; ``rows`` is its row count when already known,
+        else it is computed by one small action on the quote feed (never on the lines)."""
+        calendar = carry_forward_calendar(rates, "currency", "rate_date", ["rate_to_usd"])
+        if rows is None:
+            rows = cls.calendar_rows(rates).first()[0]
+        return cls(calendar, int(rows))
 
     def attach(self, lines: DataFrame, currency: str = "currency", day: str = "order_date") -> DataFrame:
         """Add rate_date and rate_to_usd: the latest quote on or before ``day``."""
@@ -232,8 +240,22 @@ class DimensionSizes:
     def measure(cls, snapshots: DataFrame, catalog: DataFrame, products: DataFrame) -> "DimensionSizes":
         """Row counts: snapshots and catalog from file metadata, clean products
         (catalog rows times their category matches) by one count."""
-        catalog_rows = catalog.count()
-        return cls(snapshots.count(), catalog_rows, products.count())
+        counts = count_rows({"customers": snapshots, "catalog": catalog, "products": products})
+        return cls(counts["customers"], counts["catalog"], counts["products"])
+
+
+def count_rows(frames: dict[str, DataFrame], extra: dict[str, DataFrame] | None = None) -> dict[str, int]:
+    """Row counts of several frames in one job (a union of one-row counts).
+
+    ``extra`` adds frames that already hold one row with a count column ``n``.
+    A bare count of a Parquet input reads only file metadata.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(k).alias("name"), "n") for k, df in frames.items()]
+    parts += [df.select(F.lit(k).alias("name"), F.col("n").cast("long")) for k, df in (extra or {}).items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["name"]: int(r["n"]) for r in union.collect()}
 
 
 def price_lines(
@@ -307,10 +329,14 @@ class CleanLayer:
         products = clean_products(raw.product_catalog, categories)
         rates = clean_rates(raw.currency_quotes)
         orders = normalize_orders(raw.order_feed)
-        sizes = DimensionSizes.measure(raw.customer_snapshots, raw.product_catalog, products)
-        return cls(
-            customers, categories, products, rates, orders, RateBook.from_rates(rates), raw.product_catalog, sizes
+        # Every size check of the run in one small job over the reference inputs.
+        counts = count_rows(
+            {"customers": raw.customer_snapshots, "catalog": raw.product_catalog, "products": products},
+            {"calendar": RateBook.calendar_rows(rates)},
         )
+        sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"])
+        book = RateBook.from_rates(rates, counts["calendar"])
+        return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes)
 
     def order_lines(self, keep_rate_date: bool = False) -> DataFrame:
         return clean_order_lines(
