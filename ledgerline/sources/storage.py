@@ -55,15 +55,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def replace_days(df: DataFrame, path: str, day_col: str = "order_date") -> None:
-    """Replace only the day partitions present in ``df``; other days stay as stored."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").format("parquet").partitionBy(day_col).save(path)
-    finally:
-        spark.conf.set(key, before)
+    """Replace only the day partitions present in ``df``; other days stay as stored.
+
+    Dynamic overwrite is asked for on this write only, so the session's
+    settings are never changed.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format("parquet")
+        .partitionBy(day_col)
+        .save(path)
+    )
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
