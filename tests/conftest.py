@@ -32,6 +32,10 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            # Day-partitioned test tables have hundreds of tiny folders: list
+            # them on the driver and commit task files directly.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+            "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
