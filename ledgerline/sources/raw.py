@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from ledgerline import schemas
 
 
-# The input that dominates the run's row count; the others are an order of
-# magnitude smaller or are fixed reference tables.
-GROWING_INPUTS = ("order_feed",)
+# The input that dominates the run's row count (the others are an order of
+# magnitude smaller or fixed reference tables), with the columns that spread it.
+LINE_SPREAD_KEYS = ("order_id", "order_time", "prod_id")
+GROWING_INPUTS = {"order_feed": LINE_SPREAD_KEYS}
 
 
 class SchemaMismatch(ValueError):
@@ -43,20 +44,21 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
+def spread_if_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread an input that arrives in far fewer splits than the cluster has cores.
 
     A file written as one row group is read by one task, and then all
     per-row parsing before the first shuffle runs in that task. In that case
-    the rows are dealt round-robin over the default parallelism first; a
-    round-robin exchange depends on no column, so column pruning and filters
-    still reach the scan below it. Large inputs have many splits and pass
-    through untouched, so this never adds a shuffle at scale.
+    the rows are first hashed on ``keys`` over the default parallelism (a hash
+    exchange needs no sort), or dealt round-robin without keys. Several keys
+    together keep a single hot value from deciding a partition. Large inputs
+    have many splits and pass through untouched, so this never adds a
+    shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -86,9 +88,9 @@ class RawInputs:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
         frames = {n: read_input(spark, data_dir, n) for n in schemas.DAILY_INPUTS}
-        for n in GROWING_INPUTS:
-            frames[n] = spread_if_narrow(frames[n])
+        for n, keys in GROWING_INPUTS.items():
+            frames[n] = spread_if_narrow(frames[n], keys)
         return cls(**frames, data_dir=data_dir)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
-        return spread_if_narrow(read_input(spark, self.data_dir, "order_deliveries"))
+        return spread_if_narrow(read_input(spark, self.data_dir, "order_deliveries"), LINE_SPREAD_KEYS)
