@@ -8,10 +8,17 @@ from pyspark.sql import SparkSession
 # partitions, turns joins with a small side into broadcasts, and splits
 # skewed join partitions (a customer or product holding a large share of
 # the lines) into several tasks.
+#
+# Partition sizing: shuffles start from spark.sql.shuffle.partitions (set it
+# to a few times the cluster's cores, e.g. 8192 for 1000 executors) and are
+# coalesced toward 256 MB per task, which fits comfortably in executor
+# memory; input files are split at 256 MB. Callers override any of these.
 JOB_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
