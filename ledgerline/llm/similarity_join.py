@@ -274,7 +274,7 @@ def similar_groups(
     met = keyed.select("node", F.min("node").over(by_key).alias("root"), F.max("node").over(by_key).alias("last"))
     members = _stored(met.where("root != last").select("root", "node").distinct(), "members")
 
-    holders = rows.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holders = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node", "left_semi")
     texts = source.join(holders, "doc_id").select("node", "text")
     sets = _stored(_sets_of(texts, width).dropDuplicates(["node"]), "sets")
     shingles = F.octet_length("shingles") / 8
