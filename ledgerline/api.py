@@ -85,7 +85,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    scratch = workspace(spark, "fact_order_line", data_dir) + "/numbering"
+    # A folder for each call: the result reads it, also after later calls.
+    scratch = f"{workspace(spark, 'fact_order_line', data_dir)}/numbering-{uuid.uuid4().hex[:12]}"
     return model.fact_order_line(_layer(spark, data_dir).order_lines(), scratch)
 
 

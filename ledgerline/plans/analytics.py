@@ -169,8 +169,8 @@ def customer_order_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def monthly_cohort_retention(fact: DataFrame, summary: DataFrame) -> DataFrame:
-    cohorts = summary.select("customer_id", F.trunc("first_sale_date", "month").alias("cohort_month"))
-    months = valid_sales(fact).select("customer_id", F.trunc("date_key", "month").alias("_month")).distinct()
+    cohorts = summary.where("first_sale_date is not null").select("customer_id", F.trunc("first_sale_date", "month").alias("cohort_month"))
+    months = valid_sales(fact).where("date_key is not null").select("customer_id", F.trunc("date_key", "month").alias("_month")).distinct()
     active = months.join(cohorts, "customer_id")
     active = active.withColumn(
         "months_since", F.months_between("_month", "cohort_month").cast("long")

@@ -181,8 +181,16 @@ def metrics_run(
 # The whole run --------------------------------------------------------------
 
 def _signature(spark: SparkSession, raw_dir: str) -> str:
-    counts = {n: read_input(spark, raw_dir, n).count() for n in schemas.DAILY_INPUTS}
-    return json.dumps({"raw_dir": raw_dir, "rows": counts}, sort_keys=True)
+    """The inputs' row counts, and the path, size and time of each of their files."""
+    inputs = {n: read_input(spark, raw_dir, n) for n in schemas.DAILY_INPUTS}
+    paths = sorted(file for df in inputs.values() for file in df.inputFiles())
+    files = []
+    for path in paths:
+        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(path))
+        status = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file)
+        files.append([path, status.getLen(), status.getModificationTime()])
+    counts = {n: df.count() for n, df in inputs.items()}
+    return json.dumps({"raw_dir": raw_dir, "rows": counts, "files": files}, sort_keys=True)
 
 
 def _stage_done(spark: SparkSession, marker: str, signature: str) -> bool:
@@ -200,8 +208,8 @@ def daily_full_refresh(spark: SparkSession, raw_dir: str, work_dir: str, resume:
     """Run the three stages in order and return row counts of the inputs, the
     warehouse tables and the metrics (seventeen rows).
 
-    With ``resume``, a stage whose completion marker matches the current
-    inputs is skipped, so a failed run restarts from its last completed
+    With ``resume``, leading stages whose completion markers match the current
+    input files are skipped, so a failed run restarts from its last completed
     stage. Without it every stage runs and replaces its outputs.
     """
     clean_dir, wh_dir, metrics_dir = f"{work_dir}/clean", f"{work_dir}/warehouse", f"{work_dir}/metrics"
@@ -212,10 +220,14 @@ def daily_full_refresh(spark: SparkSession, raw_dir: str, work_dir: str, resume:
         ("metrics", lambda: metrics_run(spark, wh_dir, raw_dir, metrics_dir).write.mode("overwrite").parquet(
             f"{metrics_dir}/_row_counts")),
     ]
-    for stage, run in stages:
-        marker = f"{work_dir}/_done/{stage}"
-        if resume and _stage_done(spark, marker, signature):
-            continue
+    markers = [f"{work_dir}/_done/{stage}" for stage, _ in stages]
+    done = 0
+    while resume and done < len(stages) and _stage_done(spark, markers[done], signature):
+        done += 1
+    # From here on nothing counts as done until it is done again, should this run stop.
+    for marker in markers[done:]:
+        _mark(spark, marker, "")
+    for marker, (_, run) in list(zip(markers, stages))[done:]:
         run()
         _mark(spark, marker, signature)
     inputs = [("input", n, c) for n, c in json.loads(signature)["rows"].items()]

@@ -52,7 +52,7 @@ def dq_findings(raw_snapshots: DataFrame, raw_feed: DataFrame, layer: CleanLayer
         (
             F.count(F.lit(1))
             - F.count_distinct("cust_id")
-            - F.max(F.col("cust_id").isNull().cast("int"))
+            - F.coalesce(F.max(F.col("cust_id").isNull().cast("int")), F.lit(0))
         ).alias("repeated_cust_id")
     )
     currency = F.col("currency")
@@ -224,5 +224,5 @@ def alert_on_reject_rate(report: DataFrame, threshold: float) -> list:
     """
     days = [r["order_date"] for r in report.where("above_threshold").select("order_date").orderBy("order_date").collect()]
     if days:
-        log.warning("reject rate above %.2f%% on %d day(s): %s", threshold * 100, len(days), days[:20])
+        log.warning("reject rate above %.2f%% on %d day(s): %s", threshold * 100, len(days), days)
     return days

@@ -63,11 +63,12 @@ def read_quote_array(spark: SparkSession, path: str) -> DataFrame:
     Each object becomes one row, and ``pos`` is its position in the feed:
     files in path order, objects in array order. A file is one JSON value, so
     each file is parsed by one task; the quote feed is a small reference
-    feed. Reading it as line-delimited JSON would silently yield null rows.
+    feed. Reading it as line-delimited JSON would silently yield null rows. A
+    file that doesn't parse, such as one cut off, stops the job.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.from_json("value", QUOTE_RECORD)).alias("item_pos", "quote"),
+        F.posexplode(F.from_json("value", QUOTE_RECORD, {"mode": "FAILFAST"})).alias("item_pos", "quote"),
     )
     # One row per file, numbered in path order, gives each file its offset.
     order = files.select("file").distinct().withColumn(

@@ -77,7 +77,8 @@ def append_unseen(
     """
     spark = batch.sparkSession
     distinct = batch.dropDuplicates(columns)
-    if table_exists(spark, path):
+    stored_before = table_exists(spark, path)
+    if stored_before:
         days = [r[0] for r in distinct.select(DAY).distinct().collect()]
         stored = spark.read.parquet(path).select(*columns).distinct()
         stored = stored.where(day_filter(days)).select(*columns)
@@ -89,7 +90,8 @@ def append_unseen(
     staged = path.rstrip("/") + "_batch"
     fresh.write.mode("overwrite").parquet(staged)
     new_rows = spark.read.parquet(staged)
-    new_rows.write.mode("append").partitionBy(DAY).parquet(path)
+    # The first write replaces what a stopped one may have left.
+    new_rows.write.mode("append" if stored_before else "overwrite").partitionBy(DAY).parquet(path)
     return new_rows
 
 

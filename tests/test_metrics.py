@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import metrics, model
+from ledgerline.plans import analytics, metrics, model
 from ledgerline.plans.cleaning import CleanLayer
 from ledgerline.sources.raw import RawInputs
 
@@ -121,3 +121,30 @@ def test_duplicate_report_compares_raw_text(spark):
     ])
     got = [tuple(r) for r in metrics.duplicate_orders(feed).collect()]
     assert got == [("A-5", 1, "1/2/2024 9:00", 2, 1.0, "paid", 2), (None, None, None, None, None, None, 2)]
+
+
+def test_category_revenue_sums_valid_sales_of_one_group(spark):
+    orders = [
+        ("A-1", 10, "1/2/2024 9:00", 100, 2.0, "paid"),
+        ("A-1", 10, "1/2/2024 9:00", 101, 3.0, "shipped"),
+        ("A-2", 11, "1/3/2024 9:00", 100, 4.0, "cancelled"),
+        ("A-3", 11, "1/3/2024 9:00", 100, 1.5, "paid"),
+        ("A-4", 99, "1/3/2024 9:00", 100, 1.0, "paid"),
+    ]
+    _, _, fact, products, _ = build(spark, orders)
+    found = metrics.category_revenue_all_groups(fact, products, product_rows=5).collect()
+    assert len(found) == 1
+    assert {"Sweet", 1, 5.0} <= set(found[0])  # the one order, its units and its revenue at a dollar each
+
+
+def test_retention_leaves_out_sales_without_a_date(spark):
+    orders = [
+        ("A-1", 10, "1/2/2024 9:00", 100, 2.0, "paid"),
+        ("A-2", 10, "3/5/2024 9:00", 100, 1.0, "paid"),
+        ("A-3", 10, None, 100, 1.0, "paid"),
+        ("A-4", 11, None, 100, 1.0, "paid"),
+    ]
+    _, _, fact, _, customers = build(spark, orders)
+    summary = analytics.customer_order_summary(fact, customers)
+    found = analytics.monthly_cohort_retention(fact, summary).orderBy("months_since").collect()
+    assert [(row.months_since, row.customers, row.cohort_size) for row in found] == [(0, 1, 1), (2, 1, 1)]
