@@ -7,9 +7,9 @@ sizes that a document is in, and large neighbours of a band take part in it.
 
 Documents that meet are compared in tiles of bounded size. Each has a bitmap of
 its hashed n-grams: bits that only one of two bitmaps has bound their overlap
-from above, and only pairs that pass have their sorted n-grams intersected.
-Pairs that are already connected are not compared again. The links found are
-joined into groups over the whole corpus.
+from above. Bitmaps alone part most documents that met by chance; only the rest
+have their sorted n-grams intersected. Pairs that are already connected are not
+compared again. The links found are joined into groups over the whole corpus.
 """
 
 from __future__ import annotations
@@ -30,10 +30,12 @@ from ledgerline.sources.storage import shared_root
 
 LOWER_SPACED = SPACED_WORDS.translate(bytes(b + 32 if 65 <= b <= 90 else b for b in range(256)))
 BAND = 1.4
-BITMAP_BITS = 2048
 TILE_SHINGLES = 1 << 20
 """A tile holds documents with about so many n-grams in all."""
 
+COMPARED_BITMAPS = 16_384
+"""Larger groups go to the exact comparison at once, which splits them."""
+
 MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9]
 
 
@@ -134,30 +136,51 @@ def part_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(keys)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
 
-def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of the group that links join it to."""
-    sizes = np.array([len(s) for s in sets])
+def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A bitmap for every set: the lowest bits of each n-gram's hash name its place.
+
+    It has the power of two of bits that is 2 to 4 times the size, and 64 at least.
+    """
+    lengths = np.left_shift(1, np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) + 1))
+    ends = np.cumsum(lengths)
+    bits = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=bool)
+    place = shingles & np.repeat(lengths - 1, sizes).astype(np.uint64)
+    bits[np.repeat(ends - lengths, sizes) + place.astype(np.int64)] = True
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    return [packed[(end - length) // 8 : end // 8] for length, end in zip(lengths.tolist(), ends.tolist())]
+
+
+def link(sizes: np.ndarray, maps: list[bytes], percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """For each set the number of the group that links join it to.
+
+    Without ``sets``, all pairs that the bitmaps allow count as linked.
+    """
     order = np.argsort(sizes, kind="stable")
-    sizes, sets = sizes[order], [sets[k] for k in order]
-    label = np.arange(len(sets))
-    bits = np.zeros((len(sets), BITMAP_BITS), dtype=bool)
-    for row, members in zip(bits, sets):
-        row[members >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)] = True
-    maps = np.packbits(bits, axis=1).view(np.uint64)
+    sizes = sizes[order]
+    label = np.arange(len(sizes))
     until = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-    for k in range(len(sets)):
-        rivals = np.arange(k + 1, until[k])
-        rivals = rivals[label[k + 1 : until[k]] != label[k]]
-        if not len(rivals):
-            continue
-        mine = sizes[k] - np.bitwise_count(maps[k] & ~maps[rivals]).sum(axis=1, dtype=np.int64)
-        theirs = sizes[rivals] - np.bitwise_count(maps[rivals] & ~maps[k]).sum(axis=1, dtype=np.int64)
-        enough = -(-percent * (sizes[k] + sizes[rivals]) // (100 + percent))
-        passed = np.minimum(mine, theirs) >= enough
-        for other, least in zip(rivals[passed].tolist(), enough[passed].tolist()):
-            if label[other] != label[k] and len(np.intersect1d(sets[k], sets[other], assume_unique=True)) >= least:
-                label[label == label[other]] = label[k]
-    out = np.empty(len(sets), dtype=np.int64)
+    lengths = np.array([len(maps[k]) for k in order])
+    for length in np.unique(lengths).tolist():
+        low, high = np.searchsorted(lengths, [length, length + 1]).tolist()
+        rows = [np.frombuffer(maps[k], dtype=np.uint64) for k in order[low : until[high - 1]]]
+        # Neighbours in size have bitmaps of this length or twice that, whose halves are laid over each other.
+        level = np.array([np.bitwise_or.reduce(row.reshape(-1, length // 8), axis=0) for row in rows])
+        for k in range(low, high):
+            rivals = np.arange(k + 1, until[k])
+            rivals = rivals[label[k + 1 : until[k]] != label[k]]
+            if not len(rivals):
+                continue
+            mine, others = level[k - low], level[rivals - low]
+            only_mine = np.bitwise_count(mine & ~others).sum(axis=1, dtype=np.int64)
+            only_theirs = np.bitwise_count(others & ~mine).sum(axis=1, dtype=np.int64)
+            enough = -(-percent * (sizes[k] + sizes[rivals]) // (100 + percent))
+            passed = np.minimum(sizes[k] - only_mine, sizes[rivals] - only_theirs) >= enough
+            for other, least in zip(rivals[passed].tolist(), enough[passed].tolist()):
+                if label[other] == label[k]:
+                    continue
+                if sets is None or len(np.intersect1d(sets[order[k]], sets[order[other]], assume_unique=True)) >= least:
+                    label[label == label[other]] = label[k]
+    out = np.empty(len(sizes), dtype=np.int64)
     out[order] = label
     return out
 
@@ -202,27 +225,57 @@ def _sets_of(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, work, "node long, shingles binary")
 
 
+def _heads(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Roots and nodes of a tile's rows, and the smallest node that links join each to within its root."""
+    roots, nodes = table.column("root").to_numpy(), table.column("node").to_numpy()
+    exact = "shingles" in table.column_names
+    if exact:
+        sets = [np.frombuffer(raw, dtype=np.uint64) for raw in table.column("shingles").to_pylist()]
+        sizes = np.array([len(members) for members in sets])
+        maps = bitmaps(np.concatenate(sets), sizes)
+    else:
+        sets, sizes, maps = [], table.column("n_shingles").to_numpy(), table.column("bitmap").to_pylist()
+    order = np.argsort(roots, kind="stable")
+    edges = np.flatnonzero(np.concatenate([[True], np.diff(roots[order]) != 0, [True]]))
+    heads = np.empty(len(nodes), dtype=np.int64)
+    for start, end in zip(edges[:-1], edges[1:]):
+        rows = order[start:end]
+        groups = link(sizes[rows], [maps[k] for k in rows], percent, [sets[k] for k in rows] if exact else None)
+        smallest = np.full(len(rows), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, groups, nodes[rows])
+        heads[rows] = smallest[groups]
+    return roots, nodes, heads
+
+
 def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
     """Links between the members (``root``, ``node``, ``shingles``) of each tile, as ``root``, ``a``, ``b``."""
 
     def work(table: pa.Table) -> pa.Table:
-        roots = table.column("root").to_numpy()
-        nodes = table.column("node").to_numpy()
-        raw = table.column("shingles").to_pylist()
-        order = np.argsort(roots, kind="stable")
-        edges = np.flatnonzero(np.diff(roots[order], prepend=roots[order[0]] - 1, append=roots[order[-1]] + 1))
-        heads = np.empty(len(nodes), dtype=np.int64)
-        for start, end in zip(edges[:-1], edges[1:]):
-            rows = order[start:end]
-            groups = link([np.frombuffer(raw[k], dtype=np.uint64) for k in rows], percent)
-            smallest = np.full(len(rows), np.iinfo(np.int64).max)
-            np.minimum.at(smallest, groups, nodes[rows])
-            heads[rows] = smallest[groups]
-        return pa.table({"root": roots, "a": nodes, "b": heads})
+        return pa.table(dict(zip(("root", "a", "b"), _heads(table, percent))))
 
     return members.groupBy("tile", "piece").applyInArrow(work, "root long, a long, b long")
 
 
+def _possible(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``members`` without those that no bitmap of their group leaves a link to, in groups of their own."""
+    sizes = _stored(members.groupBy("root").agg(F.count("*").alias("size")), "sizes")
+    tiles = F.lit((sizes.agg(F.sum("size")).first()[0] or 0) // COMPARED_BITMAPS + 1)
+    sized = members.join(sizes, "root")
+    small = sized.where(F.col("size") <= COMPARED_BITMAPS).join(nodes.select("node", "n_shingles", "bitmap"), "node")
+
+    def work(table: pa.Table) -> pa.Table:
+        roots, nodes, heads = _heads(table, percent)
+        _, group, count = np.unique(np.stack([roots, heads]), axis=1, return_inverse=True, return_counts=True)
+        linked = count[group.ravel()] > 1
+        return pa.table({"root": heads[linked], "node": nodes[linked]})
+
+    tile = F.pmod(F.xxhash64("root"), tiles).alias("tile")
+    columns = small.select("root", "node", "n_shingles", "bitmap", tile)
+    found = columns.groupBy("tile").applyInArrow(work, "root long, node long")
+    large = sized.where(F.col("size") > COMPARED_BITMAPS).select("root", "node")
+    return _stored(found.union(large).distinct(), "possible")
+
+
 def _across_pieces(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of documents that their own piece of a large group left apart, to those in all its pieces."""
     probes = apart.join(sets, "node")
@@ -256,27 +309,35 @@ def similar_groups(
     source = id_and_text(docs, id_col, text_col)
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def work(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes = shingle_sets(chunk.column("text"), width)
+    def described(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shingles, sizes = shingle_sets(texts, width)
         edges = np.concatenate([[0], np.cumsum(sizes)])
         total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-        node = _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+        return shingles, sizes, _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes, node = described(chunk.column("text"))
+        columns = [chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
+        return pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "bitmap"])
+
+    def name_keys(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes, node = described(chunk.column("text"))
         once = np.zeros(len(sizes), dtype=bool)  # copies in a chunk name their keys once
         once[np.unique(node, return_index=True)[1]] = True
         keys, counts = part_keys(shingles[np.repeat(once, sizes)], np.where(once, sizes, 0), percent)
-        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(keys.view(np.int64)))
-        columns = [chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(node), lists]
-        return pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "keys"])
+        return pa.record_batch([pa.array(np.repeat(node, counts)), pa.array(keys.view(np.int64))], names=["node", "key"])
 
-    rows = _stored(map_texts(source, work, f"doc_id {id_type}, n_shingles long, node long, keys array<long>"), "documents")
+    rows = _stored(map_texts(source, describe, f"doc_id {id_type}, n_shingles long, node long, bitmap binary"), "documents")
     by_key = Window.partitionBy("key")
-    keyed = rows.select("node", F.explode("keys").alias("key"))
+    keyed = map_texts(source, name_keys, "node long, key long")
     met = keyed.select("node", F.min("node").over(by_key).alias("root"), F.max("node").over(by_key).alias("last"))
     members = _stored(met.where("root != last").select("root", "node").distinct(), "members")
+    nodes = rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "bitmap")))
+    members = _possible(members, nodes, percent)
 
-    holders = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node", "left_semi")
-    texts = source.join(holders, "doc_id").select("node", "text")
-    sets = _stored(_sets_of(texts, width).dropDuplicates(["node"]), "sets")
+    holders = _stored(nodes.select("node", "doc_id").join(members.select("node").distinct(), "node", "left_semi"), "holders")
+    texts = source.join(broadcast_if_small(holders, holders.count()), "doc_id").select("node", "text")
+    sets = _stored(_sets_of(texts, width), "sets")
     shingles = F.octet_length("shingles") / 8
     load = members.join(sets.select("node", shingles.alias("n")), "node").groupBy("root").agg(F.sum("n").alias("load"))
     load = _stored(load.select("root", F.ceil(F.col("load") / TILE_SHINGLES).alias("pieces"), "load"), "loads")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 """Text bytes that an operator holds at a time; a longer single text is a chunk of its own."""
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,6 +55,7 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], s
         for batch in batches:
             for chunk in chunks(batch):
                 yield work(chunk)
+        pa.default_memory_pool().release_unused()  # the process waits for its next task
 
     return df.mapInArrow(run, schema)
 
@@ -66,6 +67,7 @@ def keep_texts(df: DataFrame, test: Callable[[pa.Array], np.ndarray], text_col:
         for batch in batches:
             for chunk in chunks(batch, text_col):
                 yield chunk.filter(pa.array(test(chunk.column(text_col)), pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, df.schema)
 

@@ -45,7 +45,7 @@ BLOCK_TOKENS = 1 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 300_000
 """A task's process remembers the first so many pieces of text that it meets, in some 200 bytes each."""
 
 MARK = "\x01"
