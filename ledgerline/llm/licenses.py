@@ -2,8 +2,9 @@
 
 Exact phrases and short pieces of longer notices are searched together in one
 pass. A notice of which at most ``k`` characters were changed keeps at least
-one of ``k + 1`` pieces whole, so pieces lead to all candidates; the ``regex``
-library's bounded-error matching then confirms each and counts its edits.
+two of ``k + 2`` pieces whole, so places near two pieces are all the candidates;
+the ``regex`` library's bounded-error matching then confirms each and counts its
+edits.
 """
 
 from __future__ import annotations
@@ -49,6 +50,13 @@ FOUND = (
 )
 
 
+@lru_cache(maxsize=None)
+def _pieces(notice: str, errors: int) -> list[tuple[int, str]]:
+    """``errors`` + 2 pieces that make up a notice, each with its offset."""
+    edges = np.linspace(0, len(notice), errors + 3).astype(int).tolist()
+    return [(start, notice[start:end]) for start, end in zip(edges[:-1], edges[1:])]
+
+
 @lru_cache(maxsize=1)
 def _searcher(share: float) -> ahocorasick.Automaton:
     """An automaton whose values list what a find means.
@@ -61,9 +69,8 @@ def _searcher(share: float) -> ahocorasick.Automaton:
         meanings.setdefault(as_pattern(phrase.split()), []).append(("phrase", label, 0, 0))
     for notice in NOTICES:
         errors = int(len(notice) * share)
-        edges = np.linspace(0, len(notice), errors + 2).astype(int).tolist()
-        for start, end in zip(edges[:-1], edges[1:]):
-            meanings.setdefault(notice[start:end], []).append(("piece", notice, start, errors))
+        for start, piece in _pieces(notice, errors):
+            meanings.setdefault(piece, []).append(("piece", notice, start, errors))
     automaton = ahocorasick.Automaton()
     for pattern, means in meanings.items():
         automaton.add_word(pattern, (len(pattern), means))
@@ -91,6 +98,9 @@ def find_notices(texts: pa.Array, share: float = MAX_ERROR_SHARE) -> tuple[list,
                 tried[what].add(start)  # the pieces of one unaltered notice all lead to the same start
                 low = max(0, start - errors)
                 window = form.string[low : start + len(what) + errors]
+                near = lambda at, piece: form.string.find(piece, max(0, start + at - errors), start + at + errors + len(piece)) >= 0
+                if sum(near(at, piece) for at, piece in _pieces(what, errors)) < 2:
+                    continue
                 if match := _fuzzy(what, errors).search(window):
                     notices[low + match.start(), low + match.end(), what] = sum(match.fuzzy_counts)
 
