@@ -147,8 +147,8 @@ def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fact, _, customers = _star(spark, data_dir)
-    return analytics.monthly_revenue_by_region(fact, customers)
+    layer, _, fact, _, customers = _star(spark, data_dir)
+    return analytics.monthly_revenue_by_region(fact, customers, layer.sizes.customers)
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +257,9 @@ def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_rate_by_day(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Store the report, raise the alert from it, and return it."""
     report = reports.reject_rate_by_day(_layer(spark, data_dir).validated(), threshold)
+    report = replace_table(report, workspace(spark, "reject_rate_by_day", data_dir) + "/report")
     reports.alert_on_reject_rate(report, threshold)
     return report
 
@@ -296,7 +298,7 @@ def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "quarantine_faulty_lines", data_dir)
-    lines = _layer(spark, data_dir).order_lines()
+    lines = replace_table(_layer(spark, data_dir).order_lines(), f"{ws}/checked_lines")
     return incremental.split_quarantine(lines, f"{ws}/quarantine", f"{ws}/sound_lines")
 
 

@@ -2,14 +2,16 @@
 
 from ledgerline.operators.asof import asof_lookup, carry_forward_calendar
 from ledgerline.operators.dedup import duplicate_groups, keep_first
-from ledgerline.operators.joins import dimension_join
+from ledgerline.operators.joins import SALT, dimension_join, split_hot_keys
 from ledgerline.operators.keys import sequential_id
 from ledgerline.operators.latest import latest_non_null
 from ledgerline.operators.membership import flag_membership
 from ledgerline.operators.ranking import rank_within, top_k
-from ledgerline.operators.sizing import broadcast_if_small
+from ledgerline.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 __all__ = [
+    "DEFAULT_BROADCAST_ROWS",
+    "SALT",
     "asof_lookup",
     "broadcast_if_small",
     "carry_forward_calendar",
@@ -20,5 +22,6 @@ __all__ = [
     "latest_non_null",
     "rank_within",
     "sequential_id",
+    "split_hot_keys",
     "top_k",
 ]

@@ -7,10 +7,44 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.sizing import DEFAULT_BROADCAST_ROWS
 
-# Fact rows of one key are spread over this many tasks when the dimension
+# Fact rows of a hot key are spread over this many tasks when the dimension
 # is too large to broadcast.
 DEFAULT_SALT_BUCKETS = 32
 
+# So many of the most frequent keys are split. Any other key then holds less
+# than this fraction of the fact, whatever its size.
+DEFAULT_HOT_KEYS = 256
+
+SALT = "_salt"
+
+
+def split_hot_keys(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: list[str],
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    hot_keys: int = DEFAULT_HOT_KEYS,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``on`` with a further key column, ``SALT``, that splits hot keys.
+
+    One count over the fact's keys finds the ``hot_keys`` most frequent; only
+    their names reach the driver. Their fact rows get a bucket from a hash of
+    the row, so that a retried task sends every row where it went before, and
+    their dimension rows are repeated once per bucket. All other dimension
+    rows stay single. Fact rows with a null key, which match nothing, are
+    spread as well.
+    """
+    keys = fact.select(*on).dropna()
+    top = keys.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(hot_keys).select(*on)
+    hot = F.broadcast(fact.sparkSession.createDataFrame(top.collect(), top.schema).withColumn("_hot", F.lit(True)))
+    spread = F.col("_hot").isNotNull()
+    for key in on:
+        spread = spread | F.col(key).isNull()
+    bucket = F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets))).otherwise(0)
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_fact = fact.join(hot, on, "left").withColumn(SALT, bucket.cast("int")).drop("_hot")
+    return salted_fact, dim.join(hot, on, "left").withColumn(SALT, F.explode(every)).drop("_hot")
+
 
 def dimension_join(
     fact: DataFrame,
@@ -20,16 +54,14 @@ def dimension_join(
     dim_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    hot_keys: int = DEFAULT_HOT_KEYS,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on the same-named key columns ``on`` (inner or left).
 
     With a known ``dim_rows`` within ``broadcast_rows`` the dimension is
-    broadcast and the fact is not shuffled. Beyond it the join is salted: each
-    fact row gets a bucket from a hash of its own values, and every dimension
-    row is repeated once per bucket, so one key holding a large share of the
-    fact is split over ``salt_buckets`` tasks instead of one. The hash is
-    deterministic, so a retried task sends every row where it went before.
-    With ``dim_rows`` unknown the join is left to Spark.
+    broadcast and the fact is not shuffled. Beyond it both sides are shuffled,
+    with the fact's hot keys split over ``salt_buckets`` tasks each (see
+    :func:`split_hot_keys`). With ``dim_rows`` unknown the join is left to Spark.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
@@ -37,7 +69,5 @@ def dimension_join(
         return fact.join(dim, on, how)
     if dim_rows <= broadcast_rows:
         return fact.join(F.broadcast(dim), on, how)
-    salt = "_salt"
-    salted_fact = fact.withColumn(salt, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets)))
-    salted_dim = dim.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
-    return salted_fact.join(salted_dim, [*on, salt], how).drop(salt)
+    salted_fact, salted_dim = split_hot_keys(fact, dim, on, salt_buckets, hot_keys)
+    return salted_fact.join(salted_dim, [*on, SALT], how).drop(SALT)

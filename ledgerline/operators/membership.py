@@ -17,7 +17,7 @@ def flag_membership(
     a null in the key set must not make every row unknown, and a known key
     with null attributes is still known. A null ``col`` gives false. With
     ``key_rows`` (an upper bound on the key rows) the join is a
-    :func:`dimension_join`: broadcast when small, salted when large.
+    :func:`dimension_join`: broadcast when small, with hot keys split when large.
     """
     marker = f"_{flag}_hit"
     distinct = (

@@ -48,7 +48,7 @@ def revenue_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_by_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_revenue_by_region(fact: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
     """Valid orders, customers, units and revenue per month and region.
 
     Lines are first reduced to one row per (customer, month, order), so a
@@ -60,7 +60,8 @@ def monthly_revenue_by_region(fact: DataFrame, customers: DataFrame) -> DataFram
         F.month("date_key").cast("long").alias("month"),
         "order_id",
     ).agg(F.sum("quantity").alias("_units"), exact_total("revenue_usd").alias("_rev"))
-    sales = per_order.join(customers.select("customer_id", "region"), "customer_id")
+    regions = customers.select("customer_id", "region")
+    sales = dimension_join(per_order, regions, ["customer_id"], "inner", customer_rows)
     return (
         sales.groupBy("year", "month", "region")
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, to_cents
+from ledgerline.operators import broadcast_if_small
 from ledgerline.plans.metrics import order_count, sales_by_product
 
 
@@ -120,7 +121,7 @@ def category_rollup_revenue(
     sales = sales_by_product(fact, named, product_rows)
     per_order = sales.groupBy("category_name", "order_id").agg(exact_total("revenue_usd").alias("_rev"))
     bridge = category_ancestors(spark, categories)
-    # The bridge is tiny; adaptive execution broadcasts it once its size is known.
+    bridge = broadcast_if_small(bridge, bridge.count())  # a few categories may hold all orders
     fanned = per_order.join(bridge, per_order["category_name"] == bridge["start_name"])
     return fanned.groupBy(F.col("ancestor").alias("category_name")).agg(
         order_count(), to_cents(F.sum("_rev")).alias("revenue_usd")

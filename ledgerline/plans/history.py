@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, lower_strip, parse_us_date, to_cents, upper_strip, yes_no
-from ledgerline.operators import broadcast_if_small
+from ledgerline.operators import DEFAULT_BROADCAST_ROWS, SALT, split_hot_keys
 from ledgerline.plans.metrics import valid_sales
 
 VERSION_FIELDS = ["country", "region", "customer_type", "zip", "is_active"]
@@ -54,28 +54,33 @@ def active_status_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def lifetime_value_by_status_at_order(fact: DataFrame, history: DataFrame, history_rows: int | None = None) -> DataFrame:
+def lifetime_value_by_status_at_order(
+    fact: DataFrame, history: DataFrame, history_rows: int | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Valid orders and revenue per customer and active status at order time.
 
     Lines are first reduced to one row per (customer, day, order) with an
     exact revenue sum, so the dated join to the (few) versions of each
     customer sees far fewer rows than the fact. ``history_rows``, an upper
     bound on the versions (the snapshot count), lets a small history be
-    broadcast.
+    broadcast; with a larger one, customers with many orders are split.
     """
     per_order_day = valid_sales(fact).groupBy("customer_id", "date_key", "order_id").agg(
         exact_total("revenue_usd").alias("_rev")
     )
-    versions = history.select(
-        F.col("cust_id").alias("_cust"), "valid_from", "valid_to", "is_active"
+    versions = history.select(F.col("cust_id").alias("customer_id"), "valid_from", "valid_to", "is_active")
+    keys = ["customer_id"]
+    if history_rows is not None and history_rows <= broadcast_rows:
+        versions = F.broadcast(versions)
+    elif history_rows is not None:
+        per_order_day, versions = split_hot_keys(per_order_day, versions, keys)
+        keys.append(SALT)
+    versions = versions.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    in_version = (F.col("date_key") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("date_key") < F.col("valid_to"))
     )
-    in_version = (
-        (F.col("customer_id") == F.col("_cust"))
-        & (F.col("date_key") >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col("date_key") < F.col("valid_to")))
-    )
-    if history_rows is not None:
-        versions = broadcast_if_small(versions, history_rows)
+    for key in keys:
+        in_version = in_version & (F.col(key) == F.col(f"_of_{key}"))
     dated = per_order_day.join(versions, in_version, "left")
     status = (
         F.when(F.col("is_active").isNull(), F.lit("unknown"))

@@ -10,6 +10,7 @@ the same table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,30 +33,60 @@ def _day_folder(path: str, day) -> str:
     return f"{path}/{DAY}={value}"
 
 
+def _pending(path: str) -> str:
+    """The table that says which staged days still have to reach the table at ``path``."""
+    return path.rstrip("/") + "_pending"
+
+
+PENDING = "staging string, days array<date>, schema string"
+
+
 def write_days(spark: SparkSession, content: DataFrame, path: str, days: DataFrame, staging: str) -> None:
     """Make the stored days listed in ``days`` hold exactly ``content``'s rows.
 
     ``content`` is staged first, because a table cannot be overwritten while
-    it is being read. Days left without rows are overwritten with an empty
-    file. Only the list of touched days (one row per calendar day) reaches
-    the driver.
+    it is being read. Only the list of touched days (one row per calendar day)
+    reaches the driver. Once all is staged, the replacement is noted as
+    pending, so that :func:`finish_days` can repeat it after a stop.
     """
-    # Both lists are read before anything is replaced: ``content`` and ``days``
+    # The list is read before anything is replaced: ``content`` and ``days``
     # may themselves read the stored table.
     touched = [r[0] for r in days.select(DAY).distinct().collect()]
     content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
-    # The schema is given because an empty result writes no files.
-    staged = spark.read.schema(content.schema).parquet(staging)
-    filled = {r[0] for r in staged.select(DAY).distinct().collect()}
-    replace_days(staged.select(*content.columns), path, DAY)
-    empty = spark.createDataFrame([], staged.drop(DAY).schema)
-    for day in touched:
-        if day not in filled:
-            empty.write.mode("overwrite").parquet(_day_folder(path, day))
+    note = spark.createDataFrame([(staging, touched, content.schema.json())], PENDING)
+    note.write.mode("overwrite").parquet(_pending(path))
+    finish_days(spark, path)
+
+
+def finish_days(spark: SparkSession, path: str) -> None:
+    """Replace the stored days that are pending, if a write left any.
+
+    A stop while days are replaced may leave some of them missing, so every
+    load calls this before it reads the stored table. Days left without rows
+    are overwritten with an empty file.
+    """
+    if not table_exists(spark, _pending(path)):
+        return
+    for staging, touched, schema in spark.read.schema(PENDING).parquet(_pending(path)).collect():
+        # The schema is given because an empty result writes no files.
+        staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
+        filled = {r[0] for r in staged.select(DAY).distinct().collect()}
+        replace_days(staged, path, DAY)
+        empty = spark.createDataFrame([], staged.drop(DAY).schema)
+        for day in touched:
+            if day not in filled:
+                empty.write.mode("overwrite").parquet(_day_folder(path, day))
+    _forget_pending(spark, path)
+
+
+def _forget_pending(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(_pending(path))
 
 
 def store_lines(lines: DataFrame, path: str) -> None:
     """Write order lines as a day-partitioned table, replacing all of it."""
+    if table_exists(lines.sparkSession, _pending(path)):
+        _forget_pending(lines.sparkSession, path)  # those days belong to the table that is replaced
     lines.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
@@ -136,6 +167,7 @@ def apply_deliveries(spark: SparkSession, layer: CleanLayer, deliveries: DataFra
     new keys are inserted; untouched days are not rewritten. Applying the
     same deliveries again, or an older one later, changes nothing.
     """
+    finish_days(spark, path)
     stored = read_lines(spark, path, LINE_COLUMNS + VERSION)
     content, days = merged_lines(stored, layer, deliveries)
     write_days(spark, content, path, days, staging)
@@ -183,6 +215,7 @@ def backfill_days(spark: SparkSession, lines: DataFrame, path: str, start: dt.da
     if not table_exists(spark, path):
         store_lines(lines, path)
     else:
+        finish_days(spark, path)
         days = spark.range(1).select(
             F.explode(F.sequence(F.lit(start), F.lit(end))).alias(DAY)
         )
@@ -197,7 +230,9 @@ QUARANTINE_COLUMNS = ["order_id", "cust_id", "prod_id", "order_ts", "quantity",
 
 def split_quarantine(lines: DataFrame, quarantine_path: str, sound_path: str) -> DataFrame:
     """Write faulty lines (with their reason) to quarantine and sound lines to the
-    fact input; every line goes to exactly one side. Returns the quarantine."""
+    fact input; every line goes to exactly one side. Returns the quarantine.
+
+    ``lines`` is read once per side, so it should be a stored table."""
     lines.where(F.col("is_faulty")).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
     lines.where(~F.col("is_faulty")).write.mode("overwrite").parquet(sound_path)
     return lines.sparkSession.read.parquet(quarantine_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import cleaning, incremental
@@ -61,3 +62,27 @@ def test_backfill_replaces_only_the_range(spark, small_dir, scratch_dir):
     assert spark.read.parquet(path).count() == outside
     again = incremental.backfill_days(spark, lines, path, start, end, f"{scratch_dir}/staging")
     assert again.count() == lines.where(F.col("order_date").between(start, end)).count()
+
+
+def test_stopped_replacement_of_days_is_finished_by_the_next_load(spark, small_dir, scratch_dir, monkeypatch):
+    raw = RawInputs.load(spark, small_dir)
+    layer = CleanLayer.build(raw)
+    whole, path = f"{scratch_dir}/whole", f"{scratch_dir}/stopped"
+    for folder in (whole, path):
+        incremental.store_versioned_lines(layer.order_lines(), folder)
+    expected = bag(incremental.apply_deliveries(spark, layer, raw.deliveries(spark), whole, f"{scratch_dir}/w").collect())
+
+    def stop_after_emptying_days(staged, to, day_col):
+        for row in staged.select(day_col).distinct().limit(3).collect():
+            spark.createDataFrame([], staged.drop(day_col).schema).write.mode("overwrite").parquet(
+                incremental._day_folder(to, row[0])
+            )
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "replace_days", stop_after_emptying_days)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.apply_deliveries(spark, layer, raw.deliveries(spark), path, f"{scratch_dir}/s")
+    assert bag(incremental.read_lines(spark, path, cleaning.LINE_COLUMNS).collect()) != expected
+    result = incremental.apply_deliveries(spark, layer, raw.deliveries(spark), path, f"{scratch_dir}/s")
+    assert bag(result.collect()) == expected
