@@ -3,16 +3,18 @@
 The lexicon and its weights are learned from labelled documents. Before
 matching, look-alike letters of other alphabets, accents and digits written
 for letters are folded to plain letters, so that spellings meant to get past a
-word list still match. All words and phrases are found in one pass of an
-Aho-Corasick automaton; the summed weights, set against the document's length,
-become a probability.
+word list still match. Languages that form compounds have toxic words in more
+forms than a list can name, so the lexicon also holds word beginnings, which
+count where a document has them often. All words, beginnings and phrases are
+found in one pass of an Aho-Corasick automaton; the summed weights, set against
+the document's length, become a probability.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import ahocorasick
@@ -30,7 +32,13 @@ SAMPLE_EXCERPT = 6000
 """The lexicon is learned from so many texts of each label, of so many characters each at most."""
 
 MIN_ODDS, MIN_SURENESS = 3.0, 3.0
-"""A word enters the lexicon if its log-odds ratio is so high, and so many standard errors above 0."""
+"""A word or beginning enters the lexicon if its log-odds ratio is so high, and so many standard errors above 0."""
+
+BEGINNINGS = range(5, 9)
+"""Letters that a word beginning of the lexicon may have."""
+
+OFTEN, OFTEN_WORDS = 2, 100
+"""A document has a beginning often if it has it so many times, and once in so many words on average."""
 
 HARMLESS = ("trash can", "trash bin", "pond scum", "clown fish", "sore loser")
 """Phrases in which a word of the lexicon means no harm."""
@@ -89,37 +97,58 @@ class FoldedText:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word weights, harmless phrases, and how weights and length make a probability."""
+    """Weights of words and word beginnings, harmless phrases, and how weights and length make a probability."""
 
     weights: tuple[tuple[str, float], ...]
+    beginnings: tuple[tuple[str, float], ...]
     harmless: tuple[str, ...]
-    curve: tuple[float, float, float]
+    curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
+
+
+WHOLE, PHRASE = -1, -2
 
 
 @lru_cache(maxsize=2)
-def _automaton(weights: tuple[tuple[str, float], ...], harmless: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
+    """Gives each entry's length to its first letter, its kind (or the number of a beginning), and its weight."""
     automaton = ahocorasick.Automaton()
-    for word, weight in weights:
-        automaton.add_word(f" {word} ", (len(word), weight))
-    for phrase in harmless:
-        automaton.add_word(f" {phrase} ", (len(phrase), None))
+    for number, (beginning, weight) in enumerate(lexicon.beginnings):
+        automaton.add_word(f" {beginning}", (len(beginning) - 1, number, weight))
+    for word, weight in lexicon.weights:
+        automaton.add_word(f" {word} ", (len(word), WHOLE, weight))
+    for phrase in lexicon.harmless:
+        automaton.add_word(f" {phrase} ", (len(phrase), PHRASE, 0.0))
     if len(automaton):
         automaton.make_automaton()
     return automaton
 
 
-def total_weights(form: FoldedText, weights: tuple, harmless: tuple[str, ...]) -> np.ndarray:
-    """For each text the summed weight of its lexicon words outside harmless phrases."""
-    automaton = _automaton(weights, harmless)
-    found = list(automaton.iter(form.string)) if len(automaton) else []
-    excused = [(end - length, end) for end, (length, weight) in found if weight is None]
-    hits = [
-        (end, weight)
-        for end, (length, weight) in found
-        if weight is not None and not any(a <= end - length and end <= b for a, b in excused)
-    ]
-    places = np.searchsorted(form.newlines, [end for end, _ in hits]) - 1
-    return np.bincount(places.astype(np.int64), [weight for _, weight in hits], minlength=len(form.newlines) - 1)
+def _is_often(times: np.ndarray | int, n_words: np.ndarray | int) -> np.ndarray | bool:
+    return (times >= OFTEN) & (times * OFTEN_WORDS >= n_words)
+
+
+def total_weights(form: FoldedText, lexicon: Lexicon) -> np.ndarray:
+    """For each text the summed weight of its lexicon words outside harmless phrases.
+
+    A word counts once, with the largest weight of the entries it matches.
+    """
+    automaton = _automaton(lexicon)
+    found = automaton.iter(form.string) if len(automaton) else []
+    table = np.array([(end - length, end, kind, weight) for end, (length, kind, weight) in found]).reshape(-1, 4)
+    table = table[np.argsort(table[:, 0], kind="stable")]
+    (starts, ends, kinds), weights = table[:, :3].astype(np.int64).T, table[:, 3]
+    excused_until = np.maximum.accumulate(np.where(kinds == PHRASE, ends, -1))
+    hits = (kinds != PHRASE) & (excused_until[np.searchsorted(starts, starts, side="right") - 1] < ends)
+    starts, kinds, weights = starts[hits], kinds[hits], weights[hits]
+    texts = np.searchsorted(form.newlines, starts) - 1
+    _, same, times = np.unique(np.stack([texts, kinds]), axis=1, return_inverse=True, return_counts=True)
+    counted = (kinds == WHOLE) | _is_often(times[same.ravel()], form.n_words[texts])
+    words, word = np.unique(starts[counted], return_inverse=True)
+    largest = np.zeros(len(words))
+    np.maximum.at(largest, word, weights[counted])
+    total = np.zeros(len(form.newlines) - 1)
+    np.add.at(total, np.searchsorted(form.newlines, words) - 1, largest)
+    return total
 
 
 def _features(total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -127,25 +156,46 @@ def _features(total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.stack([np.log1p(total), np.log1p(rate), np.ones(len(total))], axis=1)
 
 
-def learn(toxic: list[str], clean: list[str], harmless: tuple[str, ...] = HARMLESS) -> Lexicon:
-    """The lexicon that tells ``toxic`` texts from ``clean`` ones, and its logistic curve."""
-    forms = [FoldedText(pa.array(texts, pa.string())) for texts in (toxic, clean)]
-    holders = [Counter(w for part in form.string.split("\n") for w in set(part.split())) for form in forms]
+def _often_begun(words: list[str]) -> list[str]:
+    """The beginnings that a text of ``words`` has often."""
+    times = Counter()
+    for word, count in Counter(words).items():
+        for length in BEGINNINGS:
+            if length <= len(word):
+                times[word[:length]] += count
+    return [beginning for beginning, count in times.items() if _is_often(count, len(words))]
+
+
+def _telling(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> tuple[tuple[str, float], ...]:
+    """Entries that far more toxic texts than clean ones hold, with their log-odds ratios."""
     weights = []
-    for word in sorted(holders[0]):
-        a, b = holders[0][word] + 0.5, holders[1][word] + 0.5
-        c, d = len(toxic) - a + 1, len(clean) - b + 1
+    for entry in sorted(toxic):
+        a, b = toxic[entry] + 0.5, clean[entry] + 0.5
+        c, d = n_toxic - a + 1, n_clean - b + 1
         odds = float(np.log(a / c) - np.log(b / d))
         if odds >= max(MIN_ODDS, MIN_SURENESS * (1 / a + 1 / b + 1 / c + 1 / d) ** 0.5):
-            weights.append((word, round(odds, 3)))
-    lexicon = tuple(weights)
-    x = np.concatenate([_features(total_weights(form, lexicon, harmless), form.n_words) for form in forms])
+            weights.append((entry, round(odds, 3)))
+    return tuple(weights)
+
+
+def learn(toxic: list[str], clean: list[str], harmless: tuple[str, ...] = HARMLESS) -> Lexicon:
+    """The lexicon that tells ``toxic`` texts from ``clean`` ones, and its logistic curve."""
+    forms = [FoldedText(pa.array(texts, pa.string())) for texts in (toxic, clean)]
+    texts = [[part.split() for part in form.string.split("\n")] for form in forms]
+    holders = [Counter(word for words in part for word in set(words)) for part in texts]
+    weights = _telling(*holders, len(toxic), len(clean))
+    begun = [Counter(beginning for words in part for beginning in _often_begun(words)) for part in texts]
+    listed = {word for word, _ in weights}
+    open_ended = {word[:length] for word in holders[0] if word not in listed for length in BEGINNINGS}
+    beginnings = tuple(entry for entry in _telling(*begun, len(toxic), len(clean)) if entry[0] in open_ended)
+    lexicon = Lexicon(weights, beginnings, harmless)
+    x = np.concatenate([_features(total_weights(form, lexicon), form.n_words) for form in forms])
     y = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
     curve, ridge = np.zeros(3), np.diag([0.05, 0.05, 0.05])
     for _ in range(50):  # Newton's method for logistic regression
         p = 1 / (1 + np.exp(-x @ curve))
         curve += np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge, x.T @ (y - p) - ridge @ curve)
-    return Lexicon(lexicon, harmless, tuple(curve.tolist()))
+    return replace(lexicon, curve=tuple(curve.tolist()))
 
 
 def toxicity_scores(
@@ -164,7 +214,7 @@ def toxicity_scores(
     def work(chunk: pa.RecordBatch) -> pa.RecordBatch:
         lexicon = shared.value
         form = FoldedText(chunk.column("text"))
-        total = total_weights(form, lexicon.weights, lexicon.harmless)
+        total = total_weights(form, lexicon)
         score = 1 / (1 + np.exp(-_features(total, form.n_words) @ np.array(lexicon.curve)))
         return pa.record_batch(
             [chunk.column("doc_id"), pa.array(score), pa.array(total), pa.array(form.n_words, pa.int64())],

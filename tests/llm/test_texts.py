@@ -142,6 +142,20 @@ def test_toxicity_sees_through_spellings(spark):
     assert min(row.score for row in rows[:4]) > 0.5
 
 
+def test_toxicity_finds_compounds_by_their_beginning(spark):
+    rng = random.Random(5)
+    compound = lambda: "grumble" + "".join(rng.choices("bdfkmnpt", k=6))  # made up for the test
+    filler = [text for text in made_texts(160, seed=9) if text]
+    clean = [f"{t} {compound()}" if k % 9 == 0 else t for k, t in enumerate(filler)]
+    lexicon = toxicity.learn([f"{compound()} {t} {compound()} {compound()}" for t in filler], clean)
+    assert not lexicon.weights  # no single compound is frequent enough
+    new = [f"{compound()} {t} {compound()}, {compound()}" for t in filler[:20]]
+    rest = [f"{compound()} some other words", f"{compound()} {'word ' * 3000} {compound()}", *filler[:20], *ODD_TEXTS]
+    rows = toxicity.toxicity_scores(frame(spark, [*new, *rest]), lexicon).orderBy("doc_id").collect()
+    assert min(row.score for row in rows[:20]) > 0.5
+    assert all(row.weight == 0 and row.score < 0.5 for row in rows[20:])
+
+
 def test_quality_network_learns_and_sees_whole_texts(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choices(["stone", "river", "green", "under"], k=rng.randint(8, 120))) for _ in range(150)]
