@@ -317,8 +317,9 @@ def similar_groups(
 
     def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, sizes, node = described(chunk.column("text"))
-        columns = [chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
-        return pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "bitmap"])
+        columns = [pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
+        names = ["doc_id", "row", "n_shingles", "node", "bitmap"]
+        return pa.record_batch([chunk.column("doc_id"), chunk.column("row"), *columns], names=names)
 
     def name_keys(chunk: pa.RecordBatch) -> pa.RecordBatch:
         shingles, sizes, node = described(chunk.column("text"))
@@ -327,17 +328,23 @@ def similar_groups(
         keys, counts = part_keys(shingles[np.repeat(once, sizes)], np.where(once, sizes, 0), percent)
         return pa.record_batch([pa.array(np.repeat(node, counts)), pa.array(keys.view(np.int64))], names=["node", "key"])
 
-    rows = _stored(map_texts(source, describe, f"doc_id {id_type}, n_shingles long, node long, bitmap binary"), "documents")
+    # Ids may be null or repeated, so a row is found again by a hash of its id and text.
+    marked = source.withColumn("row", F.xxhash64("doc_id", "text"))
+    described_as = f"doc_id {id_type}, row long, n_shingles long, node long, bitmap binary"
+    rows = _stored(map_texts(marked, describe, described_as), "documents")
     by_key = Window.partitionBy("key")
     keyed = map_texts(source, name_keys, "node long, key long")
     met = keyed.select("node", F.min("node").over(by_key).alias("root"), F.max("node").over(by_key).alias("last"))
     members = _stored(met.where("root != last").select("root", "node").distinct(), "members")
-    nodes = rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "bitmap")))
+    nodes = rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("row", "n_shingles", "bitmap")))
     members = _possible(members, nodes, percent)
 
-    holders = _stored(nodes.select("node", "doc_id").join(members.select("node").distinct(), "node", "left_semi"), "holders")
-    texts = source.join(broadcast_if_small(holders, holders.count()), "doc_id").select("node", "text")
+    holders = _stored(nodes.select("node", "row").join(members.select("node").distinct(), "node", "left_semi"), "holders")
+    n_holders = holders.count()
+    texts = marked.join(broadcast_if_small(holders, n_holders), "row").select("node", "text")
     sets = _stored(_sets_of(texts, width), "sets")
+    if sets.count() > n_holders:  # some rows repeat both id and text
+        sets = _stored(sets.dropDuplicates(["node"]), "sets")
     shingles = F.octet_length("shingles") / 8
     load = members.join(sets.select("node", shingles.alias("n")), "node").groupBy("root").agg(F.sum("n").alias("load"))
     load = _stored(load.select("root", F.ceil(F.col("load") / TILE_SHINGLES).alias("pieces"), "load"), "loads")
