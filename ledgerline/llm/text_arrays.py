@@ -8,6 +8,7 @@ arrays instead of on one document at a time.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -48,6 +49,13 @@ def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES)
         start = end
 
 
+def release_memory() -> None:
+    """Give memory that a task no longer needs back to the system: its process waits for the next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to every chunk of a DataFrame with a ``text`` column."""
 
@@ -55,7 +63,7 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], s
         for batch in batches:
             for chunk in chunks(batch):
                 yield work(chunk)
-        pa.default_memory_pool().release_unused()  # the process waits for its next task
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -67,7 +75,7 @@ def keep_texts(df: DataFrame, test: Callable[[pa.Array], np.ndarray], text_col:
         for batch in batches:
             for chunk in chunks(batch, text_col):
                 yield chunk.filter(pa.array(test(chunk.column(text_col)), pa.bool_()))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(run, df.schema)
 
@@ -96,13 +104,16 @@ class WordText:
     Every text lies between two newlines, with a space before and after each
     of its words: ``"\\n a cat \\n another \\n"``. A phrase of whole words is
     therefore a plain substring with a space at either end, and never runs
-    from one text into the next.
+    from one text into the next. A table may map characters to a newline as
+    well; every piece between two of them then counts as a text.
     """
 
     def __init__(self, texts: pa.Array, table: bytes = LOWER_WORDS) -> None:
         raw, offsets = utf8(texts)
         raw = raw.translate(table)
         joined = b" \n ".join([b"", *(raw[a:b] for a, b in zip(offsets[:-1], offsets[1:])), b""])
+        if NEWLINE in table:
+            joined = joined.replace(b"\n", b" \n ")
         while b"  " in joined:
             joined = joined.replace(b"  ", b" ")
         self.codes = codes = np.frombuffer(joined, dtype=np.uint8)
