@@ -7,8 +7,6 @@ mapped back to character offsets of the original text.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text_arrays import WordText, as_pattern, id_and_text, keep_texts, map_texts, word_places, words_of
+from ledgerline.llm.text_arrays import WordText, as_pattern, id_and_text, keep_texts, map_texts, one_model, word_places, words_of
 
 WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 64 << 20
@@ -24,7 +22,6 @@ MAX_BENCHMARK_BYTES = 64 << 20
 HITS = "doc_id {id}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
 
 
-@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[str, str], ...], window: int) -> tuple[ahocorasick.Automaton, list]:
     """The automaton over all windows; for each window, its number of words and the items that hold it."""
     holders: dict[str, tuple[int, set[str]]] = {}
@@ -43,7 +40,7 @@ def _automaton(items: tuple[tuple[str, str], ...], window: int) -> tuple[ahocora
 
 def find_passages(texts: pa.Array, items: tuple[tuple[str, str], ...], window: int) -> tuple[list, ...]:
     """For each text: its words, the words inside hits, the items that occur, and the hit spans."""
-    automaton, windows = _automaton(items, window)
+    automaton, windows = one_model(_automaton, items, window)
     form = WordText(texts)
     found = np.array(list(automaton.iter(form.string)) if windows else [], dtype=np.int64).reshape(-1, 2)
     last, number = np.searchsorted(form.spaces, found[:, 0]), found[:, 1]

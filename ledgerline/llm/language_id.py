@@ -13,7 +13,6 @@ step, one table lookup for a character of each.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.samples import fold, sampled_texts
-from ledgerline.llm.text_arrays import id_and_text, keep_texts, map_texts, utf8
+from ledgerline.llm.text_arrays import id_and_text, keep_texts, map_texts, one_model, utf8
 
 SAMPLE_TEXTS = 30
 SAMPLE_EXCERPT = 1200
@@ -136,11 +135,6 @@ class Parser:
         return out
 
 
-@lru_cache(maxsize=1)
-def parser_of(samples: tuple[tuple[str, tuple[str, ...]], ...]) -> Parser:
-    return Parser(samples)
-
-
 def predict(texts: pa.Array, samples: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[list, ...]:
     """Language, score, bits a byte and size in bytes of every text."""
     letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
@@ -148,7 +142,7 @@ def predict(texts: pa.Array, samples: tuple[tuple[str, tuple[str, ...]], ...]) -
     sizes = np.diff(offsets)
     if not samples:
         return [UNDETERMINED] * len(sizes), [0.0] * len(sizes), [0.0] * len(sizes), sizes.tolist()
-    parser = parser_of(samples)
+    parser = one_model(Parser, samples)
     bits = parser.bits_by_language(raw, offsets)
     best = bits.argmin(axis=1)
     ranked = np.sort(bits, axis=1)

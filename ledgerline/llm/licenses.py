@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text_arrays import WordText, as_pattern, id_and_text, map_texts, word_places
+from ledgerline.llm.text_arrays import WordText, as_pattern, id_and_text, map_texts, one_model, word_places
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -57,7 +57,6 @@ def _pieces(notice: str, errors: int) -> list[tuple[int, str]]:
     return [(start, notice[start:end]) for start, end in zip(edges[:-1], edges[1:])]
 
 
-@lru_cache(maxsize=1)
 def _searcher(share: float) -> ahocorasick.Automaton:
     """An automaton whose values list what a find means.
 
@@ -89,7 +88,7 @@ def find_notices(texts: pa.Array, share: float = MAX_ERROR_SHARE) -> tuple[list,
     phrases: list[tuple[int, str]] = []
     notices: dict[tuple[int, int, str], int] = {}
     tried: dict[str, set[int]] = {notice: set() for notice in NOTICES}
-    for end, (length, means) in _searcher(share).iter(form.string):
+    for end, (length, means) in one_model(_searcher, share).iter(form.string):
         for kind, what, offset, errors in means:
             begin = end - length + 1
             if kind == "phrase":

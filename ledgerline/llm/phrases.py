@@ -290,8 +290,9 @@ def collocations(
     phrases = counts.where(F.size(words) > 1)
     paths = unary_paths(counts, max_words)
     longer = paths.unionByName(phrases.where(F.size(words).between(3, max_words - 1)).select("lang", words.alias("words"), "n"))
-    shorter = F.sequence(F.lit(2), F.least(F.lit(max_words), F.size("words")) - 1)
-    parts = longer.where(F.size("words") > 2).select("lang", "words", "n", F.explode(shorter).alias("size"))
+    largest = F.least(F.lit(max_words), F.size("words"))
+    shorter = F.sequence(F.lit(2), largest - 1)
+    parts = longer.where(largest > 2).select("lang", "words", "n", F.explode(shorter).alias("size"))
     places = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
     parts = parts.select("lang", "n", F.explode(F.transform(places, lambda at: _joined(F.col("words"), at, F.col("size")))).alias("phrase"))
     around = parts.groupBy("lang", "phrase").agg(F.max("n").alias("around"))

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import SPACED_WORDS, WordText, id_and_text, map_texts
@@ -33,8 +34,13 @@ BAND = 1.4
 TILE_SHINGLES = 1 << 20
 """A tile holds documents with about so many n-grams in all."""
 
-COMPARED_BITMAPS = 16_384
-"""Larger groups go to the exact comparison at once, which splits them."""
+TILE_BYTES = 4 << 20
+"""A tile holds about so many bytes of bitmaps. Larger groups go to the exact comparison at once, which splits them."""
+
+Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+"""From the n-grams of all sets in a row, and how many each has: the keys of all sets in a row, and how many each has."""
+
+BROADCAST_KEYS = 500_000
 
 MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9]
 
@@ -258,10 +264,11 @@ def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
 
 def _possible(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``members`` without those that no bitmap of their group leaves a link to, in groups of their own."""
-    sizes = _stored(members.groupBy("root").agg(F.count("*").alias("size")), "sizes")
-    tiles = F.lit((sizes.agg(F.sum("size")).first()[0] or 0) // COMPARED_BITMAPS + 1)
-    sized = members.join(sizes, "root")
-    small = sized.where(F.col("size") <= COMPARED_BITMAPS).join(nodes.select("node", "n_shingles", "bitmap"), "node")
+    mapped = _stored(members.join(nodes.select("node", "n_shingles", "bitmap"), "node"), "bitmaps")
+    sizes = _stored(mapped.groupBy("root").agg(F.sum(F.octet_length("bitmap")).alias("size")), "sizes")
+    tiles = F.lit((sizes.agg(F.sum("size")).first()[0] or 0) // TILE_BYTES + 1)
+    sized = mapped.join(sizes, "root")
+    small = sized.where(F.col("size") <= TILE_BYTES)
 
     def work(table: pa.Table) -> pa.Table:
         roots, nodes, heads = _heads(table, percent)
@@ -272,7 +279,7 @@ def _possible(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     tile = F.pmod(F.xxhash64("root"), tiles).alias("tile")
     columns = small.select("root", "node", "n_shingles", "bitmap", tile)
     found = columns.groupBy("tile").applyInArrow(work, "root long, node long")
-    large = sized.where(F.col("size") > COMPARED_BITMAPS).select("root", "node")
+    large = sized.where(F.col("size") > TILE_BYTES).select("root", "node")
     return _stored(found.union(large).distinct(), "possible")
 
 
@@ -306,36 +313,40 @@ def similar_groups(
     Documents with the same n-grams are one node in all comparisons, named by a
     64-bit hash of its n-grams. Other columns are ignored.
     """
-    source = id_and_text(docs, id_col, text_col)
+    return groups_by_keys(id_and_text(docs, id_col, text_col), lambda *sets: part_keys(*sets, percent), width, percent)
+
+
+def groups_by_keys(source: DataFrame, keys_of: Keys, width: int, percent: int) -> DataFrame:
+    """Groups as ``similar_groups`` gives them, where only documents with a key in common are compared.
+
+    ``source`` has ``doc_id`` and ``text``.
+    """
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def described(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shingles, sizes = shingle_sets(texts, width)
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes = shingle_sets(chunk.column("text"), width)
         edges = np.concatenate([[0], np.cumsum(sizes)])
         total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-        return shingles, sizes, _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-
-    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes, node = described(chunk.column("text"))
-        columns = [pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
-        names = ["doc_id", "row", "n_shingles", "node", "bitmap"]
-        return pa.record_batch([chunk.column("doc_id"), chunk.column("row"), *columns], names=names)
-
-    def name_keys(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes, node = described(chunk.column("text"))
+        node = _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
         once = np.zeros(len(sizes), dtype=bool)  # copies in a chunk name their keys once
         once[np.unique(node, return_index=True)[1]] = True
-        keys, counts = part_keys(shingles[np.repeat(once, sizes)], np.where(once, sizes, 0), percent)
-        return pa.record_batch([pa.array(np.repeat(node, counts)), pa.array(keys.view(np.int64))], names=["node", "key"])
+        keys, counts = keys_of(shingles[np.repeat(once, sizes)], np.where(once, sizes, 0))
+        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        columns = [pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
+        columns += [pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))]
+        names = ["doc_id", "row", "n_shingles", "node", "bitmap", "keys"]
+        return pa.record_batch([chunk.column("doc_id"), chunk.column("row"), *columns], names=names)
 
     # Ids may be null or repeated, so a row is found again by a hash of its id and text.
     marked = source.withColumn("row", F.xxhash64("doc_id", "text"))
-    described_as = f"doc_id {id_type}, row long, n_shingles long, node long, bitmap binary"
+    described_as = f"doc_id {id_type}, row long, n_shingles long, node long, bitmap binary, keys array<long>"
     rows = _stored(map_texts(marked, describe, described_as), "documents")
-    by_key = Window.partitionBy("key")
-    keyed = map_texts(source, name_keys, "node long, key long")
-    met = keyed.select("node", F.min("node").over(by_key).alias("root"), F.max("node").over(by_key).alias("last"))
-    members = _stored(met.where("root != last").select("root", "node").distinct(), "members")
+    keyed = rows.select("node", F.explode("keys").alias("key"))
+    # Most keys have one document. A key that very many share is one row here, and its documents stay where they are.
+    shared = keyed.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root != last")
+    shared = _stored(shared.select("key", "root"), "shared")
+    met = keyed.join(broadcast_if_small(shared, shared.count(), BROADCAST_KEYS), "key")
+    members = _stored(met.select("root", "node").distinct(), "members")
     nodes = rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("row", "n_shingles", "bitmap")))
     members = _possible(members, nodes, percent)
 

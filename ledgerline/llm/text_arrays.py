@@ -56,6 +56,21 @@ def release_memory() -> None:
         trim(0)
 
 
+_held: dict[tuple, object] = {}
+
+
+def one_model(build: Callable, *of: object) -> object:
+    """What ``build`` makes of its arguments, kept for the next call.
+
+    A process serves the tasks of one operator after another, so it keeps one
+    model at a time, whichever operator that belongs to.
+    """
+    if (build, of) not in _held:
+        _held.clear()
+        _held[build, of] = build(*of)
+    return _held[build, of]
+
+
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to every chunk of a DataFrame with a ``text`` column."""
 

@@ -19,12 +19,11 @@ checkpoints at once and moves on by one table lookup for each id.
 
 from __future__ import annotations
 
-import heapq
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.text_arrays import chunks, id_and_text
+from ledgerline.llm.text_arrays import chunks, id_and_text, one_model, release_memory
 from ledgerline.sources.storage import shared_root
 
 MAX_BITS = 16
@@ -129,11 +128,6 @@ class Codebook:
         return out.T.ravel()[:count]
 
 
-@lru_cache(maxsize=1)
-def codebook(lengths: tuple[tuple[int, int], ...]) -> Codebook:
-    return Codebook(lengths)
-
-
 def byte_characters() -> dict[int, str]:
     """The character that a byte-level vocabulary writes for each byte: its own if that is visible."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -156,12 +150,14 @@ class PieceTokenizer:
     two other characters, and between an ASCII letter and the punctuation
     after it, and never merges across. So the ids of such pieces, in a row, are
     those of the text, and a piece is tokenized once for all its places. Texts
-    with other white space around a space are tokenized whole.
+    with other white space around a space, or with the name of a special token,
+    are tokenized whole.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([UNUSUAL_SPACE, *special])  # what a text may hold that is only tokenized as a whole
         self.letters = Tokenizer(self.tokenizer.model)  # for pieces that need no further splitting
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
@@ -203,7 +199,7 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         texts = pc.fill_null(texts, "")
-        odd = pc.match_substring_regex(texts, UNUSUAL_SPACE)
+        odd = pc.match_substring_regex(texts, self.whole)
         marked = pc.binary_join_element_wise(MARK, pc.if_else(odd, "", texts), "")
         parted = pc.replace_substring_regex(marked, pattern="([A-Za-z])([.,!|#$%&*])", replacement=f"\\1 {MARK}\\2")
         parted = pc.replace_substring_regex(parted, pattern="(\\S\n)([A-Za-z])", replacement=f"\\1 {MARK}\\2")
@@ -228,11 +224,6 @@ class PieceTokenizer:
         return np.concatenate(parts), counts
 
 
-@lru_cache(maxsize=1)
-def piece_tokenizer(vocabulary: str) -> PieceTokenizer:
-    return PieceTokenizer(vocabulary)
-
-
 def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/token_files/{name}-{uuid.uuid4().hex}"
 
@@ -247,7 +238,7 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, first, total = TaskContext.get().partitionId(), 0, 0, np.zeros(0, dtype=np.int64)
-        tokenizer = piece_tokenizer(shared.value)
+        tokenizer = one_model(PieceTokenizer, shared.value)
         kind = None
         for batch in batches:
             for chunk in chunks(batch):
@@ -272,6 +263,7 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             tokens = np.flatnonzero(total)
             row = [part, -1, 0, None, None, None, tokens.tolist(), total[tokens].tolist()]
             yield pa.record_batch([pa.array([x], k or kind) for x, k in zip(row, kinds)], names=names)
+        release_memory()
 
     return ordered.mapInArrow(
         work,
@@ -302,7 +294,7 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(lengths)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = codebook(shared.value)
+        book = one_model(Codebook, shared.value)
         for batch in batches:
             for k, (raw, sizes) in enumerate(zip(batch.column("ids"), batch.column("doc_tokens"))):
                 count = int(sizes.values.to_numpy().sum())
@@ -310,6 +302,7 @@ def write_token_files(
                 payload, checkpoints = book.encode(np.frombuffer(data, dtype=np.uint16 if data.size == 2 * count else np.uint32))
                 coded = [pa.array([payload], pa.binary()), pa.array([checkpoints.tolist()], pa.list_(pa.int64()))]
                 yield pa.record_batch([*batch.slice(k, 1).columns[:5], *coded], names=[*batch.schema.names[:5], "payload", "checkpoints"])
+        release_memory()
 
     blocks = rows.where("block >= 0").drop("tokens", "counts")
     kind = rows.schema["doc_ids"].dataType.simpleString()
@@ -328,7 +321,7 @@ def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> Da
     blocks = spark.read.parquet(f"{path}/blocks")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = codebook(shared.value)
+        book = one_model(Codebook, shared.value)
         for batch in batches:
             for part, first, docs, sizes, payload, checkpoints in zip(
                 *(batch.column(name) for name in ("part", "first", "doc_ids", "doc_tokens", "payload", "checkpoints"))
@@ -344,6 +337,7 @@ def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> Da
                 columns = [pa.array([part.as_py()] * len(sizes), pa.int64()), docs.values, pa.array(first.as_py() + ends - sizes)]
                 names = ["part", "doc_id", "start", "n_tokens", "ids_crc32" if digest else "ids"]
                 yield pa.record_batch([*columns, pa.array(sizes), last], names=names)
+        release_memory()
 
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     last = "ids_crc32 long" if digest else "ids array<int>"

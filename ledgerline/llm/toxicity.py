@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.samples import fold, sampled_texts
-from ledgerline.llm.text_arrays import NEWLINE, SPACE, id_and_text, map_texts
+from ledgerline.llm.text_arrays import NEWLINE, SPACE, id_and_text, map_texts, one_model
 
 SAMPLE_TEXTS = 1000
 SAMPLE_EXCERPT = 6000
@@ -108,7 +108,6 @@ class Lexicon:
 WHOLE, PHRASE = -1, -2
 
 
-@lru_cache(maxsize=2)
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     """Gives each entry's length to its first letter, its kind (or the number of a beginning), and its weight."""
     automaton = ahocorasick.Automaton()
@@ -132,7 +131,7 @@ def total_weights(form: FoldedText, lexicon: Lexicon) -> np.ndarray:
 
     A word counts once, with the largest weight of the entries it matches.
     """
-    automaton = _automaton(lexicon)
+    automaton = one_model(_automaton, lexicon)
     found = automaton.iter(form.string) if len(automaton) else []
     table = np.array([(end - length, end, kind, weight) for end, (length, kind, weight) in found]).reshape(-1, 4)
     table = table[np.argsort(table[:, 0], kind="stable")]

@@ -106,13 +106,14 @@ def assign(
 
 def first_entries(vectors: DataFrame, entries: int, parts: int) -> np.ndarray:
     """The parts of the vectors with the smallest ids: position, entry, component."""
-    rows = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")).orderBy("vec_id").limit(entries)
-    found = [row["vector"] for row in rows.collect()]
-    size = len(found[0]) if found else parts
+    named = vectors.where("vec_id is not null")
+    first = named.orderBy("vec_id", "vector").select(F.size("vector")).first()
+    size = first[0] if first else parts
     if size % parts:
         raise ValueError(f"vectors of {size} components can't be cut into {parts} equal parts")
-    found = [vector for vector in found if len(vector) == size]
-    return as_integers(np.array(found, dtype=np.float64)).reshape(len(found), parts, size // parts).transpose(1, 0, 2).astype(np.int64)
+    rows = named.where(F.size("vector") == size).groupBy("vec_id").agg(F.min("vector").alias("vector")).orderBy("vec_id").limit(entries)
+    found = np.array([row["vector"] for row in rows.collect()], dtype=np.float64).reshape(-1, parts, size // parts)
+    return as_integers(found).transpose(1, 0, 2).astype(np.int64)
 
 
 def compress_vectors(
