@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_arrays import SPACED_WORDS, WordText, id_and_text, map_texts
@@ -40,7 +40,8 @@ TILE_BYTES = 4 << 20
 Keys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From the n-grams of all sets in a row, and how many each has: the keys of all sets in a row, and how many each has."""
 
-BROADCAST_KEYS = 500_000
+PROBED, HOT_IN_PROBE = 64, 500
+"""A key is hot if so many of one text in PROBED have it: some 32,000 texts in all. There can be few such keys."""
 
 MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9]
 
@@ -297,6 +298,26 @@ def _across_pieces(apart: DataFrame, members: DataFrame, sets: DataFrame, percen
     return _links_in_tiles(both[0].union(both[1]), percent).where("a != b").select("a", "b")
 
 
+def _meetings(keyed: DataFrame, probe: DataFrame) -> DataFrame:
+    """``root`` and ``node`` for each node that shares a key with others: the root is the smallest of them.
+
+    Keys are dealt to tasks, where a window finds the root. A key that very
+    many documents share would fill one task. ``probe``, the keys of one text in
+    ``PROBED``, tells such keys; their roots are found by partial minima and sent
+    to where the documents are. Every key is treated in one of these two ways.
+    """
+    hot = _stored(probe.groupBy("key").count().where(F.col("count") >= HOT_IN_PROBE).select("key"), "hot")
+    by_key = Window.partitionBy("key")
+    common = keyed if hot.isEmpty() else keyed.join(F.broadcast(hot), "key", "left_anti")
+    met = common.select("node", F.min("node").over(by_key).alias("root"), F.max("node").over(by_key).alias("last"))
+    met = met.where("root != last").select("root", "node")
+    if hot.isEmpty():
+        return met
+    crowded = keyed.join(F.broadcast(hot), "key")
+    roots = _stored(crowded.groupBy("key").agg(F.min("node").alias("root")), "roots")
+    return met.union(crowded.join(F.broadcast(roots), "key").select("root", "node"))
+
+
 def similar_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -323,30 +344,32 @@ def groups_by_keys(source: DataFrame, keys_of: Keys, width: int, percent: int) -
     """
     id_type = source.schema["doc_id"].dataType.simpleString()
 
-    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes = shingle_sets(chunk.column("text"), width)
+    def described(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shingles, sizes = shingle_sets(texts, width)
         edges = np.concatenate([[0], np.cumsum(sizes)])
         total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mix(shingles), dtype=np.uint64)])
-        node = _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+        return shingles, sizes, _mix(total[edges[1:]] - total[edges[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes, node = described(chunk.column("text"))
+        columns = [pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
+        names = ["doc_id", "row", "n_shingles", "node", "bitmap"]
+        return pa.record_batch([chunk.column("doc_id"), chunk.column("row"), *columns], names=names)
+
+    def name_keys(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes, node = described(chunk.column("text"))
         once = np.zeros(len(sizes), dtype=bool)  # copies in a chunk name their keys once
         once[np.unique(node, return_index=True)[1]] = True
         keys, counts = keys_of(shingles[np.repeat(once, sizes)], np.where(once, sizes, 0))
-        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        columns = [pa.array(sizes, pa.int64()), pa.array(node), pa.array(bitmaps(shingles, sizes), pa.binary())]
-        columns += [pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))]
-        names = ["doc_id", "row", "n_shingles", "node", "bitmap", "keys"]
-        return pa.record_batch([chunk.column("doc_id"), chunk.column("row"), *columns], names=names)
+        return pa.record_batch([pa.array(np.repeat(node, counts)), pa.array(keys.view(np.int64))], names=["node", "key"])
 
     # Ids may be null or repeated, so a row is found again by a hash of its id and text.
     marked = source.withColumn("row", F.xxhash64("doc_id", "text"))
-    described_as = f"doc_id {id_type}, row long, n_shingles long, node long, bitmap binary, keys array<long>"
+    described_as = f"doc_id {id_type}, row long, n_shingles long, node long, bitmap binary"
     rows = _stored(map_texts(marked, describe, described_as), "documents")
-    keyed = rows.select("node", F.explode("keys").alias("key"))
-    # Most keys have one document. A key that very many share is one row here, and its documents stay where they are.
-    shared = keyed.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root != last")
-    shared = _stored(shared.select("key", "root"), "shared")
-    met = keyed.join(broadcast_if_small(shared, shared.count(), BROADCAST_KEYS), "key")
-    members = _stored(met.select("root", "node").distinct(), "members")
+    named = lambda texts: map_texts(texts, name_keys, "node long, key long")
+    met = _meetings(named(source), named(source.where(F.pmod(F.xxhash64("text"), F.lit(PROBED)) == 0)))
+    members = _stored(met.distinct(), "members")
     nodes = rows.groupBy("node").agg(*(F.min(name).alias(name) for name in ("row", "n_shingles", "bitmap")))
     members = _possible(members, nodes, percent)
 
