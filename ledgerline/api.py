@@ -13,9 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, cleaning, hierarchy, incremental, jobs, metrics, model, reports
+from ledgerline.plans import analytics, arrivals, cleaning, hierarchy, incremental, jobs, metrics, model, reports
 from ledgerline.plans import history as history_plans
-from ledgerline.sources.raw import RawInputs
+from ledgerline.sources import landing
+from ledgerline.sources.raw import RawInputs, read_input
 from ledgerline.sources.storage import replace_table, workspace
 from ledgerline.streaming import jobs as stream_jobs
 
@@ -333,6 +334,19 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.raw_ingest(spark, data_dir, workspace(spark, "raw_ingest", data_dir) + "/landing")
 
 
+def csv_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed text files' records, and list which files were accepted."""
+    path = workspace(spark, "csv_text_ingest", data_dir)
+    found = landing.ingest_files(read_input(spark, data_dir, "landed_files"), path)
+    return found.select("file_id", "feed", "accepted", "rows", "nulls", "characters")
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = workspace(spark, "late_arrival_profile", data_dir)
+    landing.ingest_files(read_input(spark, data_dir, "landed_files"), path)
+    return arrivals.late_arrival_profile(arrivals.landed_orders(spark, path))
+
+
 def clean_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_layer_build(spark, data_dir, workspace(spark, "clean_layer_build", data_dir) + "/clean")
 

@@ -72,6 +72,13 @@ ORDER_DELIVERIES = _struct(
     ("status", StringType()),
 )
 
+LANDED_FILES = _struct(
+    ("file_id", LongType()),
+    ("landed_at", TimestampType()),
+    ("feed", StringType()),
+    ("content", StringType()),
+)
+
 # Input name -> declared schema. The five inputs of the daily run come first.
 RAW_INPUTS = {
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
@@ -81,6 +88,8 @@ RAW_INPUTS = {
     "currency_quotes": CURRENCY_QUOTES,
     "order_deliveries": ORDER_DELIVERIES,
 }
+# With the text files that the source systems send.
+INPUTS = {**RAW_INPUTS, "landed_files": LANDED_FILES}
 DAILY_INPUTS = tuple(list(RAW_INPUTS)[:5])
 
 CLEAN_CUSTOMERS = _struct(

@@ -3,8 +3,10 @@
 CSV inputs bind columns by header name against the declared schema
 (``enforceSchema=False``), so a reordered or renamed header fails instead of
 shifting values into the wrong columns, and a malformed value fails the read
-(``FAILFAST``). Only empty fields are null. Exported CSV uses ISO dates and
-space-separated timestamps.
+(``FAILFAST``). Quoted fields may hold line breaks, commas and doubled quotes.
+In raw files an empty field is null. Exported CSV writes null as ``\\N``, so that
+it differs from an empty text, and uses ISO dates and space-separated
+timestamps.
 """
 
 from __future__ import annotations
@@ -17,6 +19,18 @@ from ledgerline import schemas
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
+NULL_TEXT = "\\N"
+"""How an exported null is written."""
+
+TEXT_FORMAT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": DATE_TEXT,
+    "timestampNTZFormat": TIMESTAMP_TEXT,
+}
 
 # Header names of the original order export that differ from the declared
 # column names: the order time is headed "order date".
@@ -27,20 +41,16 @@ def _renamed(schema: StructType, headers: dict[str, str]) -> StructType:
     return StructType([f.__class__(headers.get(f.name, f.name), f.dataType, f.nullable) for f in schema.fields])
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, headers: dict[str, str] | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, headers: dict[str, str] | None = None, null_text: str = NULL_TEXT
+) -> DataFrame:
     """Read headered CSV at ``path`` with ``schema``; ``headers`` maps column names
-    to the header text used in the files."""
+    to the header text used in the files, ``null_text`` is how they write null."""
     headers = headers or {}
     file_schema = _renamed(schema, headers)
     df = (
         spark.read.schema(file_schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("dateFormat", DATE_TEXT)
-        .option("timestampNTZFormat", TIMESTAMP_TEXT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**TEXT_FORMAT, enforceSchema=False, mode="FAILFAST", multiLine=True, nullValue=null_text)
         .csv(path)
     )
     return df.withColumnsRenamed({v: k for k, v in headers.items()}).select(*schema.fieldNames())
@@ -49,7 +59,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, headers:
 def read_csv_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw input from headered CSV, with its declared schema."""
     headers = ORDER_HEADERS if name in ("order_feed", "order_deliveries") else None
-    return read_csv_table(spark, path, schemas.RAW_INPUTS[name], headers)
+    return read_csv_table(spark, path, schemas.RAW_INPUTS[name], headers, null_text="")
 
 
 QUOTE_RECORD = ArrayType(
@@ -83,17 +93,9 @@ def read_quote_array(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
     """Write ``df`` as headered CSV, replacing any earlier version.
 
     Padding is written as it is: raw text keeps its stray white space.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", DATE_TEXT)
-        .option("timestampNTZFormat", TIMESTAMP_TEXT)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**TEXT_FORMAT, nullValue=null_text).csv(path)

@@ -67,7 +67,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     Only the file footer is read for the check; rows are then scanned with the
     declared schema, so column pruning and filter pushdown still apply.
     """
-    declared = schemas.RAW_INPUTS[name]
+    declared = schemas.INPUTS[name]
     path = input_path(data_dir, name) if fmt == "parquet" else data_dir
     found = spark.read.format(fmt).load(path).schema
     check_schema(name, found, declared)

@@ -65,7 +65,7 @@ def fold_empty(rows):
 def test_raw_tables_round_trip_through_csv(spark, odd_dir, scratch_dir):
     for name in ("customer_snapshots", "product_catalog", "category_tree"):
         original = read_input(spark, odd_dir, name)
-        write_csv_table(original, f"{scratch_dir}/{name}")
+        write_csv_table(original, f"{scratch_dir}/{name}", null_text="")
         back = read_csv_input(spark, f"{scratch_dir}/{name}", name)
         # CSV cannot tell an empty string from a null; compare with that folded.
         assert fold_empty(back.collect()) == fold_empty(original.collect())
