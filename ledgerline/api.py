@@ -13,7 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, arrivals, cleaning, hierarchy, incremental, jobs, metrics, model, reports
+from ledgerline.plans import (
+    analytics,
+    arrivals,
+    baskets,
+    cleaning,
+    hierarchy,
+    incremental,
+    jobs,
+    metrics,
+    model,
+    quarantine,
+    refresh,
+    reports,
+    segments,
+)
 from ledgerline.plans import history as history_plans
 from ledgerline.sources import landing
 from ledgerline.sources.raw import RawInputs, read_input
@@ -209,6 +223,20 @@ def approx_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_category_order_count(fact, products, layer.sizes.products)
 
 
+def _scratch(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A folder for one call: its result reads it, also after later calls."""
+    return f"{workspace(spark, job, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    _, _, fact, _, _ = _star(spark, data_dir)
+    return baskets.products_bought_together(fact, _scratch(spark, "products_bought_together", data_dir), min_orders)
+
+
+def rfm_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(customer_order_summary(spark, data_dir), _scratch(spark, "rfm_customer_segments", data_dir))
+
+
 # Reports --------------------------------------------------------------------
 
 def dq_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +342,26 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from the feed, apply the deliveries, and compare each day's revenue."""
+    path = _scratch(spark, "incremental_warehouse_refresh", data_dir)
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    refresh.load_warehouse(layer.order_lines(), f"{path}/warehouse")
+    before = replace_table(spark.read.parquet(f"{path}/warehouse/daily_revenue"), f"{path}/before")
+    refresh.refresh_warehouse(spark, layer, raw.deliveries(spark), f"{path}/warehouse")
+    return refresh.restatement(before, spark.read.parquet(f"{path}/warehouse/daily_revenue"))
+
+
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the feed's faulty lines, then release those that deliveries have mended."""
+    path = _scratch(spark, "quarantine_release", data_dir)
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    quarantine.load_quarantine(layer.validated(), path)
+    return quarantine.release_lines(spark, layer, raw.deliveries(spark), path)
+
+
 def redelivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's normalised lines, then append the deliveries' new lines."""
     ws = workspace(spark, "redelivery_append", data_dir)

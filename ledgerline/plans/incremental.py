@@ -28,6 +28,13 @@ VERSION = ["delivered_at", "delivery_id"]
 VERSION_FIELDS = [StructField("delivered_at", TimestampType()), StructField("delivery_id", LongType())]
 
 
+def day_filter(days: list) -> F.Column:
+    """Rows whose day is in ``days``; a None in the list selects undated rows."""
+    known = [d for d in days if d is not None]
+    cond = F.col(DAY).isin(known) if known else F.lit(False)
+    return cond | F.col(DAY).isNull() if None in days else cond
+
+
 def _day_folder(path: str, day) -> str:
     value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
     return f"{path}/{DAY}={value}"
@@ -68,17 +75,22 @@ def finish_days(spark: SparkSession, path: str) -> None:
     if not table_exists(spark, _pending(path)):
         return
     for staging, touched, schema in spark.read.schema(PENDING).parquet(_pending(path)).collect():
-        # The schema is given because an empty result writes no files.
-        staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
-        filled = {r[0] for r in staged.select(DAY).distinct().collect()}
-        replace_days(staged, path, DAY)
-        empty = spark.createDataFrame([], staged.drop(DAY).schema)
-        for day in touched:
-            if day not in filled:
-                empty.write.mode("overwrite").parquet(_day_folder(path, day))
+        put_days(spark, path, staging, touched, schema)
     _forget_pending(spark, path)
 
 
+def put_days(spark: SparkSession, path: str, staging: str, touched: list, schema: str) -> None:
+    """Replace the stored days ``touched`` with what is staged for them."""
+    # The schema is given because an empty result writes no files.
+    staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
+    filled = {r[0] for r in staged.select(DAY).distinct().collect()}
+    replace_days(staged, path, DAY)
+    empty = spark.createDataFrame([], staged.drop(DAY).schema)
+    for day in touched:
+        if day not in filled:
+            empty.write.mode("overwrite").parquet(_day_folder(path, day))
+
+
 def _forget_pending(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(_pending(path))
 
@@ -110,11 +122,11 @@ def latest_delivered(deliveries: DataFrame) -> DataFrame:
     """For each (order_id, prod_id) key, the line of its latest delivery, with
     that delivery's time and id.
 
-    A key held twice by that delivery keeps the row with the largest values,
-    so the choice does not depend on delivery or row order.
+    A key held twice by that delivery keeps the row with the greatest quantity,
+    then status, customer and time, so the choice does not depend on row order.
     """
     std = standardize_deliveries(deliveries).where(F.col("order_id").isNotNull() & F.col("prod_id").isNotNull())
-    others = [c for c in ORDER_COLUMNS if c not in KEY]
+    others = ["quantity", "status", "cust_id", "order_ts", "order_date"]
     best = F.max(F.struct(*VERSION, *others))
     return std.groupBy(*KEY).agg(best.alias("_w")).select(
         *KEY, *[F.col("_w")[c].alias(c) for c in others + VERSION]

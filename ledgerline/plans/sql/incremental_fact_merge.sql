@@ -5,8 +5,8 @@ WITH winners AS (
     WHERE order_id IS NOT NULL AND prod_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY order_id, prod_id
-        ORDER BY delivered_at DESC NULLS LAST, delivery_id DESC NULLS LAST, cust_id DESC NULLS LAST,
-                 order_ts DESC NULLS LAST, order_date DESC NULLS LAST, quantity DESC NULLS LAST, status DESC NULLS LAST) = 1
+        ORDER BY delivered_at DESC NULLS LAST, delivery_id DESC NULLS LAST, quantity DESC NULLS LAST,
+                 status DESC NULLS LAST, cust_id DESC NULLS LAST, order_ts DESC NULLS LAST) = 1
 ), rules AS (
     SELECT w.*,
            w.prod_id NOT IN (SELECT prod_id FROM product_catalog WHERE prod_id IS NOT NULL) AS r_prod,

@@ -7,11 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline import schemas
 from ledgerline.functions import exact_total, to_cents
 from ledgerline.plans import incremental
 from ledgerline.plans.cleaning import ORDER_COLUMNS, CleanLayer, standardize_orders
+from ledgerline.plans.incremental import day_filter
 from ledgerline.sources.storage import replace_days, table_exists
 
 DAY = "order_date"
@@ -56,11 +58,9 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
     return cond
 
 
-def day_filter(days: list) -> F.Column:
-    """Rows whose day is in ``days``; a None in the list selects undated rows."""
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(known) if known else F.lit(False)
-    return cond | F.col(DAY).isNull() if None in days else cond
+def stored_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if no batch had anything to store."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def append_unseen(
@@ -80,7 +80,8 @@ def append_unseen(
     stored_before = table_exists(spark, path)
     if stored_before:
         days = [r[0] for r in distinct.select(DAY).distinct().collect()]
-        stored = spark.read.parquet(path).select(*columns).distinct()
+        # The schema is given because a first batch without rows leaves no files.
+        stored = spark.read.schema(distinct.select(*columns).schema).parquet(path).distinct()
         stored = stored.where(day_filter(days)).select(*columns)
         fresh = distinct.join(stored, _null_safe_match(distinct, stored, columns), "left_anti")
     else:
@@ -104,11 +105,12 @@ def order_ingest(spark: SparkSession, source_dir: str, lines_path: str, checkpoi
         append_unseen(standardize_orders(batch), lines_path, ORDER_COLUMNS)
 
     run_until_caught_up(read_stream(spark, source_dir, "order_feed", max_files), handle, checkpoint)
-    return spark.read.parquet(lines_path).select(*ORDER_COLUMNS)
+    return spark.read.schema(schemas.NORMALIZED_ORDERS).parquet(lines_path).select(*ORDER_COLUMNS)
 
 
 # Fault alerts ---------------------------------------------------------------
 
+ALERTS = StructType([f for f in (*schemas.NORMALIZED_ORDERS, schemas.CLEAN_ORDER_LINES["fault_reason"])])
 ALERT_COLUMNS = ["order_id", "cust_id", "prod_id", "order_ts", "quantity", "status", "fault_reason", DAY]
 
 
@@ -126,12 +128,15 @@ def fault_alerts(
         append_unseen(faulty, alerts_path, ALERT_COLUMNS)
 
     run_until_caught_up(read_stream(spark, source_dir, "order_feed", max_files), handle, checkpoint)
-    return spark.read.parquet(alerts_path).select(*ALERT_COLUMNS[:-1])
+    return spark.read.schema(ALERTS).parquet(alerts_path).select(*ALERT_COLUMNS[:-1])
 
 
 # Daily active users ---------------------------------------------------------
 
 PAIR_COLUMNS = [DAY, "region", "customer_id"]
+PAIRS = "order_date date, region string, customer_id long"
+USER_COUNTS = "order_date date, region string, daily_active_users long"
+HOURS = "window_start timestamp_ntz, lines long, revenue_usd double, order_date date"
 
 
 def daily_active_users(
@@ -157,13 +162,13 @@ def daily_active_users(
         days = [r[0] for r in pairs.select(DAY).distinct().collect()]
         if not days or not table_exists(spark, pairs_path):
             return
-        stored = spark.read.parquet(pairs_path).where(day_filter(days))
+        stored = spark.read.schema(PAIRS).parquet(pairs_path).where(day_filter(days))
         counts = stored.groupBy(DAY, "region").agg(F.count(F.lit(1)).alias("daily_active_users"))
         replace_days(counts, counts_path, DAY)
 
     run_until_caught_up(read_stream(spark, source_dir, "order_feed", max_files), handle, checkpoint)
     return (
-        spark.read.parquet(counts_path)
+        stored_or_none(spark, counts_path, USER_COUNTS)
         .select(DAY, "region", "daily_active_users")
         .orderBy(F.col(DAY).asc_nulls_last(), F.col("region").asc_nulls_last())
     )
@@ -192,14 +197,14 @@ def hourly_revenue(
         days = [r[0] for r in lines.select(DAY).distinct().collect() if r[0] is not None]
         if not days or not table_exists(spark, lines_path):
             return
-        stored = spark.read.parquet(lines_path).where(day_filter(days) & F.col("is_valid_sale"))
+        stored = spark.read.schema(schemas.CLEAN_ORDER_LINES).parquet(lines_path).where(day_filter(days) & F.col("is_valid_sale"))
         hours = stored.where(F.col("order_ts").isNotNull()).groupBy(
             F.window("order_ts", "1 hour").start.alias("window_start"), DAY
         ).agg(F.count(F.lit(1)).alias("lines"), to_cents(exact_total("revenue_usd")).alias("revenue_usd"))
         replace_days(hours, hours_path, DAY)
 
     run_until_caught_up(read_stream(spark, source_dir, "order_feed", max_files), handle, checkpoint)
-    return spark.read.parquet(hours_path).select("window_start", "lines", "revenue_usd")
+    return stored_or_none(spark, hours_path, HOURS).select("window_start", "lines", "revenue_usd")
 
 
 # Delivery upsert ------------------------------------------------------------
