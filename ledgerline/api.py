@@ -24,6 +24,7 @@ from ledgerline.plans import (
     metrics,
     model,
     quarantine,
+    reconciliation,
     refresh,
     reports,
     segments,
@@ -275,6 +276,11 @@ def rate_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rate_coverage_report(_layer(spark, data_dir).order_lines(keep_rate_date=True))
 
 
+def unmatched_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    layer = _layer(spark, data_dir)
+    return reports.unmatched_quote_days(layer.rates, layer.order_lines())
+
+
 def gap_filled_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = cleaning.clean_rates(RawInputs.load(spark, data_dir).currency_quotes)
     return reports.gap_filled_rate_calendar(cleaning.RateBook.from_rates(rates))
@@ -362,6 +368,19 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.release_lines(spark, layer, raw.deliveries(spark), path)
 
 
+def feed_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, and publish it only if every order day balances with the feed."""
+    path = _scratch(spark, "feed_to_fact_reconciliation", data_dir)
+    raw = RawInputs.load(spark, data_dir)
+    layer = cleaning.CleanLayer.build(raw)
+    stored = replace_table(model.fact_order_line(layer.order_lines(), f"{path}/numbering"), f"{path}/loaded")
+    days = reconciliation.feed_to_fact(raw.order_feed, layer.products, stored, layer.sizes.products)
+    days = replace_table(days, f"{path}/balance")
+    reconciliation.require_balance(days)
+    replace_table(stored, f"{path}/fact_order_line")
+    return days
+
+
 def redelivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's normalised lines, then append the deliveries' new lines."""
     ws = workspace(spark, "redelivery_append", data_dir)

@@ -116,8 +116,6 @@ def standardize_deliveries(deliveries: DataFrame) -> DataFrame:
     return standardize_orders(deliveries, keep=("delivery_id", "delivered_at"))
 
 
-
-
 def latest_delivered(deliveries: DataFrame) -> DataFrame:
     """For each (order_id, prod_id) key, the line of its latest delivery, with
     that delivery's time and id.

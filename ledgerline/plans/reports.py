@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_iso_date, upper_strip
@@ -172,6 +172,24 @@ def rate_coverage_report(order_lines_with_rate_date: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_quote_days(rates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Weekdays between two quotes of a currency that have none, with the older rate and the lines priced with it.
+
+    A quoted null rate is a quote, and is carried on like any other. The window
+    runs over quotes, one for each currency and day.
+    """
+    by_day = Window.partitionBy("currency").orderBy("rate_date")
+    quotes = rates.where("currency is not null and rate_date is not null")
+    gaps = quotes.withColumn("next", F.lead("rate_date").over(by_day)).where(F.datediff("next", "rate_date") > 1)
+    between = F.explode(F.sequence(F.date_add("rate_date", 1), F.date_sub("next", 1), F.expr("INTERVAL 1 DAY")))
+    missing = gaps.select("currency", between.alias("missing_day"), F.col("rate_date").alias("carried_from"), "rate_to_usd")
+    counts = lines.groupBy("currency", F.col("order_date").alias("missing_day")).agg(F.count("*").alias("order_lines"))
+    found = missing.where(F.weekday("missing_day") < 5).join(counts, ["currency", "missing_day"], "left")
+    return found.withColumn("order_lines", F.coalesce("order_lines", F.lit(0)).cast("long")).select(
+        "currency", "missing_day", "carried_from", "rate_to_usd", "order_lines"
+    )
+
+
 def gap_filled_rate_calendar(rates: RateBook) -> DataFrame:
     return rates.calendar.select(
         "currency", "day", "quote_date", "rate_to_usd", (F.col("day") == F.col("quote_date")).alias("is_quoted")
