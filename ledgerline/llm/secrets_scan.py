@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,25 +31,68 @@ EDGE, OTHER_EDGE = "\uE000", "\uE001"
 """Private characters: one marks both ends of each match, the other stands for it where a text has it."""
 
 CLASSES = 64
+BLOCK = 64
 
 
 def _plain(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), EDGE, OTHER_EDGE)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda total, value: total + value)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches that don't overlap, as ``start``, ``end`` (exclusive) and ``found``."""
+    """All leftmost matches that don't overlap, as ``start``, ``end`` (exclusive) and ``found``.
+
+    Both ends of each match are marked, and the text is split there. What lies
+    before a match is added up by blocks of pieces, so that the time grows with
+    the number of matches and not with its square.
+    """
     pieces = F.split(F.regexp_replace(text, pattern, f"{EDGE}$0{EDGE}"), EDGE)
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,found:string>>")
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("out"))
 
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(piece)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("found"))
-        out = F.when(state["inside"], F.concat(state["out"], F.array(match))).otherwise(state["out"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), out.alias("out"))
+    def located(pieces: Column) -> Column:
+        lengths = F.transform(pieces, F.length)
+        return _let(lengths, lambda lengths: _let(block_starts(lengths), lambda starts: listed(pieces, lengths, starts)))
+
+    def block_starts(lengths: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.size(lengths) - 1, F.lit(BLOCK))
+        append = lambda out, first: F.concat(out, F.array(out[F.size(out) - 1] + _sum(F.slice(lengths, first + 1, BLOCK))))
+        return F.aggregate(blocks, F.array(F.lit(0)), append)
+
+    def listed(pieces: Column, lengths: Column, starts: Column) -> Column:
+        def match(at: Column) -> Column:
+            inside = at % BLOCK
+            start = starts[F.floor(at / BLOCK).cast("int")] + _sum(F.slice(lengths, at - inside + 1, inside))
+            return F.struct(start.alias("start"), (start + lengths[at]).alias("end"), pieces[at].alias("found"))
+
+        return F.transform(F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), match)
+
+    return _let(pieces, lambda pieces: F.when(F.size(pieces) < 3, none).otherwise(located(pieces)))
+
+
+def _overlaps(match: Column, starts: Column, ends: Column) -> Column:
+    """Whether a match shares a character with any of some sorted spans that don't overlap each other.
+
+    Steps of halving length count the spans that start before its end; of
+    those, only the last can reach into it.
+    """
+    steps = F.array(*(F.lit(1 << bit) for bit in range(24, -1, -1)))
+    further = lambda at, step: F.when(F.get(starts, at + step - 1) < match["end"], at + step).otherwise(at)
+    before = F.aggregate(steps, F.lit(0), further)
+    return F.coalesce(F.get(ends, before - 1) > match["start"], F.lit(False))
+
 
-    return F.aggregate(pieces, begin, step, lambda state: state["out"])
+def _apart_from(matches: Column, spans: Column) -> Column:
+    """The matches that overlap none of ``spans``."""
+    outside = lambda starts, ends: F.filter(matches, lambda match: ~_overlaps(match, starts, ends))
+    return _let(spans["start"], lambda starts: _let(spans["end"], lambda ends: outside(starts, ends)))
 
 
 def pattern_secrets(text: Column) -> dict[str, Column]:
@@ -124,12 +168,14 @@ def find_secrets(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", t
         matches, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"))
     )
     base = F.concat(*(listed(rank, kind, found[kind]) for rank, kind in enumerate(PATTERNS)))
-    rows = rows.select("doc_id", base.alias("base"), _matches(F.col("text"), LONG_STRING).alias("long"))
+    spans = [found[kind].alias(f"_{kind}") for kind in PATTERNS]
+    rows = rows.select("doc_id", base.alias("base"), *spans, _matches(F.col("text"), LONG_STRING).alias("long"))
     weights = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     ratio = lambda string: F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.element_at(weights, pair + 1))
     least = lambda string: F.greatest(F.lit(MIN_RATIO), F.length(string) * MIN_RATIO_A_CHARACTER)
-    free = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    random = F.filter("long", lambda m: free(m) & (ratio(m["found"]) >= least(m["found"])))
+    random = F.filter("long", lambda m: ratio(m["found"]) >= least(m["found"]))
+    for kind in PATTERNS:
+        random = _apart_from(random, F.col(f"_{kind}"))
     return rows.select("doc_id", F.array_sort(F.concat("base", listed(len(PATTERNS), "random", random))).alias("secrets"))
 
 
