@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 from ledgerline.llm.samples import fold, sampled_texts
 from ledgerline.llm.text_arrays import id_and_text, keep_texts, map_texts, one_model, utf8
 
-SAMPLE_TEXTS = 30
-SAMPLE_EXCERPT = 1200
-"""A language is learned from so many texts, of so many characters each at most."""
+SAMPLE_TEXTS = 12
+"""A language is learned from so many texts at most."""
 
 SEGMENT = 512
 """Bytes parsed in one go; a phrase ends at the end of its segment."""
 
 UNDETERMINED = "und"
 
-MAX_BITS, MIN_BYTES = 4.5, 200
-"""Texts of at least MIN_BYTES that cost more bits a byte in every language are in none of them."""
+MAX_BITS, SPARE_BITS = 4.5, 400
+"""A text that costs more than SPARE_BITS, and MAX_BITS for each byte, in every language is in none of them."""
 
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -158,11 +157,10 @@ def language_samples(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_texts: int = SAMPLE_TEXTS,
-    sample_excerpt: int = SAMPLE_EXCERPT,
 ) -> tuple[tuple[str, tuple[str, ...]], ...]:
     """The texts that each language is learned from: a bounded sample of those labelled with it."""
     labels = learn_from.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("label"))
-    sampled = sampled_texts(labels, id_and_text(learn_from, id_col, text_col), sample_texts, sample_excerpt)
+    sampled = sampled_texts(labels, id_and_text(learn_from, id_col, text_col), sample_texts)
     return tuple((language, tuple(texts)) for language, texts in sampled.items() if texts)
 
 
@@ -173,13 +171,11 @@ def identify_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_texts: int = SAMPLE_TEXTS,
-    sample_excerpt: int = SAMPLE_EXCERPT,
 ) -> DataFrame:
     """One row per document with its language.
 
     The languages are those in ``lang_col`` of ``learn_from``; each is learned
-    from at most ``sample_texts`` of its texts, of at most ``sample_excerpt``
-    characters. The result has ``doc_id``, ``lang_pred``, ``score`` (0 to 1:
+    from at most ``sample_texts`` of its texts. The result has ``doc_id``, ``lang_pred``, ``score`` (0 to 1:
     how much cheaper the text is in its language than in the next best),
     ``bits`` (estimated bits a byte in that language) and ``n_bytes``.
 
@@ -188,7 +184,7 @@ def identify_languages(
     first by name wins. Repeated documents give repeated rows; other columns
     are ignored.
     """
-    samples = language_samples(learn_from, id_col, text_col, lang_col, sample_texts, sample_excerpt)
+    samples = language_samples(learn_from, id_col, text_col, lang_col, sample_texts)
     shared = docs.sparkSession.sparkContext.broadcast(samples)
     source = id_and_text(docs, id_col, text_col)
 
@@ -211,13 +207,14 @@ def identify_languages(
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents, all columns kept, that are in one of the languages that ``lang`` names.
 
-    Texts without a letter go, and so do longer texts that no language explains.
+    Texts without a letter go, and so do texts that no language explains.
     """
     shared = docs.sparkSession.sparkContext.broadcast(language_samples(docs))
 
     def test(texts: pa.Array) -> np.ndarray:
         names, _, bits, sizes = predict(texts, shared.value)
-        return (np.array(names) != UNDETERMINED) & ((np.array(bits) <= MAX_BITS) | (np.array(sizes) < MIN_BYTES))
+        sizes = np.array(sizes)
+        return (np.array(names) != UNDETERMINED) & (np.array(bits) * sizes <= MAX_BITS * sizes + SPARE_BITS)
 
     return keep_texts(docs, test)
 

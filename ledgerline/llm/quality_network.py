@@ -20,8 +20,7 @@ from ledgerline.llm.samples import fold, sampled_texts
 from ledgerline.llm.text_arrays import id_and_text, map_texts, utf8
 
 SAMPLE_TEXTS = 2500
-SAMPLE_EXCERPT = 3000
-"""The network is trained on so many texts of each label, of so many characters each at most."""
+"""The network is trained on so many texts of each label at most."""
 
 WIDTH, DEPTH, FILTERS = 8, 4, 16
 CHUNK = 256
@@ -179,7 +178,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.select("doc_id", F.col("quality").cast("int").alias("label")),
         docs.select("doc_id", "text"),
         SAMPLE_TEXTS,
-        SAMPLE_EXCERPT,
     )
     found = quality_scores(docs, train(sample.get(1, []), sample.get(0, [])))
     return found.select(

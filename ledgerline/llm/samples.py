@@ -12,14 +12,14 @@ def fold(id_col: str, of: int) -> Column:
 
 
 def sampled_texts(
-    labels: DataFrame, texts: DataFrame, per_label: int, excerpt: int, seed: int = 17
+    labels: DataFrame, texts: DataFrame, per_label: int, seed: int = 17
 ) -> dict[object, list[str]]:
-    """Up to ``per_label`` texts of each label, each cut to ``excerpt`` characters.
+    """Up to ``per_label`` whole texts of each label.
 
     ``labels`` has the columns ``doc_id`` and ``label``, ``texts`` has
     ``doc_id`` and ``text``. Documents are chosen by a hash of their id, so a
     rerun gives the same sample; repeated texts count once, and documents
-    without a label or text are left out. Only the chosen excerpts reach the
+    without a label or text are left out. Only the chosen texts reach the
     driver: about 1.5 times ``per_label`` for each label, whatever the size of
     the tables.
     """
@@ -34,9 +34,9 @@ def sampled_texts(
         limit = F.when(F.col("label") == label, int(min(1.0, 1.5 * per_label / count) * scale)).otherwise(limit)
     chosen = rows.where(draw < limit).select("doc_id", "label", draw.alias("draw"))
     found = texts.where("text is not null").join(F.broadcast(chosen), "doc_id")
-    excerpts = found.select("label", "draw", F.substring("text", 1, excerpt)).collect()
+    drawn = found.select("label", "draw", "text").collect()
     out: dict[object, dict[str, None]] = {label: {} for label in sorted(sizes)}
-    for label, _, text in sorted(map(tuple, excerpts)):
+    for label, _, text in sorted(map(tuple, drawn)):
         if len(out[label]) < per_label:
             out[label].setdefault(text)
     return {label: list(found) for label, found in out.items()}

@@ -28,8 +28,7 @@ from ledgerline.llm.samples import fold, sampled_texts
 from ledgerline.llm.text_arrays import NEWLINE, SPACE, id_and_text, map_texts, one_model
 
 SAMPLE_TEXTS = 1000
-SAMPLE_EXCERPT = 6000
-"""The lexicon is learned from so many texts of each label, of so many characters each at most."""
+"""The lexicon is learned from so many texts of each label at most."""
 
 MIN_ODDS, MIN_SURENESS = 3.0, 3.0
 """A word or beginning enters the lexicon if its log-odds ratio is so high, and so many standard errors above 0."""
@@ -232,7 +231,6 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         labels.select("doc_id", F.col("toxic").cast("int").alias("label")),
         docs.select("doc_id", "text"),
         SAMPLE_TEXTS,
-        SAMPLE_EXCERPT,
     )
     found = toxicity_scores(docs, learn(sample.get(1, []), sample.get(0, [])))
     return found.select(
