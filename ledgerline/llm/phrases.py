@@ -36,6 +36,7 @@ DONE = -1
 """The bucket of phrases that are counted to the end."""
 
 UNKNOWN_LANGUAGE = "und"
+RANKING_PARTS = 64
 SCORE_SCALE = 1_000_000
 
 PIECES = bytes(
@@ -305,8 +306,12 @@ def collocations(
     exact = {name: f"CAST({name} AS DECIMAL(38, 0))" for name in "alr"}
     score = F.expr(f"({SCORE_SCALE} * {exact['a']} * {exact['a']}) DIV ({exact['l']} * {exact['r']})")
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language may have any number of phrases: its best are among the best of each part of them.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS))
+    best = lambda rows, *by: rows.withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    ).where(F.col("rank") <= top)
+    ranked = best(best(lowest.withColumn("part", part), "lang", "part").drop("rank"), "lang")
     sizes = counts.where("phrase = ''").select("lang", "n")  # a row for each language
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
