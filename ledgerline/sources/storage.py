@@ -69,13 +69,18 @@ def replace_days(df: DataFrame, path: str, day_col: str = "order_date") -> None:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has ever completed.
 
     Files that a stopped first write left behind don't make a table.
     """
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -14,7 +14,7 @@ from ledgerline.functions import exact_total, to_cents
 from ledgerline.plans import incremental
 from ledgerline.plans.cleaning import ORDER_COLUMNS, CleanLayer, standardize_orders
 from ledgerline.plans.incremental import day_filter
-from ledgerline.sources.storage import replace_days, table_exists
+from ledgerline.sources.storage import path_exists, replace_days, table_exists
 
 DAY = "order_date"
 
@@ -59,8 +59,11 @@ def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
 
 
 def stored_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one if no batch had anything to store."""
-    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+    """The table at ``path``, or an empty one if no batch had anything to store.
+
+    Replacing days leaves no success marker, so only the folder is looked for.
+    """
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def append_unseen(
