@@ -75,7 +75,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = _layer(spark, data_dir)
-    return cleaning.convert_currency(layer.orders, layer.products, layer.rate_book, layer.sizes.products)
+    return cleaning.convert_currency(layer.orders, layer.products, layer.rate_book, layer.sizes)
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,16 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Star schema ----------------------------------------------------------------
 
+def _scratch(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A folder for one call: its result reads it, also after later calls."""
+    return f"{workspace(spark, job, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def _numbered_fact(layer: cleaning.CleanLayer, path: str) -> DataFrame:
+    """The fact, from clean lines stored first: the sort that numbers them reads its input twice."""
+    return model.fact_order_line(replace_table(layer.order_lines(), f"{path}/lines"), f"{path}/numbering")
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.dim_customer(clean_customers(spark, data_dir))
 
@@ -101,9 +111,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A folder for each call: the result reads it, also after later calls.
-    scratch = f"{workspace(spark, 'fact_order_line', data_dir)}/numbering-{uuid.uuid4().hex[:12]}"
-    return model.fact_order_line(_layer(spark, data_dir).order_lines(), scratch)
+    return _numbered_fact(_layer(spark, data_dir), _scratch(spark, "fact_order_line", data_dir))
 
 
 # Metrics --------------------------------------------------------------------
@@ -115,12 +123,12 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str, group: str = metrics.DEFAULT_GROUP) -> DataFrame:
     layer, _, fact, products, _ = _star(spark, data_dir)
-    return metrics.category_revenue(fact, products, group, layer.sizes.products)
+    return metrics.category_revenue(fact, products, group, layer.sizes.products, layer.sizes.hot_products)
 
 
 def category_revenue_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     layer, _, fact, products, _ = _star(spark, data_dir)
-    return metrics.category_revenue_all_groups(fact, products, product_rows=layer.sizes.products)
+    return metrics.category_revenue_all_groups(fact, products, None, layer.sizes.products, layer.sizes.hot_products)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = metrics.DEFAULT_K) -> DataFrame:
@@ -224,11 +232,6 @@ def approx_category_order_count(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_category_order_count(fact, products, layer.sizes.products)
 
 
-def _scratch(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for one call: its result reads it, also after later calls."""
-    return f"{workspace(spark, job, data_dir)}/run-{uuid.uuid4().hex[:12]}"
-
-
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     _, _, fact, _, _ = _star(spark, data_dir)
     return baskets.products_bought_together(fact, _scratch(spark, "products_bought_together", data_dir), min_orders)
@@ -373,7 +376,7 @@ def feed_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     path = _scratch(spark, "feed_to_fact_reconciliation", data_dir)
     raw = RawInputs.load(spark, data_dir)
     layer = cleaning.CleanLayer.build(raw)
-    stored = replace_table(model.fact_order_line(layer.order_lines(), f"{path}/numbering"), f"{path}/loaded")
+    stored = replace_table(_numbered_fact(layer, path), f"{path}/loaded")
     days = reconciliation.feed_to_fact(raw.order_feed, layer.products, stored, layer.sizes.products)
     days = replace_table(days, f"{path}/balance")
     reconciliation.require_balance(days)
@@ -444,33 +447,34 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # the final state after the stream; the jobs in ledgerline.streaming.jobs
 # take explicit folders and resume from their checkpoints.
 
-def _stream_run(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{workspace(spark, job, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+def _stored_layer(spark: SparkSession, data_dir: str, run: str) -> cleaning.CleanLayer:
+    """Reference data cleaned once for all micro-batches of a stream."""
+    return _layer(spark, data_dir).stored(f"{run}/reference")
 
 
 def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "streaming_order_ingest", data_dir)
+    run = _scratch(spark, "streaming_order_ingest", data_dir)
     return stream_jobs.order_ingest(spark, data_dir, f"{run}/order_lines", f"{run}/checkpoint")
 
 
 def streaming_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "streaming_fault_alerts", data_dir)
-    return stream_jobs.fault_alerts(spark, _layer(spark, data_dir), data_dir, f"{run}/alerts", f"{run}/checkpoint")
+    run = _scratch(spark, "streaming_fault_alerts", data_dir)
+    return stream_jobs.fault_alerts(spark, _stored_layer(spark, data_dir, run), data_dir, f"{run}/alerts", f"{run}/checkpoint")
 
 
 def streaming_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "streaming_daily_active_users", data_dir)
-    return stream_jobs.daily_active_users(spark, _layer(spark, data_dir), data_dir, run, f"{run}/checkpoint")
+    run = _scratch(spark, "streaming_daily_active_users", data_dir)
+    return stream_jobs.daily_active_users(spark, _stored_layer(spark, data_dir, run), data_dir, run, f"{run}/checkpoint")
 
 
 def streaming_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "streaming_hourly_revenue", data_dir)
-    return stream_jobs.hourly_revenue(spark, _layer(spark, data_dir), data_dir, run, f"{run}/checkpoint")
+    run = _scratch(spark, "streaming_hourly_revenue", data_dir)
+    return stream_jobs.hourly_revenue(spark, _stored_layer(spark, data_dir, run), data_dir, run, f"{run}/checkpoint")
 
 
 def streaming_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _stream_run(spark, "streaming_delivery_upsert", data_dir)
-    layer = _layer(spark, data_dir)
+    run = _scratch(spark, "streaming_delivery_upsert", data_dir)
+    layer = _stored_layer(spark, data_dir, run)
     incremental.store_versioned_lines(layer.order_lines(), f"{run}/order_lines")
     return stream_jobs.delivery_upsert(spark, layer, data_dir, f"{run}/order_lines", f"{run}/checkpoint")
 

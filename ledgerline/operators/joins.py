@@ -18,32 +18,40 @@ DEFAULT_HOT_KEYS = 256
 SALT = "_salt"
 
 
+def frequent_keys(fact: DataFrame, on: list[str], most: int = DEFAULT_HOT_KEYS) -> list[tuple]:
+    """The ``most`` frequent keys of ``fact``, without nulls; only these reach the driver."""
+    counted = fact.select(*on).dropna().groupBy(*on).count()
+    return [tuple(row)[:-1] for row in counted.orderBy(F.desc("count"), *on).limit(most).collect()]
+
+
 def split_hot_keys(
     fact: DataFrame,
     dim: DataFrame,
     on: list[str],
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
+    hot: list[tuple] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join on ``on`` with a further key column, ``SALT``, that splits hot keys.
 
-    One count over the fact's keys finds the ``hot_keys`` most frequent; only
-    their names reach the driver. Their fact rows get a bucket from a hash of
+    ``hot`` lists these keys where they are known, as when several joins meet
+    the same fact; otherwise one count over the fact's keys finds the
+    ``hot_keys`` most frequent. Their fact rows get a bucket from a hash of
     the row, so that a retried task sends every row where it went before, and
     their dimension rows are repeated once per bucket. All other dimension
     rows stay single. Fact rows with a null key, which match nothing, are
     spread as well.
     """
-    keys = fact.select(*on).dropna()
-    top = keys.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(hot_keys).select(*on)
-    hot = F.broadcast(fact.sparkSession.createDataFrame(top.collect(), top.schema).withColumn("_hot", F.lit(True)))
+    listed = frequent_keys(fact, on, hot_keys) if hot is None else hot
+    marked = fact.sparkSession.createDataFrame(listed, fact.select(*on).schema).withColumn("_hot", F.lit(True))
+    marked = F.broadcast(marked)
     spread = F.col("_hot").isNotNull()
     for key in on:
         spread = spread | F.col(key).isNull()
     bucket = F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets))).otherwise(0)
     every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_fact = fact.join(hot, on, "left").withColumn(SALT, bucket.cast("int")).drop("_hot")
-    return salted_fact, dim.join(hot, on, "left").withColumn(SALT, F.explode(every)).drop("_hot")
+    salted_fact = fact.join(marked, on, "left").withColumn(SALT, bucket.cast("int")).drop("_hot")
+    return salted_fact, dim.join(marked, on, "left").withColumn(SALT, F.explode(every)).drop("_hot")
 
 
 def dimension_join(
@@ -55,6 +63,7 @@ def dimension_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on the same-named key columns ``on`` (inner or left).
 
@@ -69,5 +78,5 @@ def dimension_join(
         return fact.join(dim, on, how)
     if dim_rows <= broadcast_rows:
         return fact.join(F.broadcast(dim), on, how)
-    salted_fact, salted_dim = split_hot_keys(fact, dim, on, salt_buckets, hot_keys)
+    salted_fact, salted_dim = split_hot_keys(fact, dim, on, salt_buckets, hot_keys, hot)
     return salted_fact.join(salted_dim, [*on, SALT], how).drop(SALT)

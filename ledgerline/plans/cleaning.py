@@ -24,14 +24,17 @@ from ledgerline.functions import (
     yes_no,
 )
 from ledgerline.operators import (
+    DEFAULT_BROADCAST_ROWS,
     asof_lookup,
     dimension_join,
     carry_forward_calendar,
     flag_membership,
+    frequent_keys,
     keep_first,
     latest_non_null,
 )
 from ledgerline.sources.raw import RawInputs
+from ledgerline.sources.storage import replace_table
 
 # Fault reasons, listed from the highest priority down: a line breaking
 # several rules carries the first reason that applies.
@@ -186,8 +189,8 @@ def validate_orders(
 ) -> DataFrame:
     """Every normalised line with is_faulty, fault_reason and is_valid_sale."""
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers)
-    flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product", sizes.catalog)
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers)
+    flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product", sizes.catalog, sizes.hot_products)
     out = with_fault_flags(flagged, "_known_customer", "_known_product")
     return out.select(*ORDER_COLUMNS, "is_faulty", "fault_reason", "is_valid_sale")
 
@@ -229,12 +232,27 @@ class RateBook:
 
 @dataclass(frozen=True)
 class DimensionSizes:
-    """Upper bounds on the rows of the customer and product sides of the line
-    joins; None means unknown (the join is left to Spark)."""
+    """What decides how order lines meet customers and products.
+
+    Upper bounds on the rows of each side (None: unknown, the join is left to
+    Spark), and the lines' most frequent keys where a side is too large to
+    broadcast (None: each join counts them for itself).
+    """
 
     customers: int | None = None
     catalog: int | None = None
     products: int | None = None
+    hot_customers: list[tuple] | None = None
+    hot_products: list[tuple] | None = None
+
+    def with_hot_keys(self, feed: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "DimensionSizes":
+        """With the frequent keys of the sides that exceed ``broadcast_rows``, counted once on the raw feed."""
+        large = lambda *rows: any(n is not None and n > broadcast_rows for n in rows)
+        return replace(
+            self,
+            hot_customers=frequent_keys(feed, ["cust_id"]) if large(self.customers) else None,
+            hot_products=frequent_keys(feed, ["prod_id"]) if large(self.catalog, self.products) else None,
+        )
 
     @classmethod
     def measure(cls, snapshots: DataFrame, catalog: DataFrame, products: DataFrame) -> "DimensionSizes":
@@ -259,7 +277,8 @@ def count_rows(frames: dict[str, DataFrame], extra: dict[str, DataFrame] | None
 
 
 def price_lines(
-    lines: DataFrame, products: DataFrame, rates: RateBook, known_product: str | None = None, product_rows: int | None = None
+    lines: DataFrame, products: DataFrame, rates: RateBook, known_product: str | None = None, product_rows: int | None = None,
+    hot_products: list[tuple] | None = None,
 ) -> DataFrame:
     """Attach price and currency from every matching product row, then the as-of
     rate, then round. With ``known_product`` set, a marker column says whether
@@ -268,7 +287,7 @@ def price_lines(
     if known_product:
         prods = prods.withColumn(known_product, F.lit(True))
     probe = lines.withColumn("_prod_id", F.col("prod_id"))
-    joined = dimension_join(probe, prods, ["_prod_id"], "left", product_rows).drop("_prod_id")
+    joined = dimension_join(probe, prods, ["_prod_id"], "left", product_rows, hot=hot_products).drop("_prod_id")
     if known_product:
         joined = joined.withColumn(known_product, F.coalesce(F.col(known_product), F.lit(False)))
     priced = rates.attach(joined)
@@ -278,8 +297,11 @@ def price_lines(
     )
 
 
-def convert_currency(orders: DataFrame, products: DataFrame, rates: RateBook, product_rows: int | None = None) -> DataFrame:
-    priced = price_lines(orders, products, rates, product_rows=product_rows)
+def convert_currency(
+    orders: DataFrame, products: DataFrame, rates: RateBook, sizes: DimensionSizes | None = None
+) -> DataFrame:
+    sizes = sizes or DimensionSizes()
+    priced = price_lines(orders, products, rates, product_rows=sizes.products, hot_products=sizes.hot_products)
     return priced.select(
         "order_id", "prod_id", "order_date", "quantity", "currency", "price",
         "rate_to_usd", "unit_price_usd", "revenue_usd",
@@ -302,8 +324,8 @@ def clean_order_lines(
     product sides are broadcast and the lines are not shuffled for them.
     """
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers)
-    priced = price_lines(flagged, products, rates, known_product="_known_product", product_rows=sizes.products)
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers)
+    priced = price_lines(flagged, products, rates, "_known_product", sizes.products, sizes.hot_products)
     out = with_fault_flags(priced, "_known_customer", "_known_product")
     extra = ["rate_date"] if keep_rate_date else []
     return out.select(*LINE_COLUMNS, *extra)
@@ -334,7 +356,7 @@ class CleanLayer:
             {"customers": raw.customer_snapshots, "catalog": raw.product_catalog, "products": products},
             {"calendar": RateBook.calendar_rows(rates)},
         )
-        sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"])
+        sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"]).with_hot_keys(raw.order_feed)
         book = RateBook.from_rates(rates, counts["calendar"])
         return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes)
 
@@ -343,6 +365,13 @@ class CleanLayer:
             self.orders, self.customers, self.products, self.rate_book, keep_rate_date, self.sizes
         )
 
+    def stored(self, path: str) -> "CleanLayer":
+        """The same layer with its reference tables stored under ``path``, for jobs that use them again and again."""
+        names = ("customers", "categories", "products", "rates", "catalog")
+        tables = {name: replace_table(getattr(self, name), f"{path}/{name}") for name in names}
+        calendar = replace_table(self.rate_book.calendar, f"{path}/calendar")
+        return replace(self, **tables, rate_book=replace(self.rate_book, calendar=calendar))
+
     def with_orders(self, orders: DataFrame) -> "CleanLayer":
         """The same reference data with other normalised lines (e.g. deliveries)."""
         return replace(self, orders=orders)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from ledgerline import schemas
 
 from ledgerline.plans.cleaning import LINE_COLUMNS, ORDER_COLUMNS, CleanLayer, standardize_orders
-from ledgerline.sources.storage import replace_days, table_exists
+from ledgerline.sources.storage import replace_days, replace_table, table_exists
 
 DAY = "order_date"
 KEY = ["order_id", "prod_id"]
@@ -48,19 +49,15 @@ def _pending(path: str) -> str:
 PENDING = "staging string, days array<date>, schema string"
 
 
-def write_days(spark: SparkSession, content: DataFrame, path: str, days: DataFrame, staging: str) -> None:
+def write_days(spark: SparkSession, content: DataFrame, path: str, days: list, staging: str) -> None:
     """Make the stored days listed in ``days`` hold exactly ``content``'s rows.
 
     ``content`` is staged first, because a table cannot be overwritten while
-    it is being read. Only the list of touched days (one row per calendar day)
-    reaches the driver. Once all is staged, the replacement is noted as
+    it is being read. Once all is staged, the replacement is noted as
     pending, so that :func:`finish_days` can repeat it after a stop.
     """
-    # The list is read before anything is replaced: ``content`` and ``days``
-    # may themselves read the stored table.
-    touched = [r[0] for r in days.select(DAY).distinct().collect()]
     content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
-    note = spark.createDataFrame([(staging, touched, content.schema.json())], PENDING)
+    note = spark.createDataFrame([(staging, days, content.schema.json())], PENDING)
     note.write.mode("overwrite").parquet(_pending(path))
     finish_days(spark, path)
 
@@ -131,33 +128,31 @@ def latest_delivered(deliveries: DataFrame) -> DataFrame:
     ).select(*ORDER_COLUMNS, *VERSION)
 
 
-def merged_lines(stored: DataFrame, layer: CleanLayer, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The upsert as two frames: (rows of the touched days after the merge, touched days).
+def stage_upsert(stored: DataFrame, layer: CleanLayer, deliveries: DataFrame, run: str) -> tuple[DataFrame, list]:
+    """The upsert of ``deliveries`` into ``stored``: all rows of the touched days, and these days.
 
     ``stored`` carries the version (delivery time and id) that last wrote each
     key, null for lines of the original feed. A delivered key replaces the
     stored lines only when its version is not older, so replaying an old
     delivery after a newer one changes nothing.
+
+    Stored lines are read once in the key, day and version columns, to find the
+    days that hold delivered keys; only those days are then read whole. What
+    several steps read is stored under ``run``.
     """
-    candidates = latest_delivered(deliveries)
-    seen = (
-        stored.join(candidates.select(*KEY), KEY, "left_semi")
-        .groupBy(*KEY)
-        .agg(F.max(F.struct(*VERSION)).alias("_stored"))
-    )
-    fresh = candidates.join(seen, KEY, "left").where(
-        F.col("_stored").isNull()
-        | (F.struct(*[F.col(c) for c in VERSION]) >= F.col("_stored"))
-    ).drop("_stored")
+    delivered = replace_table(latest_delivered(deliveries), f"{run}/delivered")
+    places = stored.select(*KEY, DAY, *VERSION).join(delivered.select(*KEY), KEY, "left_semi")
+    places = replace_table(places, f"{run}/places")
+    seen = places.groupBy(*KEY).agg(F.max(F.struct(*VERSION)).alias("seen"))
+    newer = F.col("seen").isNull() | (F.struct(*VERSION) >= F.col("seen"))
+    fresh = replace_table(delivered.join(seen, KEY, "left").where(newer).drop("seen"), f"{run}/fresh")
     cleaned = layer.with_orders(fresh.select(*ORDER_COLUMNS)).order_lines()
-    versions = fresh.select(*KEY, *VERSION)
-    cleaned = cleaned.join(versions, KEY, "left")
-    keys = fresh.select(*KEY)
-    hit = stored.join(keys, KEY, "left_semi")
-    days = hit.select(DAY).unionByName(cleaned.select(DAY)).distinct()
-    kept = stored.join(days, stored[DAY].eqNullSafe(days[DAY]), "left_semi").join(keys, KEY, "left_anti")
     columns = LINE_COLUMNS + VERSION
-    return kept.select(*columns).unionByName(cleaned.select(*columns)), days
+    incoming = replace_table(cleaned.join(fresh.select(*KEY, *VERSION), KEY, "left").select(*columns), f"{run}/incoming")
+    replaced = places.join(fresh.select(*KEY), KEY, "left_semi")
+    days = [row[0] for row in replaced.select(DAY).union(incoming.select(DAY)).distinct().collect()]
+    kept = stored.where(day_filter(days)).join(fresh.select(*KEY), KEY, "left_anti")
+    return kept.select(*columns).unionByName(incoming), days
 
 
 def store_versioned_lines(lines: DataFrame, path: str) -> None:
@@ -179,8 +174,8 @@ def apply_deliveries(spark: SparkSession, layer: CleanLayer, deliveries: DataFra
     """
     finish_days(spark, path)
     stored = read_lines(spark, path, LINE_COLUMNS + VERSION)
-    content, days = merged_lines(stored, layer, deliveries)
-    write_days(spark, content, path, days, staging)
+    content, days = stage_upsert(stored, layer, deliveries, f"{staging}/{uuid.uuid4().hex}")
+    write_days(spark, content, path, days, f"{staging}/days")
     return read_lines(spark, path, LINE_COLUMNS)
 
 
@@ -226,9 +221,7 @@ def backfill_days(spark: SparkSession, lines: DataFrame, path: str, start: dt.da
         store_lines(lines, path)
     else:
         finish_days(spark, path)
-        days = spark.range(1).select(
-            F.explode(F.sequence(F.lit(start), F.lit(end))).alias(DAY)
-        )
+        days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
         write_days(spark, lines.where(in_range), path, days, staging)
     return read_lines(spark, path, LINE_COLUMNS).where(in_range)
 

@@ -44,24 +44,30 @@ def daily_active_users(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_product(fact: DataFrame, products: DataFrame, product_rows: int | None = None) -> DataFrame:
+def sales_by_product(
+    fact: DataFrame, products: DataFrame, product_rows: int | None = None, hot_products: list[tuple] | None = None
+) -> DataFrame:
     """Valid-sale lines joined to every product row with the same id.
 
     With the product row count known, the join is broadcast or salted (see
     :func:`dimension_join`), so a product holding a large share of the lines
     is not one task.
     """
-    return dimension_join(valid_sales(fact), products, ["product_id"], "inner", product_rows)
+    return dimension_join(valid_sales(fact), products, ["product_id"], "inner", product_rows, hot=hot_products)
 
 
 def category_revenue_all_groups(
-    fact: DataFrame, products: DataFrame, group: str | None = None, product_rows: int | None = None
+    fact: DataFrame,
+    products: DataFrame,
+    group: str | None = None,
+    product_rows: int | None = None,
+    hot_products: list[tuple] | None = None,
 ) -> DataFrame:
     """Orders, units and revenue per (category_group, category_name)."""
     if group is not None:
         # Filter the product side first: only that group's products meet the lines.
         products = products.where(F.col("category_group") == F.lit(group))
-    sales = sales_by_product(fact, products, product_rows)
+    sales = sales_by_product(fact, products, product_rows, hot_products)
     return (
         sales.groupBy("category_group", "category_name")
         .agg(
@@ -74,10 +80,14 @@ def category_revenue_all_groups(
 
 
 def category_revenue(
-    fact: DataFrame, products: DataFrame, group: str = DEFAULT_GROUP, product_rows: int | None = None
+    fact: DataFrame,
+    products: DataFrame,
+    group: str = DEFAULT_GROUP,
+    product_rows: int | None = None,
+    hot_products: list[tuple] | None = None,
 ) -> DataFrame:
     """Valid sales per category inside one group (exact, case-sensitive match)."""
-    return category_revenue_all_groups(fact, products, group, product_rows)
+    return category_revenue_all_groups(fact, products, group, product_rows, hot_products)
 
 
 def product_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, to_cents
 from ledgerline.plans import incremental, publishing
-from ledgerline.plans.cleaning import LINE_COLUMNS, ORDER_COLUMNS, CleanLayer
-from ledgerline.plans.incremental import DAY, KEY, VERSION, day_filter
+from ledgerline.plans.cleaning import LINE_COLUMNS, CleanLayer
+from ledgerline.plans.incremental import DAY, VERSION, day_filter
 from ledgerline.plans.model import fact_columns
 from ledgerline.sources.storage import replace_table
 
@@ -53,9 +53,8 @@ def refresh_warehouse(spark: SparkSession, layer: CleanLayer, deliveries: DataFr
     """Apply ``deliveries`` to the warehouse at ``path`` and return the days that were restated.
 
     The latest delivery of an order and product replaces its stored lines, as
-    in :func:`incremental.apply_deliveries`. Stored lines are read once, in four
-    columns, to find the days that hold delivered keys; only those days are
-    then read whole. A day that ends up as it was is not written. Applying the
+    in :func:`incremental.apply_deliveries`, and only the days that hold
+    delivered keys are read whole. A day that ends up as it was is not written. Applying the
     same deliveries again changes nothing, and a stopped call is finished by
     the next one.
     """
@@ -63,18 +62,8 @@ def refresh_warehouse(spark: SparkSession, layer: CleanLayer, deliveries: DataFr
     publishing.finish(spark, journal)
     run = f"{path}/staged/{uuid.uuid4().hex}"
     stored = incremental.read_lines(spark, f"{path}/order_lines", STORED)
-    delivered = replace_table(incremental.latest_delivered(deliveries), f"{run}/delivered")
-    places = stored.select(*KEY, DAY, *VERSION).join(delivered.select(*KEY), KEY, "left_semi")
-    places = replace_table(places, f"{run}/places")
-    seen = places.groupBy(*KEY).agg(F.max(F.struct(*VERSION)).alias("seen"))
-    newer = F.col("seen").isNull() | (F.struct(*VERSION) >= F.col("seen"))
-    fresh = replace_table(delivered.join(seen, KEY, "left").where(newer).drop("seen"), f"{run}/fresh")
-    cleaned = layer.with_orders(fresh.select(*ORDER_COLUMNS)).order_lines()
-    incoming = replace_table(cleaned.join(fresh.select(*KEY, *VERSION), KEY, "left").select(*STORED), f"{run}/incoming")
-
-    days = [row[0] for row in places.select(DAY).union(incoming.select(DAY)).distinct().collect()]
-    before = stored.where(day_filter(days))
-    after = replace_table(before.join(fresh.select(*KEY), KEY, "left_anti").select(*STORED).unionByName(incoming), f"{run}/after")
+    content, days = incremental.stage_upsert(stored, layer, deliveries, run)
+    before, after = stored.where(day_filter(days)), replace_table(content, f"{run}/after")
     old, new = _digest(before, "old"), _digest(after, "new")
     compared = old.join(new, old[DAY].eqNullSafe(new[DAY]), "full").select(
         F.coalesce(old[DAY], new[DAY]).alias(DAY),

@@ -29,8 +29,8 @@ def order_rule_flags(layer: CleanLayer) -> DataFrame:
         F.col("cust_id").alias("_cust_id"), F.col("created_at").alias("_created_at"), F.lit(True).alias("_known_c")
     )
     probe = layer.orders.withColumn("_cust_id", F.col("cust_id"))
-    lines = dimension_join(probe, cust, ["_cust_id"], "left", layer.sizes.customers).drop("_cust_id")
-    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p", layer.sizes.catalog)
+    lines = dimension_join(probe, cust, ["_cust_id"], "left", layer.sizes.customers, hot=layer.sizes.hot_customers).drop("_cust_id")
+    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p", layer.sizes.catalog, layer.sizes.hot_products)
     return lines.select(
         *layer.orders.columns,
         F.col("_created_at").alias("created_at"),
@@ -116,7 +116,7 @@ def orphan_order_lines(layer: CleanLayer) -> DataFrame:
 
 def orders_before_customer_created(layer: CleanLayer) -> DataFrame:
     cust = layer.customers.select("cust_id", "created_at")
-    lines = dimension_join(layer.orders, cust, ["cust_id"], "inner", layer.sizes.customers)
+    lines = dimension_join(layer.orders, cust, ["cust_id"], "inner", layer.sizes.customers, hot=layer.sizes.hot_customers)
     early = lines.where(F.col("order_ts") < F.col("created_at").cast("timestamp_ntz"))
     return early.select(
         "order_id", "cust_id", "order_ts", "created_at",
@@ -207,8 +207,8 @@ def dq_expectations(
         bad = F.col(key).isNull() | (F.col("_n") > 1)
         return counts.agg(F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).alias(test))
 
-    checked = flag_membership(fact, "customer_id", customers, "customer_id", "_known_c", sizes.customers)
-    checked = flag_membership(checked, "product_id", products, "product_id", "_known_p", sizes.products)
+    checked = flag_membership(fact, "customer_id", customers, "customer_id", "_known_c", sizes.customers, sizes.hot_customers)
+    checked = flag_membership(checked, "product_id", products, "product_id", "_known_p", sizes.products, sizes.hot_products)
     fact_tests = checked.agg(
         F.count_if(~F.col("_known_c")).alias("fact_customer_known"),
         F.count_if(~F.col("_known_p")).alias("fact_product_known"),

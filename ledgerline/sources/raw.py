@@ -16,10 +16,7 @@ from pyspark.sql.types import StructType
 from ledgerline import schemas
 
 
-# The input that dominates the run's row count (the others are an order of
-# magnitude smaller or fixed reference tables), with the columns that spread it.
 LINE_SPREAD_KEYS = ("order_id", "order_time", "prod_id")
-GROWING_INPUTS = {"order_feed": LINE_SPREAD_KEYS}
 
 
 class SchemaMismatch(ValueError):
@@ -44,21 +41,21 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def spread_if_narrow(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread an input that arrives in far fewer splits than the cluster has cores.
+SPREAD = "spark.ledgerline.lineTasks"
+"""Session setting: over how many tasks order lines are dealt right after they are read."""
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal order lines over as many tasks as ``SPREAD`` says; as they are where it is unset.
 
     A file written as one row group is read by one task, and then all
-    per-row parsing before the first shuffle runs in that task. In that case
-    the rows are first hashed on ``keys`` over the default parallelism (a hash
-    exchange needs no sort), or dealt round-robin without keys. Several keys
-    together keep a single hot value from deciding a partition. Large inputs
-    have many splits and pass through untouched, so this never adds a
-    shuffle at scale.
+    per-row parsing before the first shuffle runs in that task. Dealing the
+    rows out costs a shuffle of the whole input, so it is only worth asking for
+    with small inputs in few files. Several keys together keep a single hot
+    value from deciding a partition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    tasks = lines.sparkSession.conf.get(SPREAD, None)
+    return lines.repartition(int(tasks), *LINE_SPREAD_KEYS) if tasks else lines
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -88,9 +85,8 @@ class RawInputs:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
         frames = {n: read_input(spark, data_dir, n) for n in schemas.DAILY_INPUTS}
-        for n, keys in GROWING_INPUTS.items():
-            frames[n] = spread_if_narrow(frames[n], keys)
+        frames["order_feed"] = spread_lines(frames["order_feed"])
         return cls(**frames, data_dir=data_dir)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
-        return spread_if_narrow(read_input(spark, self.data_dir, "order_deliveries"), LINE_SPREAD_KEYS)
+        return spread_lines(read_input(spark, self.data_dir, "order_deliveries"))

@@ -19,9 +19,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none, the folder already given to
-    ``SparkContext.setCheckpointDir`` is used; failing that (a local session),
-    a folder under the warehouse directory is registered as the checkpoint
-    folder.
+    ``SparkContext.setCheckpointDir`` is used; failing that, a local session
+    gets a folder under its warehouse directory. On a cluster that folder may
+    be one machine's own, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -30,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds one folder level of its own below the given one.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root

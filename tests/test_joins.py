@@ -67,3 +67,15 @@ def test_clean_lines_are_the_same_when_dimensions_are_salted(spark, odd_dir):
     assert "xxhash64" in plan
     assert bag(salted.order_lines().collect()) == expected
     assert bag(salted.validated().collect()) == bag(layer.validated().collect())
+
+
+def test_frequent_keys_are_counted_once_for_all_joins(spark, odd_dir, monkeypatch):
+    raw = RawInputs.load(spark, odd_dir)
+    layer = CleanLayer.build(raw)
+    expected = bag(layer.order_lines().collect())
+    huge = DimensionSizes(10**9, 10**9, 10**9).with_hot_keys(raw.order_feed)
+    counts = raw.order_feed.where("cust_id is not null").groupBy("cust_id").count().collect()
+    assert huge.hot_customers[0][0] in {row.cust_id for row in counts if row["count"] == max(r["count"] for r in counts)}
+    assert DimensionSizes(5, 5, 5).with_hot_keys(raw.order_feed) == DimensionSizes(5, 5, 5)
+    monkeypatch.setattr("ledgerline.operators.joins.frequent_keys", lambda *_: pytest.fail("counted again"))
+    assert bag(replace(layer, sizes=huge).order_lines().collect()) == expected
