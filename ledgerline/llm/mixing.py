@@ -16,9 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import dimension_join
-from ledgerline.operators.sizing import broadcast_if_small
-from ledgerline.sources.storage import replace_table, shared_root
+from ledgerline.sources.storage import shared_root
 
 SHARE = 0.6
 TOPICS = {"prose": 0.9, "notice": 0.04, "table": 0.03, "shouting": 0.015, "markup": 0.015}
@@ -29,7 +27,6 @@ ROUNDS, TOLERANCE = 25, 0.002
 BYTES_OF_TOKEN = 4
 """UTF-8 bytes for each token, in any script: byte-level vocabularies come close to it."""
 
-CELLS_IN_TASK = 1_000_000
 FULLEST = 0.9
 """The largest part of a category that is sampled."""
 
@@ -45,37 +42,30 @@ def content_topic(text: Column) -> Column:
     )
 
 
-def _shares(target: dict[str, float] | None, temper: float) -> Column:
-    """The part of the sample that a category asks for, as a weight beside those of its kind."""
-    if target is None:
-        return F.pow("available", F.lit(temper))
-    return F.coalesce(F.element_at(F.from_json(F.lit(json.dumps(target)), "map<string,double>"), F.col("category")), F.lit(0.0))
+def tempered(sizes: dict[str, float], power: float) -> dict[str, float]:
+    """Shares in proportion to ``sizes`` to a power: below 1, small categories gain."""
+    total = sum(size**power for size in sizes.values())
+    return {name: size**power / total for name, size in sizes.items()} if total else {}
 
 
-def goals(available: DataFrame, total: float) -> DataFrame:
+def goals(available: dict[str, float], shares: dict[str, float], total: float) -> dict[str, float]:
     """Tokens to sample from each category: its share of ``total``, but at most ``FULLEST`` of what it has.
 
-    ``available`` has ``category``, ``available`` and ``share``, a weight of any
-    scale. What small categories can't give, the others make up in proportion:
-    the tokens for each unit of weight grow until all of them together meet
-    ``total``. Only that one number reaches the driver.
+    What small categories can't give, the others make up in proportion.
     """
-    most = FULLEST * F.col("available")
-    wants = F.col("share") > 0
-    unit, full = 0.0, -1
-    while True:
-        closed = F.col("share") * unit > most
-        found = available.where(wants & (F.col("available") > 0)).agg(
-            F.count_if(closed).alias("full"),
-            F.sum(F.when(closed, most).otherwise(0.0)).alias("given"),
-            F.sum(F.when(closed, 0.0).otherwise(F.col("share"))).alias("open"),
-        )
-        row = found.first()
-        if row["full"] == full or not row["open"]:
-            break
-        full, unit = row["full"], (total - row["given"]) / row["open"]
-    goal = F.when(wants, F.least(F.col("share") * unit, most)).otherwise(0.0)
-    return available.select("category", goal.alias("goal"))
+    out = {name: 0.0 for name in available}
+    open_to = {name for name in available if shares.get(name, 0) > 0 and available[name] > 0}
+    while open_to:
+        left = (total - sum(out.values())) / sum(shares[name] for name in open_to)
+        full = {name for name in open_to if shares[name] * left > FULLEST * available[name]}
+        for name in full or open_to:
+            out[name] = FULLEST * available[name] if full else shares[name] * left
+        open_to -= full or open_to
+    return out
+
+
+def _scale(name: str, scales: dict[str, float]) -> Column:
+    return F.coalesce(F.element_at(F.from_json(F.lit(json.dumps(scales)), "map<string,double>"), F.col(name)), F.lit(0.0))
 
 
 def sampling_probabilities(
@@ -90,8 +80,7 @@ def sampling_probabilities(
 
     ``kinds`` names the categories to balance, such as source and language.
     ``targets`` gives the share of the sampled tokens that each category of a
-    kind should get; in kinds without targets, shares follow the categories'
-    sizes to the power ``temper``: below 1, small categories gain. The
+    kind should get; kinds without targets get those of ``tempered``. The
     sample is expected to have ``share`` of all tokens. A category too small for
     its target gives ``FULLEST`` of its tokens, and the others make up for it.
 
@@ -105,44 +94,42 @@ def sampling_probabilities(
     ``mix``, ``tokens``, ``probability`` or ``gap`` are replaced.
     """
     spark = docs.sparkSession
-    path = f"{shared_root(spark)}/mixing/{uuid.uuid4().hex}"
+    names = list(kinds)
     mix = F.struct(*(F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in kinds.items()))
     sized = docs.withColumns({"mix": mix, "tokens": F.coalesce(tokens.cast("long"), F.lit(0).cast("long"))})
-    sized = sized.drop("probability", "gap")
-    cells = replace_table(sized.groupBy("mix").agg(F.sum("tokens").alias("tokens")), f"{path}/sums")
-    n_cells = cells.count()
-    cells = cells.coalesce(1 + n_cells // CELLS_IN_TASK).withColumns({"weight": F.lit(1.0), "gap": F.lit(0.0)})
-    cells = replace_table(cells, f"{path}/start")
-    total = min(share, FULLEST) * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    path = f"{shared_root(spark)}/mixing/{uuid.uuid4().hex}"
+    sized.groupBy("mix").agg(F.sum("tokens").alias("tokens")).coalesce(1).write.parquet(path)
+    cells = spark.read.parquet(path)
+
+    def sums(name: str, weight: Column) -> dict[str, float]:
+        return {row[0]: row[1] for row in cells.groupBy(f"mix.{name}").agg(F.sum(weight).cast("double")).collect()}
 
+    available = {name: sums(name, F.col("tokens")) for name in names}
+    total = sum(available[names[0]].values())
     wanted = {}
-    for name in kinds:
-        available = cells.groupBy(F.col(f"mix.{name}").alias("category")).agg(F.sum("tokens").cast("double").alias("available"))
-        available = available.withColumn("share", _shares((targets or {}).get(name), temper))
-        available = replace_table(available, f"{path}/{name}/available")
-        wanted[name] = replace_table(goals(available, total), f"{path}/{name}/goals")
-    n_wanted = {name: table.count() for name, table in wanted.items()}
-
-    expected = F.col("tokens") * F.least(F.lit(1.0), F.col("weight"))
-    for step in range(ROUNDS):
-        cells = cells.withColumn("gap", F.lit(0.0))
-        for name, table in wanted.items():
-            reached = cells.groupBy(F.col(f"mix.{name}").alias("category")).agg(F.sum(expected).alias("reached"))
-            factor = F.when(F.col("goal") <= 0, 0.0).when(F.col("reached") > 0, F.col("goal") / F.col("reached")).otherwise(1.0)
-            missed = F.when(F.col("goal") > 0, F.abs(F.col("reached") / F.col("goal") - 1))
-            scales = table.join(broadcast_if_small(reached, n_wanted[name]), "category").select(
-                "category", factor.alias("factor"), F.coalesce(missed, F.lit(0.0)).alias("missed")
-            )
-            scaled = cells.join(broadcast_if_small(scales, n_wanted[name]), F.col(f"mix.{name}") == F.col("category"))
-            scaled = scaled.select(
-                "mix", "tokens", (F.col("weight") * F.col("factor")).alias("weight"), F.greatest("gap", "missed").alias("gap")
-            )
-            cells = replace_table(scaled, f"{path}/round-{step}/{name}")
-        gap = cells.agg(F.max("gap")).first()[0] or 0.0
-        if gap < TOLERANCE:
+    for name in names:
+        shares = (targets or {}).get(name) or tempered(available[name], temper)
+        wanted[name] = goals(available[name], shares, min(share, FULLEST) * total)
+    scales = {name: {value: float(goal > 0) for value, goal in wanted[name].items()} for name in names}
+
+    def probability() -> Column:
+        product = F.lit(1.0)
+        for name in names:
+            product = product * _scale(f"mix.{name}", scales[name])
+        return F.least(F.lit(1.0), product)
+
+    for _ in range(ROUNDS):
+        off = 0.0
+        for name in names:
+            reached = sums(name, F.col("tokens") * probability())
+            for value, goal in wanted[name].items():
+                if goal > 0:
+                    off = max(off, abs(reached.get(value, 0.0) / goal - 1))
+                if goal > 0 and reached.get(value):
+                    scales[name][value] = scales[name][value] * goal / reached[value]
+        if off < TOLERANCE:
             break
-    fitted = cells.select("mix", F.least(F.lit(1.0), F.col("weight")).alias("probability"))
-    return dimension_join(sized, fitted, ["mix"], "inner", n_cells).withColumn("gap", F.lit(gap))
+    return sized.withColumns({"probability": probability(), "gap": F.lit(off)})
 
 
 def drawn(id_col: str, seed: int = 11) -> Column:
