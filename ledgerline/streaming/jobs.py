@@ -22,17 +22,13 @@ DAY = "order_date"
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of input ``name`` in ``source_dir`` with its declared schema.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they land, oldest first.
+    Files named ``<name>.parquet`` or ``<name>-*.parquet``, and the files in
+    folders of such names, are picked up as they land, oldest first.
     """
-    reader = (
-        spark.readStream.schema(schemas.RAW_INPUTS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schemas.RAW_INPUTS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

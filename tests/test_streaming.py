@@ -81,3 +81,23 @@ def test_delivery_stream_equals_batch_upsert_and_ignores_replays(spark, small_di
     # Replaying every delivery from a fresh checkpoint changes nothing.
     result = jobs.delivery_upsert(spark, layer, source, stream_path, f"{scratch_dir}/c2", max_files=1)
     assert bag(result.collect()) == expected
+
+
+def split_into_folder(source: str, target: str, name: str = "order_feed") -> None:
+    """Write the input as the folder <name>.parquet with two part files, as Spark writes tables."""
+    import os
+
+    os.makedirs(f"{target}/{name}.parquet")
+    table = pq.read_table(f"{source}/{name}.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{target}/{name}.parquet/part-0.parquet")
+    pq.write_table(table.slice(half), f"{target}/{name}.parquet/part-1.parquet")
+
+
+def test_alerts_read_a_feed_stored_as_a_folder(spark, small_dir, scratch_dir):
+    split_into_folder(small_dir, f"{scratch_dir}/feed")
+    layer = CleanLayer.build(RawInputs.load(spark, small_dir))
+    alerts = jobs.fault_alerts(spark, layer, f"{scratch_dir}/feed", f"{scratch_dir}/alerts", f"{scratch_dir}/checkpoint")
+    expected = layer.validated().where("is_faulty").select(*alerts.columns)
+    assert expected.count() > 0
+    assert bag(alerts.collect()) == bag(expected.collect())
