@@ -101,3 +101,10 @@ def test_alerts_read_a_feed_stored_as_a_folder(spark, small_dir, scratch_dir):
     expected = layer.validated().where("is_faulty").select(*alerts.columns)
     assert expected.count() > 0
     assert bag(alerts.collect()) == bag(expected.collect())
+
+
+def test_ingest_reads_a_feed_stored_as_a_folder(spark, small_dir, scratch_dir):
+    split_into_folder(small_dir, f"{scratch_dir}/feed")
+    lines = jobs.order_ingest(spark, f"{scratch_dir}/feed", f"{scratch_dir}/lines", f"{scratch_dir}/checkpoint")
+    expected = cleaning.normalize_orders(RawInputs.load(spark, small_dir).order_feed)
+    assert bag(lines.collect()) == bag(expected.select(*lines.columns).collect())
