@@ -2,7 +2,7 @@
 
 from ledgerline.operators.asof import asof_lookup, carry_forward_calendar
 from ledgerline.operators.dedup import duplicate_groups, keep_first
-from ledgerline.operators.joins import SALT, dimension_join, frequent_keys, split_hot_keys
+from ledgerline.operators.joins import SALT, dimension_join, frequent_keys, split_hot_keys, spread_hot_rows
 from ledgerline.operators.keys import sequential_id
 from ledgerline.operators.latest import latest_non_null
 from ledgerline.operators.membership import flag_membership
@@ -24,5 +24,6 @@ __all__ = [
     "rank_within",
     "sequential_id",
     "split_hot_keys",
+    "spread_hot_rows",
     "top_k",
 ]

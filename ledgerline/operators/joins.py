@@ -43,15 +43,32 @@ def split_hot_keys(
     spread as well.
     """
     listed = frequent_keys(fact, on, hot_keys) if hot is None else hot
-    marked = fact.sparkSession.createDataFrame(listed, fact.select(*on).schema).withColumn("_hot", F.lit(True))
-    marked = F.broadcast(marked)
+    return spread_hot_rows(fact, on, listed, SALT, fact.columns, salt_buckets), repeat_hot_rows(dim, on, listed, SALT, salt_buckets)
+
+
+def _mark_hot(df: DataFrame, on: list[str], hot: list[tuple]) -> DataFrame:
+    marked = df.sparkSession.createDataFrame(hot, df.select(*on).schema).withColumn("_hot", F.lit(True))
+    return df.join(F.broadcast(marked), on, "left")
+
+
+def spread_hot_rows(
+    fact: DataFrame, on: list[str], hot: list[tuple], name: str, by: list[str], salt_buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """``fact`` with a column ``name``: a bucket from a hash of the columns ``by``
+    for rows whose key is in ``hot`` or null, and 0 for all others."""
     spread = F.col("_hot").isNotNull()
     for key in on:
         spread = spread | F.col(key).isNull()
-    bucket = F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets))).otherwise(0)
+    bucket = F.when(spread, F.pmod(F.xxhash64(*by), F.lit(salt_buckets))).otherwise(0)
+    return _mark_hot(fact, on, hot).withColumn(name, bucket.cast("int")).drop("_hot")
+
+
+def repeat_hot_rows(
+    dim: DataFrame, on: list[str], hot: list[tuple], name: str, salt_buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """``dim`` with the bucket column ``name``: rows of ``hot`` keys once for each bucket, others once."""
     every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_fact = fact.join(marked, on, "left").withColumn(SALT, bucket.cast("int")).drop("_hot")
-    return salted_fact, dim.join(marked, on, "left").withColumn(SALT, F.explode(every)).drop("_hot")
+    return _mark_hot(dim, on, hot).withColumn(name, F.explode(every)).drop("_hot")
 
 
 def dimension_join(
@@ -64,6 +81,7 @@ def dimension_join(
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_keys: int = DEFAULT_HOT_KEYS,
     hot: list[tuple] | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on the same-named key columns ``on`` (inner or left).
 
@@ -71,6 +89,10 @@ def dimension_join(
     broadcast and the fact is not shuffled. Beyond it both sides are shuffled,
     with the fact's hot keys split over ``salt_buckets`` tasks each (see
     :func:`split_hot_keys`). With ``dim_rows`` unknown the join is left to Spark.
+
+    If ``fact`` has the column ``spread``, made by :func:`spread_hot_rows` with
+    the keys ``hot``, it splits them. A fact that is partitioned by its key and
+    this column is then not shuffled again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
@@ -78,5 +100,7 @@ def dimension_join(
         return fact.join(dim, on, how)
     if dim_rows <= broadcast_rows:
         return fact.join(F.broadcast(dim), on, how)
+    if hot is not None and spread in fact.columns:
+        return fact.join(repeat_hot_rows(dim, on, hot, spread, salt_buckets), [*on, spread], how)
     salted_fact, salted_dim = split_hot_keys(fact, dim, on, salt_buckets, hot_keys, hot)
     return salted_fact.join(salted_dim, [*on, SALT], how).drop(SALT)

@@ -32,6 +32,7 @@ from ledgerline.operators import (
     frequent_keys,
     keep_first,
     latest_non_null,
+    spread_hot_rows,
 )
 from ledgerline.sources.raw import RawInputs
 from ledgerline.sources.storage import replace_table
@@ -47,6 +48,8 @@ REASON_MISSING_CUSTOMER = "missing cust_id"
 SALE_STATUSES = ("paid", "shipped")
 
 ORDER_COLUMNS = ["order_id", "cust_id", "order_ts", "order_date", "prod_id", "quantity", "status"]
+# Where customers are too many to broadcast, normalised lines carry this column: it splits hot customers.
+CUSTOMER_PART = "_customer_part"
 LINE_COLUMNS = [
     "order_id", "cust_id", "prod_id", "order_ts", "order_date", "status", "quantity",
     "currency", "price", "rate_to_usd", "unit_price_usd", "revenue_usd",
@@ -147,14 +150,27 @@ def standardize_orders(feed: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
-def normalize_orders(feed: DataFrame) -> DataFrame:
+def normalize_orders(feed: DataFrame, hot_customers: list[tuple] | None = None) -> DataFrame:
     """Standardised order lines, one per distinct line (nulls equal to nulls).
 
     The de-duplication is an aggregate on all seven columns: it is partial
     on each map task, and no single value of any column decides the shuffle
     partition, so a hot customer or product does not skew it.
+
+    With ``hot_customers``, the most frequent ones, lines are partitioned by
+    customer instead, and those of hot customers or of none by order as well. The
+    join to a customer table too large to broadcast then needs no further
+    shuffle of the lines, and the lines of an order stay together, which
+    compresses better.
     """
-    return standardize_orders(feed).dropDuplicates(ORDER_COLUMNS)
+    lines = standardize_orders(feed)
+    if hot_customers is None:
+        return lines.dropDuplicates(ORDER_COLUMNS)
+    placed = spread_hot_rows(lines, ["cust_id"], hot_customers, CUSTOMER_PART, ["order_id", "order_ts"])
+    # The number is given so that small partitions aren't merged: a task de-duplicates and joins its lines in memory.
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.select(*ORDER_COLUMNS, CUSTOMER_PART).repartition(tasks, "cust_id", CUSTOMER_PART)
+    return placed.dropDuplicates([*ORDER_COLUMNS, CUSTOMER_PART])
 
 
 def bad_quantity(q) -> F.Column:
@@ -189,7 +205,7 @@ def validate_orders(
 ) -> DataFrame:
     """Every normalised line with is_faulty, fault_reason and is_valid_sale."""
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers)
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers, CUSTOMER_PART)
     flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product", sizes.catalog, sizes.hot_products)
     out = with_fault_flags(flagged, "_known_customer", "_known_product")
     return out.select(*ORDER_COLUMNS, "is_faulty", "fault_reason", "is_valid_sale")
@@ -324,7 +340,7 @@ def clean_order_lines(
     product sides are broadcast and the lines are not shuffled for them.
     """
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers)
+    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers, CUSTOMER_PART)
     priced = price_lines(flagged, products, rates, "_known_product", sizes.products, sizes.hot_products)
     out = with_fault_flags(priced, "_known_customer", "_known_product")
     extra = ["rate_date"] if keep_rate_date else []
@@ -350,13 +366,13 @@ class CleanLayer:
         categories = clean_categories(raw.category_tree)
         products = clean_products(raw.product_catalog, categories)
         rates = clean_rates(raw.currency_quotes)
-        orders = normalize_orders(raw.order_feed)
         # Every size check of the run in one small job over the reference inputs.
         counts = count_rows(
             {"customers": raw.customer_snapshots, "catalog": raw.product_catalog, "products": products},
             {"calendar": RateBook.calendar_rows(rates)},
         )
         sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"]).with_hot_keys(raw.order_feed)
+        orders = normalize_orders(raw.order_feed, sizes.hot_customers)
         book = RateBook.from_rates(rates, counts["calendar"])
         return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes)
 

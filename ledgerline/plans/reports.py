@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_iso_date, upper_strip
 from ledgerline.operators import dimension_join, flag_membership
-from ledgerline.plans.cleaning import CleanLayer, DimensionSizes, RateBook, bad_quantity
+from ledgerline.plans.cleaning import CUSTOMER_PART, ORDER_COLUMNS, CleanLayer, DimensionSizes, RateBook, bad_quantity
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,12 @@ def order_rule_flags(layer: CleanLayer) -> DataFrame:
         F.col("cust_id").alias("_cust_id"), F.col("created_at").alias("_created_at"), F.lit(True).alias("_known_c")
     )
     probe = layer.orders.withColumn("_cust_id", F.col("cust_id"))
-    lines = dimension_join(probe, cust, ["_cust_id"], "left", layer.sizes.customers, hot=layer.sizes.hot_customers).drop("_cust_id")
-    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p", layer.sizes.catalog, layer.sizes.hot_products)
+    sizes = layer.sizes
+    lines = dimension_join(probe, cust, ["_cust_id"], "left", sizes.customers, hot=sizes.hot_customers, spread=CUSTOMER_PART)
+    lines = lines.drop("_cust_id")
+    lines = flag_membership(lines, "prod_id", layer.catalog, "prod_id", "_known_p", sizes.catalog, sizes.hot_products)
     return lines.select(
-        *layer.orders.columns,
+        *ORDER_COLUMNS,
         F.col("_created_at").alias("created_at"),
         F.col("cust_id").isNull().alias("missing_cust_id"),
         bad_quantity("quantity").alias("bad_quantity"),
@@ -80,8 +82,7 @@ def dq_findings(raw_snapshots: DataFrame, raw_feed: DataFrame, layer: CleanLayer
         _findings("products", products),
         _findings("products", unknown_cat),
         _findings("orders", duplicates),
-        _findings("orders", rules.select("missing_cust_id", "bad_quantity", "unknown_customer", "unknown_product")),
-        _findings("orders", rules.select("before_customer_created")),
+        _findings("orders", rules),
         _findings("orders", no_rate),
     ]
     out = parts[0]
@@ -116,7 +117,8 @@ def orphan_order_lines(layer: CleanLayer) -> DataFrame:
 
 def orders_before_customer_created(layer: CleanLayer) -> DataFrame:
     cust = layer.customers.select("cust_id", "created_at")
-    lines = dimension_join(layer.orders, cust, ["cust_id"], "inner", layer.sizes.customers, hot=layer.sizes.hot_customers)
+    sizes = layer.sizes
+    lines = dimension_join(layer.orders, cust, ["cust_id"], "inner", sizes.customers, hot=sizes.hot_customers, spread=CUSTOMER_PART)
     early = lines.where(F.col("order_ts") < F.col("created_at").cast("timestamp_ntz"))
     return early.select(
         "order_id", "cust_id", "order_ts", "created_at",

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import SALT, dimension_join, split_hot_keys
-from ledgerline.plans.cleaning import CleanLayer, DimensionSizes
+from ledgerline.plans.cleaning import CleanLayer, DimensionSizes, normalize_orders
 from ledgerline.plans.history import lifetime_value_by_status_at_order
 from ledgerline.sources.raw import RawInputs
 
@@ -79,3 +79,22 @@ def test_frequent_keys_are_counted_once_for_all_joins(spark, odd_dir, monkeypatc
     assert DimensionSizes(5, 5, 5).with_hot_keys(raw.order_feed) == DimensionSizes(5, 5, 5)
     monkeypatch.setattr("ledgerline.operators.joins.frequent_keys", lambda *_: pytest.fail("counted again"))
     assert bag(replace(layer, sizes=huge).order_lines().collect()) == expected
+
+
+def test_lines_are_shuffled_once_for_repeats_and_a_large_customer_table(spark, odd_dir):
+    raw = RawInputs.load(spark, odd_dir)
+    plain = CleanLayer.build(raw)
+    sizes = DimensionSizes(10**9, 5, 5).with_hot_keys(raw.order_feed)
+    large = replace(plain, sizes=sizes, orders=normalize_orders(raw.order_feed, sizes.hot_customers))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = large.order_lines()
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert bag(lines.collect()) == bag(plain.order_lines().collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # One for the lines, one for the customers they are joined to.
+    assert len([line for line in shuffles if "_customer_part" in line]) == 2
+    assert not [line for line in shuffles if "order_id" in line]
