@@ -329,7 +329,7 @@ def category_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     layer, _, fact, products, _ = _star(spark, data_dir)
-    return hierarchy.category_rollup_revenue(spark, fact, products, layer.categories, layer.sizes.products)
+    return hierarchy.category_rollup_revenue(spark, fact, products, layer.categories, layer.sizes.products, layer.sizes.lines)
 
 
 # Loads and stages -----------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -47,6 +47,9 @@ REASON_MISSING_CUSTOMER = "missing cust_id"
 # Statuses that make a sound line a sale.
 SALE_STATUSES = ("paid", "shipped")
 
+# Tasks that hold order lines in memory get no more than about this many each.
+LINES_PER_TASK = 500_000
+
 ORDER_COLUMNS = ["order_id", "cust_id", "order_ts", "order_date", "prod_id", "quantity", "status"]
 # Where customers are too many to broadcast, normalised lines carry this column: it splits hot customers.
 CUSTOMER_PART = "_customer_part"
@@ -150,7 +153,12 @@ def standardize_orders(feed: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
-def normalize_orders(feed: DataFrame, hot_customers: list[tuple] | None = None) -> DataFrame:
+def tasks_for_lines(spark: SparkSession, lines: int | None) -> int:
+    """Over how many tasks to shuffle ``lines`` order lines: the session's number, or more if a task would hold too many."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(lines or 0) // LINES_PER_TASK))
+
+
+def normalize_orders(feed: DataFrame, hot_customers: list[tuple] | None = None, rows: int | None = None) -> DataFrame:
     """Standardised order lines, one per distinct line (nulls equal to nulls).
 
     The de-duplication is an aggregate on all seven columns: it is partial
@@ -161,14 +169,14 @@ def normalize_orders(feed: DataFrame, hot_customers: list[tuple] | None = None)
     customer instead, and those of hot customers or of none by order as well. The
     join to a customer table too large to broadcast then needs no further
     shuffle of the lines, and the lines of an order stay together, which
-    compresses better.
+    compresses better. ``rows``, the feed's row count, keeps each task's share small.
     """
     lines = standardize_orders(feed)
     if hot_customers is None:
         return lines.dropDuplicates(ORDER_COLUMNS)
     placed = spread_hot_rows(lines, ["cust_id"], hot_customers, CUSTOMER_PART, ["order_id", "order_ts"])
     # The number is given so that small partitions aren't merged: a task de-duplicates and joins its lines in memory.
-    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for_lines(feed.sparkSession, rows)
     placed = placed.select(*ORDER_COLUMNS, CUSTOMER_PART).repartition(tasks, "cust_id", CUSTOMER_PART)
     return placed.dropDuplicates([*ORDER_COLUMNS, CUSTOMER_PART])
 
@@ -252,7 +260,7 @@ class DimensionSizes:
 
     Upper bounds on the rows of each side (None: unknown, the join is left to
     Spark), and the lines' most frequent keys where a side is too large to
-    broadcast (None: each join counts them for itself).
+    broadcast (None: each join counts them for itself). ``lines`` counts the raw order lines.
     """
 
     customers: int | None = None
@@ -260,6 +268,7 @@ class DimensionSizes:
     products: int | None = None
     hot_customers: list[tuple] | None = None
     hot_products: list[tuple] | None = None
+    lines: int | None = None
 
     def with_hot_keys(self, feed: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "DimensionSizes":
         """With the frequent keys of the sides that exceed ``broadcast_rows``, counted once on the raw feed."""
@@ -368,11 +377,12 @@ class CleanLayer:
         rates = clean_rates(raw.currency_quotes)
         # Every size check of the run in one small job over the reference inputs.
         counts = count_rows(
-            {"customers": raw.customer_snapshots, "catalog": raw.product_catalog, "products": products},
+            {"customers": raw.customer_snapshots, "catalog": raw.product_catalog, "products": products, "lines": raw.order_feed},
             {"calendar": RateBook.calendar_rows(rates)},
         )
-        sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"]).with_hot_keys(raw.order_feed)
-        orders = normalize_orders(raw.order_feed, sizes.hot_customers)
+        sizes = DimensionSizes(counts["customers"], counts["catalog"], counts["products"], lines=counts["lines"])
+        sizes = sizes.with_hot_keys(raw.order_feed)
+        orders = normalize_orders(raw.order_feed, sizes.hot_customers, sizes.lines)
         book = RateBook.from_rates(rates, counts["calendar"])
         return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes)
 

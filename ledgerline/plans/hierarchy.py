@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import exact_total, to_cents
 from ledgerline.operators import broadcast_if_small
-from ledgerline.plans.metrics import order_count, sales_by_product
+from ledgerline.plans.cleaning import tasks_for_lines
+from ledgerline.plans.metrics import sales_by_product
 
 
 def parent_map(categories: DataFrame) -> DataFrame:
@@ -110,19 +111,33 @@ def category_ancestors(spark: SparkSession, categories: DataFrame) -> DataFrame:
 
 
 def category_rollup_revenue(
-    spark: SparkSession, fact: DataFrame, products: DataFrame, categories: DataFrame, product_rows: int | None = None
+    spark: SparkSession,
+    fact: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    product_rows: int | None = None,
+    lines: int | None = None,
 ) -> DataFrame:
     """Valid revenue per category including all its descendants.
 
-    Lines are reduced to one row per (category, order) before fanning out
-    over the ancestor bridge, which is as small as the tree times its depth.
+    Lines are partitioned by order once, over as many tasks as their number
+    ``lines`` asks for. Each task then reduces them to one row per category and
+    order, fans these out over the ancestor bridge, which is as small as the
+    tree times its depth, and reduces them to one row per ancestor and order,
+    so that an order counts once for each ancestor.
     """
     named = products.where(F.col("category_name").isNotNull())
-    sales = sales_by_product(fact, named, product_rows)
-    per_order = sales.groupBy("category_name", "order_id").agg(exact_total("revenue_usd").alias("_rev"))
+    sales = sales_by_product(fact, named, product_rows).select("category_name", "order_id", "product_id", "customer_id", "revenue_usd")
+    # Lines without an order id only add revenue, so they may lie anywhere.
+    part = F.when(F.col("order_id").isNull(), F.pmod(F.xxhash64("product_id", "customer_id"), F.lit(32))).otherwise(0)
+    sales = sales.select("category_name", "order_id", part.alias("_part"), "revenue_usd")
+    order = ["order_id", "_part"]
+    placed = sales.repartition(tasks_for_lines(spark, lines), *order)
+    per_order = placed.groupBy("category_name", *order).agg(exact_total("revenue_usd").alias("_rev"))
     bridge = category_ancestors(spark, categories)
     bridge = broadcast_if_small(bridge, bridge.count())  # a few categories may hold all orders
     fanned = per_order.join(bridge, per_order["category_name"] == bridge["start_name"])
-    return fanned.groupBy(F.col("ancestor").alias("category_name")).agg(
-        order_count(), to_cents(F.sum("_rev")).alias("revenue_usd")
+    per_ancestor = fanned.groupBy("ancestor", *order).agg(F.sum("_rev").alias("_rev"))
+    return per_ancestor.groupBy(F.col("ancestor").alias("category_name")).agg(
+        F.count("order_id").alias("order_count"), to_cents(F.sum("_rev")).alias("revenue_usd")
     )
