@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from ledgerline import schemas
 
 from ledgerline.plans.cleaning import LINE_COLUMNS, ORDER_COLUMNS, CleanLayer, standardize_orders
-from ledgerline.sources.storage import replace_days, replace_table, table_exists
+from ledgerline.sources.storage import COMPRESSION, replace_days, replace_table, table_exists
 
 DAY = "order_date"
 KEY = ["order_id", "prod_id"]
@@ -56,7 +56,7 @@ def write_days(spark: SparkSession, content: DataFrame, path: str, days: list, s
     it is being read. Once all is staged, the replacement is noted as
     pending, so that :func:`finish_days` can repeat it after a stop.
     """
-    content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging)
+    content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging, compression=COMPRESSION)
     note = spark.createDataFrame([(staging, days, content.schema.json())], PENDING)
     note.write.mode("overwrite").parquet(_pending(path))
     finish_days(spark, path)
@@ -96,7 +96,7 @@ def store_lines(lines: DataFrame, path: str) -> None:
     """Write order lines as a day-partitioned table, replacing all of it."""
     if table_exists(lines.sparkSession, _pending(path)):
         _forget_pending(lines.sparkSession, path)  # those days belong to the table that is replaced
-    lines.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path)
+    lines.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path, compression=COMPRESSION)
 
 
 def read_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.incremental import DAY, put_days
-from ledgerline.sources.storage import replace_table, table_exists
+from ledgerline.sources.storage import COMPRESSION, replace_table, table_exists
 
 JOURNAL = "path string, staging string, days array<date>, schema string"
 
@@ -34,7 +34,7 @@ def publish(spark: SparkSession, journal: str, changes: dict[str, tuple[DataFram
         if days is None:
             content.write.parquet(staging)
         else:
-            content.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staging)
+            content.hint("rebalance", DAY).write.partitionBy(DAY).parquet(staging, compression=COMPRESSION)
         entry.append((path, staging, days, content.schema.json()))
     spark.createDataFrame(entry, JOURNAL).coalesce(1).write.mode("overwrite").parquet(journal)
     finish(spark, journal)

@@ -18,7 +18,7 @@ from ledgerline.plans import incremental, publishing
 from ledgerline.plans.cleaning import LINE_COLUMNS, CleanLayer
 from ledgerline.plans.incremental import DAY, VERSION, day_filter
 from ledgerline.plans.model import fact_columns
-from ledgerline.sources.storage import replace_table
+from ledgerline.sources.storage import COMPRESSION, replace_table
 
 STORED = LINE_COLUMNS + VERSION
 
@@ -39,7 +39,7 @@ def load_warehouse(lines: DataFrame, path: str) -> None:
     spark = lines.sparkSession
     incremental.store_versioned_lines(lines, f"{path}/order_lines")
     stored = incremental.read_lines(spark, f"{path}/order_lines", LINE_COLUMNS)
-    _fact(stored).hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/fact")
+    _fact(stored).hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/fact", compression=COMPRESSION)
     replace_table(daily_revenue(stored), f"{path}/daily_revenue")
 
 
