@@ -356,7 +356,8 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
     path = _scratch(spark, "incremental_warehouse_refresh", data_dir)
     raw = RawInputs.load(spark, data_dir)
     layer = cleaning.CleanLayer.build(raw)
-    refresh.load_warehouse(layer.order_lines(), f"{path}/warehouse")
+    days = layer.by_day(path)
+    refresh.load_warehouse(days.order_lines(), f"{path}/warehouse", days.placed)
     before = replace_table(spark.read.parquet(f"{path}/warehouse/daily_revenue"), f"{path}/before")
     refresh.refresh_warehouse(spark, layer, raw.deliveries(spark), f"{path}/warehouse")
     return refresh.restatement(before, spark.read.parquet(f"{path}/warehouse/daily_revenue"))

@@ -53,6 +53,8 @@ LINES_PER_TASK = 500_000
 ORDER_COLUMNS = ["order_id", "cust_id", "order_ts", "order_date", "prod_id", "quantity", "status"]
 # Where customers are too many to broadcast, normalised lines carry this column: it splits hot customers.
 CUSTOMER_PART = "_customer_part"
+# Lines that are partitioned by order day carry this column where some days are split.
+DAY_PART = "_day_part"
 LINE_COLUMNS = [
     "order_id", "cust_id", "prod_id", "order_ts", "order_date", "status", "quantity",
     "currency", "price", "rate_to_usd", "unit_price_usd", "revenue_usd",
@@ -181,6 +183,25 @@ def normalize_orders(feed: DataFrame, hot_customers: list[tuple] | None = None,
     return placed.dropDuplicates([*ORDER_COLUMNS, CUSTOMER_PART])
 
 
+def place_by_day(lines: DataFrame, by: list[str], counted: DataFrame | None = None) -> DataFrame:
+    """``lines`` partitioned by order day, so that they can be stored by day without another shuffle.
+
+    A day with more lines than a task should hold is split by a hash of the
+    columns ``by``; the column ``DAY_PART`` then tells its parts apart. Days are
+    counted in ``counted`` where that is given, which may be quicker to read.
+    """
+    spark = lines.sparkSession
+    days = (lines if counted is None else counted).groupBy("order_date").count().collect()
+    tasks = tasks_for_lines(spark, sum(row["count"] for row in days))
+    crowded = [(row["order_date"], -(-row["count"] // LINES_PER_TASK)) for row in days if row["count"] > LINES_PER_TASK]
+    if not crowded:
+        return lines.repartition(tasks, "order_date")
+    parts = F.broadcast(spark.createDataFrame(crowded, "_crowded_day date, _parts long"))
+    marked = lines.join(parts, F.col("order_date").eqNullSafe(F.col("_crowded_day")), "left")
+    part = F.pmod(F.xxhash64(*by), F.coalesce("_parts", F.lit(1)))
+    return marked.withColumn(DAY_PART, part).drop("_crowded_day", "_parts").repartition(tasks, "order_date", DAY_PART)
+
+
 def bad_quantity(q) -> F.Column:
     """Null, zero, negative or fractional quantity (never null itself)."""
     q = F.col(q) if isinstance(q, str) else q
@@ -208,12 +229,22 @@ def with_fault_flags(lines: DataFrame, known_customer: str, known_product: str)
     return flagged.withColumns({"is_faulty": is_faulty, "is_valid_sale": ~is_faulty & is_sale})
 
 
+def flag_customers(orders: DataFrame, customers: DataFrame, sizes: "DimensionSizes") -> DataFrame:
+    """Add ``_known_customer``: whether the line's customer is in the customer table."""
+    if sizes.unknown_customers is None:
+        return flag_membership(
+            orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers, CUSTOMER_PART
+        )
+    unknown = flag_membership(orders, "cust_id", sizes.unknown_customers, "cust_id", "_unknown_customer", 0)
+    return unknown.withColumn("_known_customer", F.col("cust_id").isNotNull() & ~F.col("_unknown_customer")).drop("_unknown_customer")
+
+
 def validate_orders(
     orders: DataFrame, customers: DataFrame, catalog: DataFrame, sizes: "DimensionSizes | None" = None
 ) -> DataFrame:
     """Every normalised line with is_faulty, fault_reason and is_valid_sale."""
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers, CUSTOMER_PART)
+    flagged = flag_customers(orders, customers, sizes)
     flagged = flag_membership(flagged, "prod_id", catalog, "prod_id", "_known_product", sizes.catalog, sizes.hot_products)
     out = with_fault_flags(flagged, "_known_customer", "_known_product")
     return out.select(*ORDER_COLUMNS, "is_faulty", "fault_reason", "is_valid_sale")
@@ -261,6 +292,8 @@ class DimensionSizes:
     Upper bounds on the rows of each side (None: unknown, the join is left to
     Spark), and the lines' most frequent keys where a side is too large to
     broadcast (None: each join counts them for itself). ``lines`` counts the raw order lines.
+    ``unknown_customers`` holds the lines' customers that are not in the customer
+    table, where these are known and few: they are then broadcast instead of the table.
     """
 
     customers: int | None = None
@@ -269,6 +302,7 @@ class DimensionSizes:
     hot_customers: list[tuple] | None = None
     hot_products: list[tuple] | None = None
     lines: int | None = None
+    unknown_customers: DataFrame | None = None
 
     def with_hot_keys(self, feed: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "DimensionSizes":
         """With the frequent keys of the sides that exceed ``broadcast_rows``, counted once on the raw feed."""
@@ -349,7 +383,7 @@ def clean_order_lines(
     product sides are broadcast and the lines are not shuffled for them.
     """
     sizes = sizes or DimensionSizes()
-    flagged = flag_membership(orders, "cust_id", customers, "cust_id", "_known_customer", sizes.customers, sizes.hot_customers, CUSTOMER_PART)
+    flagged = flag_customers(orders, customers, sizes)
     priced = price_lines(flagged, products, rates, "_known_product", sizes.products, sizes.hot_products)
     out = with_fault_flags(priced, "_known_customer", "_known_product")
     extra = ["rate_date"] if keep_rate_date else []
@@ -368,6 +402,8 @@ class CleanLayer:
     rate_book: RateBook
     catalog: DataFrame
     sizes: DimensionSizes = DimensionSizes()
+    feed: DataFrame | None = None  # the raw lines behind ``orders``
+    placed: bool = False  # whether lines are partitioned by order day
 
     @classmethod
     def build(cls, raw: RawInputs) -> "CleanLayer":
@@ -384,7 +420,7 @@ class CleanLayer:
         sizes = sizes.with_hot_keys(raw.order_feed)
         orders = normalize_orders(raw.order_feed, sizes.hot_customers, sizes.lines)
         book = RateBook.from_rates(rates, counts["calendar"])
-        return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes)
+        return cls(customers, categories, products, rates, orders, book, raw.product_catalog, sizes, raw.order_feed)
 
     def order_lines(self, keep_rate_date: bool = False) -> DataFrame:
         return clean_order_lines(
@@ -400,7 +436,29 @@ class CleanLayer:
 
     def with_orders(self, orders: DataFrame) -> "CleanLayer":
         """The same reference data with other normalised lines (e.g. deliveries)."""
-        return replace(self, orders=orders)
+        return replace(self, orders=orders, sizes=replace(self.sizes, unknown_customers=None), feed=None, placed=False)
+
+    def by_day(self, path: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "CleanLayer":
+        """The same layer for jobs that store its lines by order day.
+
+        The shuffle that removes repeated lines then also brings those of a day
+        together. A customer table too large to broadcast needs no shuffle of the
+        lines either: the customers it lacks are found from the ids alone, stored
+        under ``path`` and broadcast. Where these or the products are too many as well,
+        the layer stays as it is, and lines are shuffled by day when they are stored.
+        """
+        large = lambda *rows: any(n is not None and n > broadcast_rows for n in rows)
+        sizes = self.sizes
+        if self.feed is None or large(sizes.catalog, sizes.products):
+            return self
+        if large(sizes.customers):
+            ids = self.feed.select("cust_id").dropna().distinct()
+            unknown = replace_table(ids.join(self.customers.select("cust_id"), "cust_id", "left_anti"), f"{path}/unknown_customers")
+            if large(unknown.count()):
+                return self
+            sizes = replace(sizes, unknown_customers=unknown)
+        lines = place_by_day(standardize_orders(self.feed), ["order_id", "order_ts"])
+        return replace(self, orders=lines.distinct(), sizes=sizes, placed=True)
 
     def validated(self) -> DataFrame:
         return validate_orders(self.orders, self.customers, self.catalog, self.sizes)

@@ -13,19 +13,21 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ledgerline import schemas
 
-from ledgerline.plans.cleaning import LINE_COLUMNS, ORDER_COLUMNS, CleanLayer, standardize_orders
+from ledgerline.plans.cleaning import DAY_PART, LINE_COLUMNS, ORDER_COLUMNS, CleanLayer, place_by_day, standardize_orders
 from ledgerline.sources.storage import COMPRESSION, replace_days, replace_table, table_exists
 
 DAY = "order_date"
 KEY = ["order_id", "prod_id"]
 # Stored upserted lines remember the delivery that last wrote their key.
 VERSION = ["delivered_at", "delivery_id"]
+# What a row is during an upsert: a stored line, a delivered one, or the mark of a key whose stored lines go.
+STORED, INCOMING, REPLACED = 0, 1, 2
 VERSION_FIELDS = [StructField("delivered_at", TimestampType()), StructField("delivery_id", LongType())]
 
 
@@ -49,14 +51,20 @@ def _pending(path: str) -> str:
 PENDING = "staging string, days array<date>, schema string"
 
 
-def write_days(spark: SparkSession, content: DataFrame, path: str, days: list, staging: str) -> None:
+def write_by_day(lines: DataFrame, path: str, placed: bool = False) -> None:
+    """Write ``lines`` as the whole day-partitioned table at ``path``; ``placed`` lines are already partitioned by day."""
+    lines = lines if placed else lines.hint("rebalance", DAY)
+    lines.write.mode("overwrite").partitionBy(DAY).parquet(path, compression=COMPRESSION)
+
+
+def write_days(spark: SparkSession, content: DataFrame, path: str, days: list, staging: str, placed: bool = False) -> None:
     """Make the stored days listed in ``days`` hold exactly ``content``'s rows.
 
     ``content`` is staged first, because a table cannot be overwritten while
     it is being read. Once all is staged, the replacement is noted as
     pending, so that :func:`finish_days` can repeat it after a stop.
     """
-    content.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(staging, compression=COMPRESSION)
+    write_by_day(content, staging, placed)
     note = spark.createDataFrame([(staging, days, content.schema.json())], PENDING)
     note.write.mode("overwrite").parquet(_pending(path))
     finish_days(spark, path)
@@ -76,10 +84,14 @@ def finish_days(spark: SparkSession, path: str) -> None:
     _forget_pending(spark, path)
 
 
-def put_days(spark: SparkSession, path: str, staging: str, touched: list, schema: str) -> None:
-    """Replace the stored days ``touched`` with what is staged for them."""
+def put_days(spark: SparkSession, path: str, staging: str, touched: list, schema: str, columns: list[str] | None = None) -> None:
+    """Replace the stored days ``touched`` with what is staged for them.
+
+    ``columns`` are SQL expressions that make the table's columns of the staged ones, if they differ.
+    """
     # The schema is given because an empty result writes no files.
-    staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging)
+    staged = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staging).where(day_filter(touched))
+    staged = staged.selectExpr(*columns) if columns else staged
     filled = {r[0] for r in staged.select(DAY).distinct().collect()}
     replace_days(staged, path, DAY)
     empty = spark.createDataFrame([], staged.drop(DAY).schema)
@@ -92,11 +104,11 @@ def _forget_pending(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(_pending(path))
 
 
-def store_lines(lines: DataFrame, path: str) -> None:
+def store_lines(lines: DataFrame, path: str, placed: bool = False) -> None:
     """Write order lines as a day-partitioned table, replacing all of it."""
     if table_exists(lines.sparkSession, _pending(path)):
         _forget_pending(lines.sparkSession, path)  # those days belong to the table that is replaced
-    lines.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(path, compression=COMPRESSION)
+    write_by_day(lines, path, placed)
 
 
 def read_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -138,7 +150,8 @@ def stage_upsert(stored: DataFrame, layer: CleanLayer, deliveries: DataFrame, ru
 
     Stored lines are read once in the key, day and version columns, to find the
     days that hold delivered keys; only those days are then read whole. What
-    several steps read is stored under ``run``.
+    several steps read is stored under ``run``. The rows come partitioned by
+    day: the shuffle that leaves out replaced lines also serves their storing.
     """
     delivered = replace_table(latest_delivered(deliveries), f"{run}/delivered")
     places = stored.select(*KEY, DAY, *VERSION).join(delivered.select(*KEY), KEY, "left_semi")
@@ -149,20 +162,28 @@ def stage_upsert(stored: DataFrame, layer: CleanLayer, deliveries: DataFrame, ru
     cleaned = layer.with_orders(fresh.select(*ORDER_COLUMNS)).order_lines()
     columns = LINE_COLUMNS + VERSION
     incoming = replace_table(cleaned.join(fresh.select(*KEY, *VERSION), KEY, "left").select(*columns), f"{run}/incoming")
-    replaced = places.join(fresh.select(*KEY), KEY, "left_semi")
+    replaced = places.join(fresh.select(*KEY), KEY, "left_semi").select(*KEY, DAY)
     days = [row[0] for row in replaced.select(DAY).union(incoming.select(DAY)).distinct().collect()]
-    kept = stored.where(day_filter(days)).join(fresh.select(*KEY), KEY, "left_anti")
-    return kept.select(*columns).unionByName(incoming), days
-
-
-def store_versioned_lines(lines: DataFrame, path: str) -> None:
+    touched = stored.where(day_filter(days))
+    rows = touched.select(*columns, F.lit(STORED).alias("_origin"))
+    for part, origin in ((incoming, INCOMING), (replaced, REPLACED)):
+        rows = rows.unionByName(part.withColumn("_origin", F.lit(origin)), allowMissingColumns=True)
+    placed = place_by_day(rows, KEY, touched.select(DAY))
+    # Keys are marked on the days that hold them, so a day's rows need not leave it to meet their marks.
+    together = [name for name in (DAY, DAY_PART) if name in placed.columns]
+    marked = F.max(F.col("_origin") == REPLACED).over(Window.partitionBy(*together, *KEY))
+    content = placed.withColumn("_replaced", marked).where((F.col("_origin") == INCOMING) | ~F.col("_replaced"))
+    return content.select(*columns), days
+
+
+def store_versioned_lines(lines: DataFrame, path: str, placed: bool = False) -> None:
     """Store clean lines of the original feed, with empty delivery versions."""
     base = lines.select(
         *LINE_COLUMNS,
         F.lit(None).cast("timestamp").alias("delivered_at"),
         F.lit(None).cast("long").alias("delivery_id"),
     )
-    store_lines(base, path)
+    store_lines(base, path, placed)
 
 
 def apply_deliveries(spark: SparkSession, layer: CleanLayer, deliveries: DataFrame, path: str, staging: str) -> DataFrame:
@@ -175,7 +196,7 @@ def apply_deliveries(spark: SparkSession, layer: CleanLayer, deliveries: DataFra
     finish_days(spark, path)
     stored = read_lines(spark, path, LINE_COLUMNS + VERSION)
     content, days = stage_upsert(stored, layer, deliveries, f"{staging}/{uuid.uuid4().hex}")
-    write_days(spark, content, path, days, f"{staging}/days")
+    write_days(spark, content, path, days, f"{staging}/days", placed=True)
     return read_lines(spark, path, LINE_COLUMNS)
 
 

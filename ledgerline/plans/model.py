@@ -14,6 +14,13 @@ FACT_COLUMNS = [
     "is_faulty", "fault_reason", "is_valid_sale",
 ]
 
+# The fact's columns, without the surrogate key, as SQL over clean order lines.
+FACT_OF_LINES = [
+    "order_id", "cust_id as customer_id", "prod_id as product_id", "order_date as date_key", "order_ts", "status",
+    "quantity", "currency", "price as unit_price_local", "rate_to_usd", "unit_price_usd", "revenue_usd",
+    "is_faulty", "fault_reason", "is_valid_sale",
+]
+
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     return customers.select(
@@ -65,15 +72,7 @@ def fact_columns(order_lines: DataFrame) -> DataFrame:
 
     Metrics that never read ``order_line_id`` use this and skip the numbering.
     """
-    return order_lines.select(
-        "order_id",
-        F.col("cust_id").alias("customer_id"),
-        F.col("prod_id").alias("product_id"),
-        F.col("order_date").alias("date_key"),
-        "order_ts", "status", "quantity", "currency",
-        F.col("price").alias("unit_price_local"),
-        "rate_to_usd", "unit_price_usd", "revenue_usd", "is_faulty", "fault_reason", "is_valid_sale",
-    )
+    return order_lines.selectExpr(*FACT_OF_LINES)
 
 
 def fact_order_line(order_lines: DataFrame, scratch_path: str) -> DataFrame:

@@ -17,10 +17,11 @@ from ledgerline.functions import exact_total, to_cents
 from ledgerline.plans import incremental, publishing
 from ledgerline.plans.cleaning import LINE_COLUMNS, CleanLayer
 from ledgerline.plans.incremental import DAY, VERSION, day_filter
-from ledgerline.plans.model import fact_columns
-from ledgerline.sources.storage import COMPRESSION, replace_table
+from ledgerline.plans.model import FACT_OF_LINES
+from ledgerline.sources.storage import replace_table
 
 STORED = LINE_COLUMNS + VERSION
+FACT = [*FACT_OF_LINES, DAY]
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -30,16 +31,16 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     return lines.groupBy(DAY).agg(F.count("*").alias("lines"), total)
 
 
-def _fact(lines: DataFrame) -> DataFrame:
-    return fact_columns(lines).select("*", F.col("date_key").alias(DAY))
+def load_warehouse(lines: DataFrame, path: str, placed: bool = False) -> None:
+    """Store ``lines``, their fact and their daily revenue, replacing what is there.
 
-
-def load_warehouse(lines: DataFrame, path: str) -> None:
-    """Store ``lines``, their fact and their daily revenue, replacing what is there."""
+    ``placed`` says that the lines are already partitioned by order day.
+    """
     spark = lines.sparkSession
-    incremental.store_versioned_lines(lines, f"{path}/order_lines")
+    incremental.store_versioned_lines(lines, f"{path}/order_lines", placed)
     stored = incremental.read_lines(spark, f"{path}/order_lines", LINE_COLUMNS)
-    _fact(stored).hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/fact", compression=COMPRESSION)
+    # Each stored file holds lines of one day, so the fact needs no shuffle by day.
+    incremental.write_by_day(stored.selectExpr(*FACT), f"{path}/fact", placed=True)
     replace_table(daily_revenue(stored), f"{path}/daily_revenue")
 
 
@@ -63,7 +64,8 @@ def refresh_warehouse(spark: SparkSession, layer: CleanLayer, deliveries: DataFr
     run = f"{path}/staged/{uuid.uuid4().hex}"
     stored = incremental.read_lines(spark, f"{path}/order_lines", STORED)
     content, days = incremental.stage_upsert(stored, layer, deliveries, run)
-    before, after = stored.where(day_filter(days)), replace_table(content, f"{run}/after")
+    incremental.write_by_day(content, f"{run}/after", placed=True)
+    before, after = stored.where(day_filter(days)), incremental.read_lines(spark, f"{run}/after", STORED)
     old, new = _digest(before, "old"), _digest(after, "new")
     compared = old.join(new, old[DAY].eqNullSafe(new[DAY]), "full").select(
         F.coalesce(old[DAY], new[DAY]).alias(DAY),
@@ -80,8 +82,8 @@ def refresh_warehouse(spark: SparkSession, layer: CleanLayer, deliveries: DataFr
         spark,
         journal,
         {
-            f"{path}/order_lines": (after.where(day_filter(changed)), changed),
-            f"{path}/fact": (_fact(lines), restated),
+            f"{path}/order_lines": (publishing.Staged(f"{run}/after", after.schema), changed),
+            f"{path}/fact": (publishing.Staged(f"{run}/after", after.schema, FACT), restated),
             f"{path}/daily_revenue": (kept.unionByName(daily_revenue(lines)), None),
         },
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import incremental, publishing, quarantine, refresh
+from ledgerline.plans import cleaning, incremental, publishing, quarantine, refresh
 from ledgerline.plans.cleaning import LINE_COLUMNS, CleanLayer
 from ledgerline.sources.raw import RawInputs
 
@@ -74,6 +75,34 @@ def test_refresh_rewrites_only_restated_days_and_equals_a_rebuild(spark, scratch
     ]
 
 
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "REBALANCE" in line]
+
+
+@pytest.mark.parametrize("most", [500_000, 1])
+def test_upsert_shuffles_stored_lines_once(spark, scratch_dir, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", most)  # with 1, days of several lines are split
+    layer, path = layer_of(spark), f"{scratch_dir}/lines"
+    incremental.store_versioned_lines(layer.order_lines(), path)
+    stored = incremental.read_lines(spark, path, refresh.STORED)
+    content, _ = incremental.stage_upsert(stored, layer, delivered(spark, CHANGES), f"{scratch_dir}/run")
+    assert len(shuffles(content)) == 1 and "order_date" in shuffles(content)[0]
+    assert sorted((row.order_id, row.prod_id, row.quantity) for row in content.collect()) == [
+        ("A-001", 10, 5.0), ("A-001", 11, 1.0), ("A-004", 10, 1.0), ("A-005", 10, 1.0), ("A-007", 11, 1.0),
+    ]
+
+
+def test_lines_placed_by_day_need_no_large_customer_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 1)
+    layer = layer_of(spark)
+    days = replace(layer, sizes=replace(layer.sizes, catalog=1, products=1)).by_day(scratch_dir, broadcast_rows=1)
+    assert [row.cust_id for row in days.sizes.unknown_customers.collect()] == [9]
+    moved = [line for line in shuffles(days.order_lines()) if "order_" in line]
+    assert days.placed and len(moved) == 1 and "order_date" in moved[0]
+    assert bag(days.order_lines().collect()) == bag(layer.order_lines().collect())
+
+
 def stop_at(monkeypatch, call):
     """Make the publication stop before it replaces its ``call``-th table."""
     real, calls = publishing.put_days, []
