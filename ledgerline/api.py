@@ -345,7 +345,8 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = workspace(spark, "incremental_fact_merge", data_dir)
     raw = RawInputs.load(spark, data_dir)
     layer = cleaning.CleanLayer.build(raw)
-    incremental.store_versioned_lines(layer.order_lines(), f"{ws}/order_lines")
+    days = layer.by_day(ws)
+    incremental.store_versioned_lines(days.order_lines(), f"{ws}/order_lines", days.placed)
     return incremental.apply_deliveries(
         spark, layer, raw.deliveries(spark), f"{ws}/order_lines", f"{ws}/staging"
     )
