@@ -369,7 +369,8 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _scratch(spark, "quarantine_release", data_dir)
     raw = RawInputs.load(spark, data_dir)
     layer = cleaning.CleanLayer.build(raw)
-    quarantine.load_quarantine(layer.validated(), path)
+    days = layer.by_day(path)
+    quarantine.load_quarantine(days.validated(), path, days.placed)
     return quarantine.release_lines(spark, layer, raw.deliveries(spark), path)
 
 

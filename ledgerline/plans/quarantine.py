@@ -9,7 +9,7 @@ from ledgerline.plans import incremental, publishing
 from ledgerline.plans.cleaning import ORDER_COLUMNS, CleanLayer
 from ledgerline.plans.incremental import DAY, KEY, day_filter
 from ledgerline.schemas import CLEAN_ORDER_LINES, NORMALIZED_ORDERS
-from ledgerline.sources.storage import COMPRESSION, replace_table
+from ledgerline.sources.storage import replace_table
 
 CHECKED_COLUMNS = [*ORDER_COLUMNS, "is_faulty", "fault_reason", "is_valid_sale"]
 CHECKED = [*NORMALIZED_ORDERS.fields, *(CLEAN_ORDER_LINES[name] for name in CHECKED_COLUMNS[-3:])]
@@ -22,11 +22,15 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*CHECKED_COLUMNS)
 
 
-def load_quarantine(validated: DataFrame, path: str) -> None:
-    """Store validated lines below ``path``: faulty ones in ``quarantine``, the others in ``sound``."""
-    checked = replace_table(validated.select(*CHECKED_COLUMNS), f"{path}/checked")
+def load_quarantine(validated: DataFrame, path: str, placed: bool = False) -> None:
+    """Store validated lines below ``path``: faulty ones in ``quarantine``, the others in ``sound``.
+
+    ``placed`` says that the lines are already partitioned by order day.
+    """
+    incremental.write_by_day(validated.select(*CHECKED_COLUMNS), f"{path}/checked", placed)
+    checked = _read(validated.sparkSession, f"{path}/checked")
     for name, lines in (("quarantine", checked.where("is_faulty")), ("sound", checked.where("not is_faulty"))):
-        lines.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{path}/{name}", compression=COMPRESSION)
+        incremental.write_by_day(lines, f"{path}/{name}", placed=True)  # each file read holds lines of one day
 
 
 def release_lines(spark: SparkSession, layer: CleanLayer, deliveries: DataFrame, path: str) -> DataFrame:
