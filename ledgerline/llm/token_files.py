@@ -39,7 +39,7 @@ from ledgerline.sources.storage import shared_root
 MAX_BITS = 16
 CHECKPOINT = 256
 BLOCK_TOKENS = 1 << 20
-"""A block ends with the document that brings it to so many ids."""
+"""A block ends with the document that brings it to so many ids, or with the texts that were tokenized together."""
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -47,6 +47,12 @@ END_ID = 0
 CACHED_PIECES = 300_000
 """A task's process remembers the first so many pieces of text that it meets, in some 200 bytes each."""
 
+TOKENIZED_BYTES = 1 << 20
+"""Text bytes that a task tokenizes at a time: their pieces, ids and places take some thirty times as much."""
+
+PIECES_AT_ONCE = 1 << 13
+"""So many pieces are tokenized in one call, whose result takes far more memory than the ids that are kept of it."""
+
 MARK = "\x01"
 UNUSUAL_SPACE = r"SPACE | SPACE|[\s\x01]$|SPACE$|^ |\x01".replace("SPACE", r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]")
 """White space beside a space or at the end, which belongs to other pieces, and the mark itself."""
@@ -173,9 +179,14 @@ class PieceTokenizer:
         ]
         parts = []
         for tokenizer, group, which in ((self.letters, words, simple), (self.tokenizer, others, ~simple)):
-            found = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False) if group else None
-            counts[which] = np.bincount(found.word_ids, minlength=len(group)) if found and len(found) else 0
-            parts.append(np.array(found.ids if found else [], dtype=np.uint32))
+            ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
+            for start in range(0, len(group), PIECES_AT_ONCE):
+                some = group[start : start + PIECES_AT_ONCE]
+                found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                ids.append(np.array(found.ids, dtype=np.uint32))
+                sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(some)))
+            counts[which] = np.concatenate(sizes)
+            parts.append(np.concatenate(ids))
         flat = np.empty(int(counts.sum()), dtype=np.uint32)
         of_word = np.repeat(simple, counts)
         flat[of_word], flat[~of_word] = parts
@@ -241,7 +252,7 @@ def _tokenized(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         tokenizer = one_model(PieceTokenizer, shared.value)
         kind = None
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, limit=TOKENIZED_BYTES):
                 kind = pa.list_(chunk.column("doc_id").type)
                 ids, counts = tokenizer.encode(chunk.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
