@@ -3,7 +3,7 @@
 from ledgerline.operators.asof import asof_lookup, carry_forward_calendar
 from ledgerline.operators.dedup import duplicate_groups, keep_first
 from ledgerline.operators.joins import SALT, dimension_join, frequent_keys, split_hot_keys, spread_hot_rows
-from ledgerline.operators.keys import sequential_id
+from ledgerline.operators.keys import are_starts_of, file_starts, sequential_id, stored_id
 from ledgerline.operators.latest import latest_non_null
 from ledgerline.operators.membership import flag_membership
 from ledgerline.operators.ranking import rank_within, top_k
@@ -12,11 +12,13 @@ from ledgerline.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_sma
 __all__ = [
     "DEFAULT_BROADCAST_ROWS",
     "SALT",
+    "are_starts_of",
     "asof_lookup",
     "broadcast_if_small",
     "carry_forward_calendar",
     "dimension_join",
     "duplicate_groups",
+    "file_starts",
     "flag_membership",
     "frequent_keys",
     "keep_first",
@@ -25,5 +27,6 @@ __all__ = [
     "sequential_id",
     "split_hot_keys",
     "spread_hot_rows",
+    "stored_id",
     "top_k",
 ]
