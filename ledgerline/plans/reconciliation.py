@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import dimension_join
+from ledgerline.functions import to_day
+from ledgerline.operators import DEFAULT_BROADCAST_ROWS, dimension_join
 from ledgerline.plans.cleaning import ORDER_COLUMNS, standardize_orders
 
 DAY = "order_date"
@@ -27,9 +28,15 @@ def feed_to_fact(feed: DataFrame, products: DataFrame, fact: DataFrame, product_
     and the products alone, not by the plan that wrote the fact.
     """
     copies = products.groupBy("prod_id").agg((F.count("*") - 1).alias("extra")).where("extra > 0 and prod_id is not null")
-    per_line = standardize_orders(feed).groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("times"))
-    per_product = per_line.groupBy(DAY, "prod_id").agg(F.sum("times").alias("times"), F.count("*").alias("distinct_lines"))
-    known = dimension_join(per_product, copies, ["prod_id"], "left", product_rows)
+    # The day follows from the time, and the lines of an order stay together: both make the shuffle of the lines smaller.
+    columns = [name for name in ORDER_COLUMNS if name != DAY]
+    lines = standardize_orders(feed).select(*columns).repartition("order_id", "order_ts", "cust_id")
+    per_line = lines.groupBy(*columns).agg(F.count("*").alias("times")).withColumn(DAY, to_day("order_ts"))
+    counted = per_line.select(DAY, "prod_id", "times", F.lit(1).alias("distinct_lines"))
+    if product_rows is None or product_rows > DEFAULT_BROADCAST_ROWS:
+        # The join may shuffle these rows: make them fewer first.
+        counted = counted.groupBy(DAY, "prod_id").agg(F.sum("times").alias("times"), F.sum("distinct_lines").alias("distinct_lines"))
+    known = dimension_join(counted, copies, ["prod_id"], "left", product_rows)
     extra = F.coalesce("extra", F.lit(0)) * F.col("distinct_lines")
     from_feed = known.groupBy(DAY).agg(
         F.sum("times").alias("feed_lines"), F.sum("distinct_lines").alias("distinct_lines"), F.sum(extra).alias("catalog_extra")
