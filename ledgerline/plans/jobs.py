@@ -95,8 +95,8 @@ def clean_layer_build(spark: SparkSession, raw_dir: str, clean_dir: str) -> Data
 
 
 def clean_layer_csv_export(spark: SparkSession, raw_dir: str, csv_dir: str) -> DataFrame:
-    """Write the five clean tables as headered CSV files and return the clean
-    order lines read back from them with their declared types."""
+    """Write the five clean tables as headered CSV files, compressed with gzip, and
+    return the clean order lines read back from them with their declared types."""
     layer = CleanLayer.build(RawInputs.load(spark, raw_dir))
     tables = {
         "customers": layer.customers,
@@ -106,7 +106,7 @@ def clean_layer_csv_export(spark: SparkSession, raw_dir: str, csv_dir: str) -> D
         "order_lines": layer.order_lines(),
     }
     for name, df in tables.items():
-        write_csv_table(df, f"{csv_dir}/{name}")
+        write_csv_table(df, f"{csv_dir}/{name}", compression="gzip")
     return read_csv_table(spark, f"{csv_dir}/order_lines", schemas.CLEAN_ORDER_LINES)
 
 

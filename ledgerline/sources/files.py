@@ -93,9 +93,10 @@ def read_quote_array(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv_table(df: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
+def write_csv_table(df: DataFrame, path: str, null_text: str = NULL_TEXT, compression: str = "none") -> None:
     """Write ``df`` as headered CSV, replacing any earlier version.
 
-    Padding is written as it is: raw text keeps its stray white space.
+    Padding is written as it is: raw text keeps its stray white space. With
+    ``compression``, such as gzip, the files are named for it, and Spark reads them as it reads plain ones.
     """
-    df.write.mode("overwrite").options(**TEXT_FORMAT, nullValue=null_text).csv(path)
+    df.write.mode("overwrite").options(**TEXT_FORMAT, nullValue=null_text, compression=compression).csv(path)

@@ -6,9 +6,9 @@ import json
 
 import pytest
 
-from ledgerline.plans import cleaning
+from ledgerline.plans import cleaning, jobs
 from ledgerline.sources.files import read_csv_input, read_quote_array, write_csv_table
-from ledgerline.sources.raw import read_input
+from ledgerline.sources.raw import RawInputs, read_input
 
 from helpers import bag
 
@@ -69,3 +69,11 @@ def test_raw_tables_round_trip_through_csv(spark, odd_dir, scratch_dir):
         back = read_csv_input(spark, f"{scratch_dir}/{name}", name)
         # CSV cannot tell an empty string from a null; compare with that folded.
         assert fold_empty(back.collect()) == fold_empty(original.collect())
+
+
+def test_clean_tables_are_exported_in_gzip_files(spark, small_dir, scratch_dir):
+    lines = jobs.clean_layer_csv_export(spark, small_dir, scratch_dir)
+    files = lines.inputFiles()
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    layer = cleaning.CleanLayer.build(RawInputs.load(spark, small_dir))
+    assert bag(lines.collect()) == bag(layer.order_lines().collect())
