@@ -163,7 +163,8 @@ RAW_LINE_COLUMNS = ["order_id", "cust_id", "order_ts", "prod_id", "quantity", "s
 
 def duplicate_orders(raw_feed: DataFrame) -> DataFrame:
     """Lines repeated verbatim in the raw feed; the time stays raw text."""
-    raw = raw_feed.withColumnRenamed("order_time", "order_ts")
+    # The lines of an order stay together, which makes the shuffle smaller.
+    raw = raw_feed.withColumnRenamed("order_time", "order_ts").repartition("order_id", "order_ts", "cust_id")
     return duplicate_groups(raw, RAW_LINE_COLUMNS, "times_seen").orderBy(F.col("order_id").asc_nulls_last())
 
 

@@ -28,7 +28,10 @@ def order_rule_flags(layer: CleanLayer) -> DataFrame:
     cust = layer.customers.select(
         F.col("cust_id").alias("_cust_id"), F.col("created_at").alias("_created_at"), F.lit(True).alias("_known_c")
     )
-    probe = layer.orders.withColumn("_cust_id", F.col("cust_id"))
+    # What the rules need is worked out before the join, which may shuffle the lines.
+    probe = layer.orders.withColumns(
+        {"_cust_id": F.col("cust_id"), "missing_cust_id": F.col("cust_id").isNull(), "bad_quantity": bad_quantity("quantity")}
+    )
     sizes = layer.sizes
     lines = dimension_join(probe, cust, ["_cust_id"], "left", sizes.customers, hot=sizes.hot_customers, spread=CUSTOMER_PART)
     lines = lines.drop("_cust_id")
@@ -36,9 +39,9 @@ def order_rule_flags(layer: CleanLayer) -> DataFrame:
     return lines.select(
         *ORDER_COLUMNS,
         F.col("_created_at").alias("created_at"),
-        F.col("cust_id").isNull().alias("missing_cust_id"),
-        bad_quantity("quantity").alias("bad_quantity"),
-        (F.col("cust_id").isNotNull() & F.col("_known_c").isNull()).alias("unknown_customer"),
+        "missing_cust_id",
+        "bad_quantity",
+        (~F.col("missing_cust_id") & F.col("_known_c").isNull()).alias("unknown_customer"),
         (~F.col("_known_p")).alias("unknown_product"),
     )
 

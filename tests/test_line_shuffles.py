@@ -2,7 +2,7 @@
 
 import re
 
-from ledgerline.plans import reconciliation
+from ledgerline.plans import metrics, reconciliation
 
 from helpers import frame
 
@@ -23,3 +23,9 @@ def test_balance_shuffles_lines_once(spark):
     assert not [keys for keys in shuffles(days) if re.search(r"order_date.*, prod_id", keys)]
     found = {str(row[0]): tuple(row)[1:] for row in days.collect()}
     assert found == {"2024-01-02": (4, 2, 1, 3, 0), "None": (1, 0, 1, 2, 0)}
+
+
+def test_duplicates_are_found_among_the_lines_of_an_order(spark):
+    found = metrics.duplicate_orders(frame(spark, "order_feed", LINES))
+    assert [keys.count("#") for keys in shuffles(found)] == [3]
+    assert [(row["order_id"], row["times_seen"]) for row in found.collect()] == [("A-1", 3)]
